@@ -186,12 +186,12 @@ def daily_price_stats(ledger: Ledger) -> DataFrame:
     b = ledger.blocks.select(F.col("height").alias("block"), units.utc_date_of_timestamp("timestamp").alias("day"))
     p = ledger.oracle_prices.join(b, "block", "inner")
     first = F.min(F.struct(F.col("block"), F.col("price")))
-    last = F.max(F.struct(F.col("block"), (-F.col("price")).alias("np")))
+    last = F.max(F.struct(F.col("block"), F.col("price")))
     return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("updates"),
         F.count_distinct("block").alias("distinct_blocks"),
         units.scaled(first["price"]).alias("open"),
-        units.scaled(-last["np"]).alias("close"),
+        units.scaled(last["price"]).alias("close"),
         units.scaled(F.min("price")).alias("low"),
         units.scaled(F.max("price")).alias("high"),
     )

@@ -1,0 +1,18 @@
+-- Per cell: rewards per asserted and per earning gateway, week before 2024-01-10.
+WITH sp AS (
+    SELECT
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") >= ((DATE '2024-01-03') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp"), height LIMIT 1) AS lo,
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") <= ((DATE '2024-01-10') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp") DESC, height DESC LIMIT 1) AS hi
+),
+stats AS (SELECT gateway, sum(amount) AS amount FROM rewards, sp
+          WHERE gateway IS NOT NULL AND block BETWEEN sp.lo AND sp.hi GROUP BY gateway),
+t AS (SELECT g.location_hex AS hex, COALESCE(s.amount, 0) AS total FROM gateway_inventory g
+      LEFT JOIN stats s ON g.address = s.gateway WHERE g.location_hex IS NOT NULL)
+SELECT hex, count(*) AS count, count(*) FILTER (WHERE total > 0) AS earning,
+       CAST(sum(total) AS DOUBLE) / 1e8 AS amount,
+       CAST(sum(total) AS DOUBLE) / 1e8 / count(*) AS per_gateway,
+       CASE WHEN count(*) FILTER (WHERE total > 0) = 0 THEN NULL
+            ELSE CAST(sum(total) AS DOUBLE) / 1e8 / count(*) FILTER (WHERE total > 0) END AS per_earning
+FROM t GROUP BY hex

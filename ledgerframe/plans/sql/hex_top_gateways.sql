@@ -1,0 +1,14 @@
+-- Per cell, the three top-earning gateways in the week before 2024-01-10.
+WITH sp AS (
+    SELECT
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") >= ((DATE '2024-01-03') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp"), height LIMIT 1) AS lo,
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") <= ((DATE '2024-01-10') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp") DESC, height DESC LIMIT 1) AS hi
+),
+stats AS (SELECT gateway, sum(amount) AS amount FROM rewards, sp
+          WHERE gateway IS NOT NULL AND block BETWEEN sp.lo AND sp.hi GROUP BY gateway),
+t AS (SELECT g.location_hex AS hex, g.address, COALESCE(s.amount, 0) AS total FROM gateway_inventory g
+      LEFT JOIN stats s ON g.address = s.gateway WHERE g.location_hex IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hex ORDER BY total DESC, address) AS rank FROM t)
+SELECT hex, CAST(rank AS INTEGER) AS rank, address, CAST(total AS DOUBLE) / 1e8 AS hnt FROM r WHERE rank <= 3

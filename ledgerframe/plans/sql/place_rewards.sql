@@ -1,0 +1,17 @@
+-- Rewards per place in the week before 2024-01-10.
+WITH sp AS (
+    SELECT
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") >= ((DATE '2024-01-03') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp"), height LIMIT 1) AS lo,
+        (SELECT height FROM blocks WHERE epoch_us("timestamp") <= ((DATE '2024-01-10') - DATE '1970-01-01') * 86400000000
+         ORDER BY epoch_us("timestamp") DESC, height DESC LIMIT 1) AS hi
+),
+stats AS (SELECT gateway, sum(amount) AS amount FROM rewards, sp
+          WHERE gateway IS NOT NULL AND block BETWEEN sp.lo AND sp.hi GROUP BY gateway)
+SELECT l.short_country, l.short_state, l.short_city, count(*) AS gateways,
+       count(*) FILTER (WHERE COALESCE(st.amount, 0) > 0) AS earning,
+       COALESCE(CAST(sum(COALESCE(st.amount, 0)) AS DOUBLE) / 1e8, 0.0) AS hnt
+FROM gateway_inventory g
+LEFT JOIN locations l ON l.location = g.location
+LEFT JOIN stats st ON st.gateway = g.address
+GROUP BY 1, 2, 3
