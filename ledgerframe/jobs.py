@@ -237,3 +237,34 @@ def repeated_rows_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
     return quality.daily_price_stats(_ledger(spark, folder))
+
+
+def _export_target(spark: SparkSession, name: str, file: str) -> str:
+    import os
+
+    from ledgerframe.session import fresh_work_dir
+
+    folder = fresh_work_dir(spark, name)
+    return os.path.join(folder, file)
+
+
+def csv_report_export(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.plans import exports
+
+    led = _ledger(spark, folder)
+    target = _export_target(spark, "csv_report_export", "account_rewards.csv")
+    return exports.csv_report_export(led, rewards.top_account(led), ACCOUNT_REPORT_START, ACCOUNT_REPORT_END, target)
+
+
+def json_rows_export(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.plans import exports
+
+    target = _export_target(spark, "json_rows_export", "hotspots.json")
+    return exports.json_rows_export(_ledger(spark, folder), target)
+
+
+def json_document_export(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.plans import exports
+
+    target = _export_target(spark, "json_document_export", "network.json")
+    return exports.json_document_export(_ledger(spark, folder), REPORT_DATE, -1, target)

@@ -39,12 +39,13 @@ class DirectoryError(ValueError):
     """A gateway row breaks what the strict directory requires."""
 
 
-def hotspot_directory_report(ledger: Ledger, strict: bool = False) -> DataFrame:
-    """Every gateway with status, place names and cell centre, newest first.
+def directory_order() -> list:
+    """Newest first: ``first_block`` descending with NULL first, then address."""
+    return [F.desc_nulls_first("first_block"), F.asc("address")]
 
-    Order: ``first_block`` descending with NULL first, then address by code point.
-    The centre comes from decoding each distinct ``location`` once.
-    """
+
+def directory_rows(ledger: Ledger) -> DataFrame:
+    """Directory columns plus ``first_block``, unordered."""
     inv = ledger.gateway_inventory.select("address", "mode", "owner", "location", "name", "first_block")
     loc = ledger.locations.select(
         F.col("location").alias("_loc"), "short_street", "short_city", "short_state", "short_country"
@@ -52,7 +53,16 @@ def hotspot_directory_report(ledger: Ledger, strict: bool = False) -> DataFrame:
     st = ledger.gateway_status.select(F.col("address").alias("_st_addr"), "online")
     j = inv.join(loc, inv["location"] == loc["_loc"], "left").drop("_loc")
     j = j.join(st, j["address"] == st["_st_addr"], "left").drop("_st_addr")
-    j = h3.with_centroids(j, "location")
+    return h3.with_centroids(j, "location")
+
+
+def hotspot_directory_report(ledger: Ledger, strict: bool = False) -> DataFrame:
+    """Every gateway with status, place names and cell centre, newest first.
+
+    Order: ``first_block`` descending with NULL first, then address by code point.
+    The centre comes from decoding each distinct ``location`` once.
+    """
+    j = directory_rows(ledger)
     if strict:
         bad = j.where(
             F.col("online").isNull()
@@ -64,7 +74,7 @@ def hotspot_directory_report(ledger: Ledger, strict: bool = False) -> DataFrame:
         ).limit(1)
         if bad.count():
             raise DirectoryError(f"gateway breaks the directory rules: {bad.first()}")
-    return j.orderBy(F.desc_nulls_first("first_block"), F.asc("address")).select(*DIRECTORY_COLUMNS)
+    return j.orderBy(*directory_order()).select(*DIRECTORY_COLUMNS)
 
 
 def cell_centroids(ledger: Ledger) -> DataFrame:
