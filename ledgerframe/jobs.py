@@ -268,3 +268,74 @@ def json_document_export(spark: SparkSession, folder: str) -> DataFrame:
 
     target = _export_target(spark, "json_document_export", "network.json")
     return exports.json_document_export(_ledger(spark, folder), REPORT_DATE, -1, target)
+
+
+def _stream_dir(spark: SparkSession, name: str) -> str:
+    from ledgerframe.session import fresh_work_dir
+
+    return fresh_work_dir(spark, name)
+
+
+def stream_epoch_reward_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_epoch_reward_totals")
+    sj.start_epoch_reward_totals(table_stream(spark, folder, "rewards"), out)
+    return sj.read_epoch_reward_totals(spark, out)
+
+
+def stream_account_daily_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_account_daily_rewards")
+    sj.start_account_daily_rewards(table_stream(spark, folder, "rewards"), out)
+    return sj.read_account_daily_rewards(spark, out)
+
+
+def stream_hex_daily_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_hex_daily_rewards")
+    sj.start_hex_daily_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).gateway_inventory, out)
+    return sj.read_hex_daily_rewards(spark, out)
+
+
+def stream_gateway_activity(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_gateway_activity")
+    sj.start_gateway_activity(table_stream(spark, folder, "rewards"), out)
+    return sj.read_gateway_activity(spark, out)
+
+
+def stream_valued_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_valued_rewards")
+    sj.start_valued_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).oracle_prices, out)
+    return sj.read_valued_rewards(spark, out)
+
+
+def stream_daily_epoch_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    out = _stream_dir(spark, "stream_daily_epoch_stats")
+    sj.start_daily_epoch_stats(table_stream(spark, folder, "rewards"), out)
+    return sj.read_daily_epoch_stats(spark, out)
+
+
+def stream_daily_supply(spark: SparkSession, folder: str) -> DataFrame:
+    from ledgerframe.streaming import jobs as sj
+    from ledgerframe.streaming.store import table_stream
+
+    led = _ledger(spark, folder)
+    cutoffs = accounts.cutoff_heights(led, units.date_range(SERIES_START, SERIES_END)).cache()
+    out = _stream_dir(spark, "stream_daily_supply")
+    sj.start_daily_supply(table_stream(spark, folder, "accounts"), cutoffs, out)
+    return sj.read_daily_supply(spark, out, cutoffs)

@@ -1,0 +1,78 @@
+"""A keyed result table that micro-batches upsert into, and the stream sources.
+
+``UpsertTable`` is a merge-on-read table: every micro-batch writes the new values
+of the keys it changed into its own folder ``batch=<id>``; the current value of a
+key is the row from the highest batch that wrote it. Writing a batch folder with
+``overwrite`` makes a replayed batch (after a restart from the checkpoint) replace
+its earlier attempt, so no row is lost or counted twice. ``compact`` folds all
+batches into one snapshot folder when the history grows long.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from ledgerframe.sources import schemas
+
+
+class UpsertTable:
+    """Latest-value-per-key table stored as one folder per micro-batch."""
+
+    def __init__(self, path: str, keys: list[str]):
+        self.path = path
+        self.keys = list(keys)
+
+    def write_batch(self, df: DataFrame, batch_id: int) -> None:
+        """Store the new values of the keys a batch changed (idempotent per batch id)."""
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={int(batch_id)}"))
+
+    def exists(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+        """The current table: for each key, the row written by the latest batch."""
+        if not self.exists(spark):
+            if schema is None:
+                raise FileNotFoundError(self.path)
+            return spark.createDataFrame([], schema)
+        raw = spark.read.parquet(self.path)
+        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
+        return raw.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")
+
+    def read_where(self, spark: SparkSession, values: DataFrame, on: list[str]) -> DataFrame:
+        """Current rows whose ``on`` columns match a row of ``values``.
+
+        ``on`` must be constant across the versions of a key (the key itself, or a
+        column derived from it), so the semi-join can run before the latest-row pick.
+        """
+        raw = spark.read.parquet(self.path).join(values.select(*on).distinct(), on, "left_semi")
+        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
+        return raw.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Stream the Parquet files of one ledger table found in ``folder``.
+
+    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up, in
+    arrival order, a few per micro-batch.
+    """
+    return (
+        spark.readStream.schema(schemas.TABLES[table])
+        .option("pathGlobFilter", f"{table}*.parquet")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(folder)
+    )
+
+
+def run_to_completion(writer, checkpoint: str) -> None:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception():
+        raise RuntimeError(str(q.exception()))

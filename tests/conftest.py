@@ -14,6 +14,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("ledgerframe-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.sql.adaptive.enabled", "true")
         # A zone far from UTC: results must not depend on the session zone.
