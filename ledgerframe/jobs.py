@@ -339,3 +339,7 @@ def stream_daily_supply(spark: SparkSession, folder: str) -> DataFrame:
     out = _stream_dir(spark, "stream_daily_supply")
     sj.start_daily_supply(table_stream(spark, folder, "accounts"), cutoffs, out)
     return sj.read_daily_supply(spark, out, cutoffs)
+
+
+def gateway_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.gateway_transfers(_ledger(spark, folder))

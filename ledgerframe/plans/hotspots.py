@@ -185,3 +185,33 @@ def new_hotspots_by_day(ledger: Ledger) -> DataFrame:
     b = ledger.blocks.select(F.col("height").alias("_h"), units.utc_date_of_timestamp("timestamp").alias("day"))
     j = inv.join(b, inv["first_block"] == b["_h"], "left")
     return j.groupBy("day", "mode").agg(F.count(F.lit(1)).alias("gateways"))
+
+
+def gateway_transfers(ledger: Ledger) -> DataFrame:
+    """Gateways whose rewards were credited to accounts other than their current owner.
+
+    Such credits mark gateways that changed hands (or an owner the inventory does
+    not know). Rewards are first reduced per (gateway, account), so the join with
+    the inventory sees one row per pair. Per gateway: the current ``owner``, how many
+    other ``accounts`` were credited, their ``entries`` and ``hnt``, and the first
+    and last block of such a credit.
+    """
+    per = (
+        ledger.rewards.where(F.col("gateway").isNotNull())
+        .groupBy("gateway", "account")
+        .agg(
+            F.count(F.lit(1)).alias("entries"),
+            units.exact_sum("amount").alias("amount"),
+            F.min("block").alias("first_block"),
+            F.max("block").alias("last_block"),
+        )
+    )
+    inv = ledger.gateway_inventory.select(F.col("address").alias("gateway"), "owner")
+    other = per.join(inv, "gateway", "inner").where(~F.col("account").eqNullSafe(F.col("owner")))
+    return other.groupBy("gateway", "owner").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.sum("entries").alias("entries"),
+        units.scaled(F.sum("amount")).alias("hnt"),
+        F.min("first_block").alias("first_block"),
+        F.max("last_block").alias("last_block"),
+    )
