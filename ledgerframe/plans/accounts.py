@@ -48,7 +48,10 @@ def cutoff_heights(ledger: Ledger, dates: list[dt.date]) -> DataFrame:
         [(d, units.day_number(d)) for d in distinct], "date date, day int"
     ).withColumn("low_day", F.col("day"))
     out = spans.block_spans_for_days(ledger.blocks, req, "low_day", "day")
-    return out.select("date", F.col("high").alias("block"))
+    # One row per requested date: bring them back as a local table so later jobs
+    # do not recompute the block lookup.
+    rows = [(r["date"], r["block"]) for r in out.select("date", F.col("high").alias("block")).collect()]
+    return spark.createDataFrame(rows, "date date, block bigint")
 
 
 def supply_at_cutoffs(accounts: DataFrame, cutoffs: DataFrame) -> DataFrame:
@@ -94,7 +97,7 @@ def supply_daily_series(ledger: Ledger, start: dt.date | str = "2023-11-01", end
     return supply_by_dates(ledger, units.date_range(start, end))
 
 
-def _balance_measures(present: bool) -> list:
+def _balance_measures() -> list:
     out = []
     for name, col, scale in BALANCE_MEASURES:
         m = units.floor_zero(F.max(col))
@@ -116,7 +119,7 @@ def balance_report(ledger: Ledger, address: str, dates: list[dt.date | str]) ->
     span_rows = common.span_frame(spark, resolved, complete_only=True)
     rows = ledger.accounts.where(F.col("address") == F.lit(address))
     tagged = common.assign_dates(rows, "block", span_rows, open_low=True)
-    agg = tagged.groupBy("date").agg(*_balance_measures(True))
+    agg = tagged.groupBy("date").agg(*_balance_measures())
     req = spark.createDataFrame([(i + 1, d) for i, d in enumerate(ds)], "ordinal int, date date")
     all_spans = common.span_frame(spark, resolved, complete_only=False)
     out = req.join(F.broadcast(all_spans), "date", "left").join(F.broadcast(agg), "date", "left")
