@@ -44,10 +44,10 @@ def communication_matrix(rows: list[int], shards: int, seed: int) -> np.ndarray:
     for p, left in enumerate(rows):
         free = sum(room)
         for k in range(shards):
-            matrix[p, k] = draw_marked(rng, room[k], free - room[k], left)
+            matrix[p, k] = sent = draw_marked(rng, room[k], free - room[k], left)
             free -= room[k]
-            left -= matrix[p, k]
-            room[k] -= int(matrix[p, k])
+            left -= sent
+            room[k] -= sent
     return matrix
 
 
