@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 PENTAGON_BASE_CELLS = [4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117]
 
-_HEX = r"^[0-9a-fA-F]{1,16}$"
+_HEX = r"^[0-9a-fA-F]{1,16}\z"
 
 
 def parse_index(text: Column) -> Column:

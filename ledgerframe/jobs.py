@@ -3,16 +3,28 @@ report with its default parameters.
 
 Every function takes ``(spark, folder)`` where ``folder`` holds ``<table>.parquet``
 for the eight ledger tables, and returns a lazy DataFrame (the streaming jobs run
-their stream to completion first and return the result table).
+their stream to completion first and return the result table). Daily reports and streams
+keep their results and progress in ``out``: with the folder of an earlier run they go on
+from there, without it they start in a new one under the session's checkpoint folder.
 """
 
 from __future__ import annotations
 
+import os
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerframe.functions import units
-from ledgerframe.plans import accounts, blocks, hexes, hotspots, network, quality, rewards
-from ledgerframe.sources.ledger import Ledger
+from ledgerframe.operators import spans
+from ledgerframe.plans import accounts, blocks, common, exports, hexes, hotspots, network, quality, rewards
+from ledgerframe.session import fresh_work_dir
+from ledgerframe.sources import schemas
+from ledgerframe.sources.ledger import Ledger, conform
+from ledgerframe.sources.writers import write_missing_dates
+from ledgerframe.streaming import jobs as sj
+from ledgerframe.streaming.store import table_stream
 
 # Default parameters of the reports.
 REPORT_DATE = "2024-01-10"
@@ -28,6 +40,20 @@ def _ledger(spark: SparkSession, folder: str) -> Ledger:
     return Ledger.from_parquet(spark, folder)
 
 
+def _daily(spark: SparkSession, name: str, out: str | None, start, end, build, column: str = "date") -> DataFrame:
+    """Store a daily report by date, in ``out`` or a new folder, computing only missing dates."""
+    return write_missing_dates(spark, out or fresh_work_dir(spark, name), units.as_date(start), units.as_date(end), build, column)
+
+
+def _daily_rewards(spark: SparkSession, name: str, out: str | None, led: Ledger, report) -> DataFrame:
+    """The same for a report on the rewards of each UTC day, over all days there are."""
+    day = common.reward_day()
+    first, last = led.rewards.agg(F.min(day), F.max(day)).first()
+    if first is None:
+        return report(led)
+    return _daily(spark, name, out, first, last, lambda a, b: report(replace(led, rewards=led.rewards.where(day.between(a, b)))), "day")
+
+
 def block_span_report(spark: SparkSession, folder: str) -> DataFrame:
     return blocks.block_span_report(_ledger(spark, folder), REPORT_DATE, 1)
 
@@ -39,8 +65,6 @@ def block_span_many(spark: SparkSession, folder: str) -> DataFrame:
 
 def block_range_filter(spark: SparkSession, folder: str) -> DataFrame:
     led = _ledger(spark, folder)
-    from ledgerframe.operators import spans
-
     lo = spans.block_span(led.blocks, spans.TimeSpan.for_date_range("2024-01-10", "2024-01-10")).low
     hi = spans.block_span(led.blocks, spans.TimeSpan.for_date_range("2024-01-17", "2024-01-17")).high
     return blocks.block_range_filter(led, lo, hi, "closed")
@@ -62,13 +86,12 @@ def supply_report(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.supply_report(_ledger(spark, folder), SUPPLY_DATES)
 
 
-def supply_daily_series(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.supply_daily_series(_ledger(spark, folder), SERIES_START, SERIES_END)
+def supply_daily_series(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    led = _ledger(spark, folder)
+    return _daily(spark, "supply_daily_series", out, SERIES_START, SERIES_END, lambda a, b: accounts.supply_daily_series(led, a, b))
 
 
 def top_address(led: Ledger) -> str:
-    from pyspark.sql import functions as F
-
     row = led.accounts.groupBy("address").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "address").first()
     return row["address"]
 
@@ -78,8 +101,9 @@ def balance_report(spark: SparkSession, folder: str) -> DataFrame:
     return accounts.balance_report(led, top_address(led), BALANCE_DATES)
 
 
-def balance_all_accounts_by_date(spark: SparkSession, folder: str) -> DataFrame:
-    return accounts.balance_all_accounts_by_date(_ledger(spark, folder), "2023-11-02", SERIES_END)
+def balance_all_accounts_by_date(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    led = _ledger(spark, folder)
+    return _daily(spark, "balance_all_accounts_by_date", out, "2023-11-02", SERIES_END, lambda a, b: accounts.balance_all_accounts_by_date(led, a, b))
 
 
 def top_peak_holders(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,8 +123,21 @@ def reward_price_asof(spark: SparkSession, folder: str) -> DataFrame:
     return rewards.reward_price_asof(_ledger(spark, folder))
 
 
-def account_daily_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    return rewards.account_daily_rewards(_ledger(spark, folder))
+def account_daily_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _daily_rewards(spark, "account_daily_rewards", out, _ledger(spark, folder), rewards.account_daily_rewards)
+
+
+def price_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return rewards.price_gaps(_ledger(spark, folder))
+
+
+def gateway_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return rewards.gateway_outages(_ledger(spark, folder))
+
+
+def hex_rewards_where_earned(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    moves = conform(spark.read.parquet(f"{folder}/gateway_locations.parquet"), schemas.GATEWAY_LOCATIONS, "gateway_locations")
+    return _daily_rewards(spark, "hex_rewards_where_earned", out, _ledger(spark, folder), lambda led: hexes.hex_rewards_where_earned(led.rewards, moves))
 
 
 def daily_usd_rewards(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,16 +200,18 @@ def network_rewards_report(spark: SparkSession, folder: str) -> DataFrame:
     return network.network_rewards_report(_ledger(spark, folder), REPORT_DATE, -1)
 
 
-def daily_network_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    return network.daily_network_rewards(_ledger(spark, folder), "2023-11-02", SERIES_END)
+def daily_network_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    led = _ledger(spark, folder)
+    return _daily(spark, "daily_network_rewards", out, "2023-11-02", SERIES_END, lambda a, b: network.daily_network_rewards(led, a, b))
 
 
 def hex_rewards_report(spark: SparkSession, folder: str) -> DataFrame:
     return hexes.hex_rewards_report(_ledger(spark, folder), REPORT_DATE, -1)
 
 
-def daily_hex_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    return hexes.daily_hex_rewards(_ledger(spark, folder), "2023-11-02", SERIES_END)
+def daily_hex_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    led = _ledger(spark, folder)
+    return _daily(spark, "daily_hex_rewards", out, "2023-11-02", SERIES_END, lambda a, b: hexes.daily_hex_rewards(led, a, b))
 
 
 def hex_rewards_with_centroids(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +263,7 @@ def new_hotspots_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ledger_load_validate(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.ledger_load_validate(_ledger(spark, folder))
+    return quality.ledger_load_validate(_ledger(spark, folder), fresh_work_dir(spark, "ledger_load_validate"))
 
 
 def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,106 +279,73 @@ def daily_price_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _export_target(spark: SparkSession, name: str, file: str) -> str:
-    import os
-
-    from ledgerframe.session import fresh_work_dir
-
     folder = fresh_work_dir(spark, name)
     return os.path.join(folder, file)
 
 
 def csv_report_export(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.plans import exports
-
     led = _ledger(spark, folder)
     target = _export_target(spark, "csv_report_export", "account_rewards.csv")
     return exports.csv_report_export(led, rewards.top_account(led), ACCOUNT_REPORT_START, ACCOUNT_REPORT_END, target)
 
 
 def json_rows_export(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.plans import exports
-
     target = _export_target(spark, "json_rows_export", "hotspots.json")
     return exports.json_rows_export(_ledger(spark, folder), target)
 
 
 def json_document_export(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.plans import exports
-
     target = _export_target(spark, "json_document_export", "network.json")
     return exports.json_document_export(_ledger(spark, folder), REPORT_DATE, -1, target)
 
 
-def _stream_dir(spark: SparkSession, name: str) -> str:
-    from ledgerframe.session import fresh_work_dir
-
-    return fresh_work_dir(spark, name)
-
-
-def stream_epoch_reward_totals(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_epoch_reward_totals")
+def stream_epoch_reward_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_epoch_reward_totals")
     sj.start_epoch_reward_totals(table_stream(spark, folder, "rewards"), out)
     return sj.read_epoch_reward_totals(spark, out)
 
 
-def stream_account_daily_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_account_daily_rewards")
+def stream_account_daily_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_account_daily_rewards")
     sj.start_account_daily_rewards(table_stream(spark, folder, "rewards"), out)
     return sj.read_account_daily_rewards(spark, out)
 
 
-def stream_hex_daily_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_hex_daily_rewards")
+def stream_hex_daily_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_hex_daily_rewards")
     sj.start_hex_daily_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).gateway_inventory, out)
     return sj.read_hex_daily_rewards(spark, out)
 
 
-def stream_gateway_activity(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_gateway_activity")
+def stream_gateway_activity(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_gateway_activity")
     sj.start_gateway_activity(table_stream(spark, folder, "rewards"), out)
     return sj.read_gateway_activity(spark, out)
 
 
-def stream_valued_rewards(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_valued_rewards")
+def stream_valued_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_valued_rewards")
     sj.start_valued_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).oracle_prices, out)
     return sj.read_valued_rewards(spark, out)
 
 
-def stream_daily_epoch_stats(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
-    out = _stream_dir(spark, "stream_daily_epoch_stats")
+def stream_daily_epoch_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_daily_epoch_stats")
     sj.start_daily_epoch_stats(table_stream(spark, folder, "rewards"), out)
     return sj.read_daily_epoch_stats(spark, out)
 
 
-def stream_daily_supply(spark: SparkSession, folder: str) -> DataFrame:
-    from ledgerframe.streaming import jobs as sj
-    from ledgerframe.streaming.store import table_stream
-
+def stream_daily_supply(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     led = _ledger(spark, folder)
     cutoffs = accounts.cutoff_heights(led, units.date_range(SERIES_START, SERIES_END)).cache()
-    out = _stream_dir(spark, "stream_daily_supply")
+    out = out or fresh_work_dir(spark, "stream_daily_supply")
     sj.start_daily_supply(table_stream(spark, folder, "accounts"), cutoffs, out)
     return sj.read_daily_supply(spark, out, cutoffs)
 
 
 def gateway_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.gateway_transfers(_ledger(spark, folder))
+
+
+def compact_stream_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return sj.compacted_gateway_activity(_ledger(spark, folder).rewards, out or fresh_work_dir(spark, "compact_stream_tables"))

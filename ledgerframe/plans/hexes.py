@@ -166,3 +166,21 @@ def daily_hex_rewards(ledger: Ledger, start: dt.date | str = "2023-11-02", end:
     return grid.join(amounts, ["date", "hex"], "left").select(
         "date", "hex", units.scaled(F.coalesce("total", F.lit(0).cast(units.EXACT))).alias("amount"), "count"
     )
+
+
+def hex_rewards_where_earned(rewards: DataFrame, locations: DataFrame) -> DataFrame:
+    """Rewards per UTC day and the cell each gateway held when it earned them.
+
+    ``locations`` is the history of asserted cells. An assertion holds until the gateway's
+    next one; a withdrawn cell (NULL) holds too, so rewards during it belong nowhere.
+    """
+    moves = locations.dropDuplicates(["address", "block"])
+    until = F.lead("block").over(Window.partitionBy("address").orderBy("block"))
+    held = moves.select(F.col("address").alias("gateway"), F.col("location_hex").alias("hex"), F.col("block").alias("_from"), until.alias("_until"))
+    held = held.where(F.col("hex").isNotNull())
+    # Rewards of a gateway in one block share its cell, so they are added up first.
+    paid = rewards.where(F.col("gateway").isNotNull()).groupBy("gateway", "block", common.reward_day().alias("day")).agg(F.count(F.lit(1)).alias("n"), units.exact_sum("amount").alias("amount"))
+    earned = paid.join(held, "gateway").where((F.col("block") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("block") < F.col("_until"))))
+    return earned.groupBy("day", "hex").agg(
+        F.count_distinct("gateway").alias("gateways"), F.sum("n").alias("entries"), units.scaled(F.sum("amount")).alias("hnt")
+    )

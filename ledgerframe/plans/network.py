@@ -26,7 +26,7 @@ _NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 def parse_number(value: str = "value"):
     """Text to double when it is a decimal number (surrounding white space allowed), else NULL."""
-    v = F.trim(F.col(value))
+    v = F.btrim(F.col(value), F.lit(" \t\n\r\f\v"))
     return F.when(v.rlike(_NUMBER), v.try_cast(T.DoubleType()))
 
 

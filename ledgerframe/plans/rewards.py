@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions import units
+from ledgerframe.operators import rangejoin
 from ledgerframe.plans import common
 from ledgerframe.sources.ledger import Ledger
 
@@ -357,3 +358,35 @@ def approx_heavy_accounts(ledger: Ledger, threshold: float = 0.01) -> DataFrame:
         .select("day", "account", share.alias("share"))
         .where(F.col("share") >= F.lit(threshold))
     )
+
+
+def price_gaps(ledger: Ledger, threshold: int = 120) -> DataFrame:
+    """Stretches of more than ``threshold`` blocks between neighbouring price updates, with the
+    rewards that were valued at the price before them."""
+    nxt = F.lead("from_block").over(Window.orderBy("from_block"))
+    # One row per price update: a table of fixed size.
+    updates = ledger.oracle_prices.select(F.col("block").alias("from_block")).distinct().withColumn("to_block", nxt)
+    gaps = updates.withColumn("blocks", F.col("to_block") - F.col("from_block")).where(F.col("blocks") > threshold)
+    ranges = gaps.select("from_block", (F.col("to_block") - 1).alias("last_block"))
+    paid = rangejoin.range_join(ledger.rewards.select("block", "amount"), "block", ranges, "from_block", "last_block")
+    paid = paid.groupBy("from_block").agg(F.count(F.lit(1)).alias("entries"), units.exact_sum("amount").alias("amount"))
+    amount = F.coalesce("amount", F.lit(0).cast(units.EXACT))
+    return gaps.join(paid, "from_block", "left").select("from_block", "to_block", "blocks", F.coalesce("entries", F.lit(0).cast("bigint")).alias("entries"), units.scaled(amount).alias("hnt"))
+
+
+def gateway_outages(ledger: Ledger, threshold: int = 48) -> DataFrame:
+    """Per gateway, every run of more than ``threshold`` reward epochs without pay after one with
+    pay; ``resumed`` is NULL while a run lasts to the end of the table."""
+    # One row per epoch: a table that grows with time, not with the network.
+    epochs = ledger.rewards.select("time").distinct().withColumn("epoch", F.row_number().over(Window.orderBy("time")).cast("bigint"))
+    paid = ledger.rewards.where(common.is_real_gateway()).select("gateway", "time").distinct().join(epochs, "time")
+    after = Window.partitionBy("gateway").orderBy("epoch")
+    runs = paid.crossJoin(F.broadcast(epochs.agg(F.max("epoch").alias("last")))).select(
+        "gateway",
+        F.col("time").alias("paid"),
+        F.lead("time").over(after).alias("next"),
+        (F.coalesce(F.lead("epoch").over(after), F.col("last") + 1) - F.col("epoch") - 1).alias("missed"),
+    )
+    return runs.where(F.col("missed") > threshold).select(
+        "gateway", units.instant_of_seconds("paid").alias("last_paid"), units.instant_of_seconds("next").alias("resumed"), "missed"
+    )

@@ -33,11 +33,17 @@ def local_session(cores: int | str = "*", app: str = "ledgerframe", shuffle_part
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the cluster, made locally only when unset."""
+    """The shared checkpoint folder of the cluster.
+
+    Where none is set, a local session gets a fresh folder on its own disk; on a
+    cluster the other machines could not see one, so that is an error.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if not conf:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         conf = tempfile.mkdtemp(prefix="ledgerframe-ckpt-")
         spark.sparkContext.setCheckpointDir(conf)
     return conf

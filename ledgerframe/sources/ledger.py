@@ -24,8 +24,7 @@ class SchemaError(ValueError):
 def _as_utc_instant(col: Column, source_type: T.DataType) -> Column:
     """Timestamps without a zone are taken as UTC wall time, whatever the session zone."""
     if isinstance(source_type, T.TimestampNTZType):
-        micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), col)
-        return F.timestamp_micros(micros)
+        return F.concat(col.cast("string"), F.lit("Z")).cast(T.TimestampType())
     return col.cast(T.TimestampType())
 
 

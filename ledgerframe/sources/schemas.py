@@ -91,6 +91,16 @@ LOCATIONS = T.StructType(
     ]
 )
 
+# The history of asserted cells; only reports on past places need it.
+GATEWAY_LOCATIONS = T.StructType(
+    [
+        T.StructField("address", T.StringType(), False),
+        T.StructField("block", T.LongType(), False),
+        T.StructField("location", T.StringType(), True),
+        T.StructField("location_hex", T.StringType(), True),
+    ]
+)
+
 TABLES: dict[str, T.StructType] = {
     "blocks": BLOCKS,
     "oracle_prices": ORACLE_PRICES,

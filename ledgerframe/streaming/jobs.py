@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import units
@@ -107,7 +107,7 @@ def start_hex_daily_rewards(rewards: DataFrame, inventory: DataFrame, out_dir: s
     inv = inventory.where(F.col("location_hex").isNotNull()).select(
         F.col("address").alias("gateway"), F.col("location_hex").alias("hex")
     )
-    j = rewards.join(inv, "gateway", "inner")
+    j = rewards.where(common.is_real_gateway()).join(inv, "gateway", "inner")
     agg = j.groupBy("hex", common.reward_day().alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount")
     )
@@ -239,3 +239,32 @@ def read_daily_supply(spark: SparkSession, out_dir: str, cutoffs: DataFrame) ->
     return cutoffs.join(cur.select("date", F.col("hnt")), "date", "left").select(
         "date", "block", F.when(F.col("block").isNotNull(), F.coalesce("hnt", F.lit(0.0))).alias("hnt")
     )
+
+
+# --- compaction -----------------------------------------------------------------------
+
+
+def compacted_gateway_activity(rewards: DataFrame, out_dir: str) -> DataFrame:
+    """Gateway activity as upserts of one batch per UTC day, folded into one snapshot.
+
+    The batches hold what a stream of daily batches would leave: each gateway paid that
+    day, with its totals so far. Returns the folded table with the day of each row's batch.
+    """
+    table = UpsertTable(_paths(out_dir)[0], ["gateway"])
+    daily = rewards.where(F.col("gateway").isNotNull()).groupBy("gateway", common.reward_day().alias("day")).agg(
+        F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount"), F.max("block").alias("last_block")
+    )
+    so_far = Window.partitionBy("gateway").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    table.write_batches(
+        daily.select(
+            "gateway",
+            F.sum("entries").over(so_far).alias("entries"),
+            units.scaled(F.sum("amount").over(so_far)).alias("hnt"),
+            F.max("last_block").over(so_far).alias("last_block"),
+            F.unix_date("day").alias("batch"),
+        )
+    )
+    spark = rewards.sparkSession
+    table.compact(spark)
+    rows = table.read(spark, "gateway string, entries bigint, hnt double, last_block bigint, batch bigint", with_batch=True)
+    return rows.select("gateway", F.date_from_unix_date(F.col("batch").cast("int")).alias("batch"), "entries", "hnt", "last_block")

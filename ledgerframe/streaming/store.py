@@ -5,7 +5,7 @@ of the keys it changed into its own folder ``batch=<id>``; the current value of
 key is the row from the highest batch that wrote it. Writing a batch folder with
 ``overwrite`` makes a replayed batch (after a restart from the checkpoint) replace
 its earlier attempt, so no row is lost or counted twice. ``compact`` folds all
-batches into one snapshot folder when the history grows long.
+batches into one snapshot, and from then on only it and later batches are read.
 """
 
 from __future__ import annotations
@@ -17,9 +17,22 @@ from pyspark.sql import functions as F
 
 from ledgerframe.sources import schemas
 
+#: Micro-batches after which a streaming job folds its result table.
+COMPACT_EVERY = 20
+
+
+def _path(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
 
 class UpsertTable:
-    """Latest-value-per-key table stored as one folder per micro-batch."""
+    """Latest-value-per-key table stored as one folder per micro-batch.
+
+    Snapshots lie in ``_snapshots/upto=<id>``, out of sight of plain reads of the folder,
+    and count once Spark has marked them as finished. A compaction that stops half way
+    therefore changes nothing.
+    """
 
     def __init__(self, path: str, keys: list[str]):
         self.path = path
@@ -27,23 +40,59 @@ class UpsertTable:
 
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Store the new values of the keys a batch changed (idempotent per batch id)."""
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self.compact(df.sparkSession, before=batch_id)
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"batch={int(batch_id)}"))
 
+    def write_batches(self, df: DataFrame) -> None:
+        """Store several batches at once; ``df`` names each row's in an integer column ``batch``."""
+        df.repartition("batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(self.path)
+
+    def _numbers(self, spark: SparkSession, folder: str, prefix: str, done: bool) -> list[int]:
+        fs, p = _path(spark, folder)
+        if not fs.exists(p):
+            return []
+        found = [st.getPath() for st in fs.listStatus(p) if st.getPath().getName().startswith(prefix)]
+        ready = [f for f in found if not done or fs.exists(_path(spark, f"{f.toString()}/_SUCCESS")[1])]
+        return sorted(int(f.getName()[len(prefix) :]) for f in ready)
+
+    def folders(self, spark: SparkSession) -> tuple[int | None, list[int], list[int]]:
+        """The snapshot in force, the batches after it, and the retired ones it holds already.
+
+        Nothing reads retired folders any more; whoever owns the storage may delete them.
+        """
+        snapshots = self._numbers(spark, os.path.join(self.path, "_snapshots"), "upto=", True)
+        batches = self._numbers(spark, self.path, "batch=", False)
+        last = snapshots[-1] if snapshots else None
+        return last, [b for b in batches if last is None or b > last], [b for b in batches if last is not None and b <= last]
+
     def exists(self, spark: SparkSession) -> bool:
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(p) and len(fs.listStatus(p)) > 0
+        snapshot, batches, _ = self.folders(spark)
+        return snapshot is not None or bool(batches)
+
+    def _versions(self, spark: SparkSession) -> DataFrame:
+        """The snapshot's rows and those of later batches, with the ``batch`` that wrote them."""
+        snapshot, batches, _ = self.folders(spark)
+        parts = []
+        if snapshot is not None:
+            parts.append(spark.read.parquet(os.path.join(self.path, "_snapshots", f"upto={snapshot}")))
+        if batches:
+            paths = [os.path.join(self.path, f"batch={b}") for b in batches]
+            parts.append(spark.read.option("basePath", self.path).parquet(*paths).withColumn("batch", F.col("batch").cast("long")))
+        if not parts:
+            raise FileNotFoundError(self.path)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
+        return versions.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str | None = None, with_batch: bool = False) -> DataFrame:
         """The current table: for each key, the row written by the latest batch."""
-        if not self.exists(spark):
-            if schema is None:
-                raise FileNotFoundError(self.path)
+        if schema is not None and not self.exists(spark):
             return spark.createDataFrame([], schema)
-        raw = spark.read.parquet(self.path)
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return raw.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")
+        rows = self._latest(self._versions(spark))
+        return rows if with_batch else rows.drop("batch")
 
     def read_where(self, spark: SparkSession, values: DataFrame, on: list[str]) -> DataFrame:
         """Current rows whose ``on`` columns match a row of ``values``.
@@ -51,23 +100,33 @@ class UpsertTable:
         ``on`` must be constant across the versions of a key (the key itself, or a
         column derived from it), so the semi-join can run before the latest-row pick.
         """
-        raw = spark.read.parquet(self.path).join(values.select(*on).distinct(), on, "left_semi")
-        latest = Window.partitionBy(*self.keys).orderBy(F.desc("batch"))
-        return raw.withColumn("_rank", F.row_number().over(latest)).where("_rank = 1").drop("_rank", "batch")
+        return self._latest(self._versions(spark).join(values.select(*on).distinct(), on, "left_semi")).drop("batch")
+
+    def compact(self, spark: SparkSession, before: int | None = None) -> None:
+        """Fold the batches written since the last snapshot into a new one.
+
+        With ``before``, only earlier batches: a running stream may still replay the
+        others. Does nothing without new batches. The table reads the same before and after.
+        """
+        batches = [b for b in self.folders(spark)[1] if before is None or b < before]
+        if batches:
+            rows = self._latest(self._versions(spark).where(F.col("batch") <= batches[-1]))
+            rows.write.mode("overwrite").parquet(os.path.join(self.path, "_snapshots", f"upto={batches[-1]}"))
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of one ledger table found in ``folder``.
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream one ledger table from ``<folder>/<table>.parquet``, a file or a folder of parts.
 
-    Files named ``<table>.parquet`` or ``<table>-*.parquet`` are picked up, in
-    arrival order, a few per micro-batch.
+    Parts are read in order of arrival, at most ``max_files_per_trigger`` per micro-batch.
     """
-    return (
-        spark.readStream.schema(schemas.TABLES[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+    path = os.path.join(folder, f"{table}.parquet")
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        raise FileNotFoundError(path)
+    stream = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(p).isDirectory():
+        return stream.parquet(path)
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
 def run_to_completion(writer, checkpoint: str) -> None:

@@ -4,12 +4,15 @@ Blocks (2024): 1 at 01-01 00:00, 2 at 01-01 12:00, 3 at 01-02 00:00, 4 at 01-02
 5 at 01-02 20:00, 6 at 01-05 06:00. U is one token in base units.
 """
 
+import dataclasses
 import datetime as dt
 
 import pytest
 
-from ledgerframe.plans import accounts, blocks, hexes, hotspots, network, rewards
+from ledgerframe.plans import accounts, blocks, hexes, hotspots, network, quality, rewards
 from ledgerframe.sources.ledger import Ledger
+from ledgerframe.sources.writers import write_missing_dates
+from ledgerframe.streaming.jobs import compacted_gateway_activity
 
 U = 100_000_000
 UTC = dt.timezone.utc
@@ -149,3 +152,97 @@ def test_directory_order_and_nulls(ledger):
     assert g3["online"] is None and g3["short_city"] is None
     g1 = rows[3]
     assert g1["lat"] == pytest.approx(37.77, abs=0.05) and g1["lng"] == pytest.approx(-122.42, abs=0.05)
+
+
+def with_stray(ledger):
+    """The ledger with a large reward of a gateway that the inventory does not list."""
+    stray = ledger.spark.createDataFrame([(3, T[3], "x9", "A", "g9", 50 * U)], ledger.rewards.schema)
+    return dataclasses.replace(ledger, rewards=ledger.rewards.union(stray))
+
+
+def test_hex_reports_leave_out_unlisted_gateways(ledger):
+    stray = with_stray(ledger)
+    rows = {r["hex"]: (r["amount"], r["count"]) for r in hexes.hex_rewards_report(stray, "2024-01-03", -2).collect()}
+    assert rows == {H1: (pytest.approx(5.23456789), 2), H2: (0.0, 1)}
+    top = hexes.hex_top_gateways(stray, "2024-01-03", -2, 1).collect()
+    assert [(r["hex"], r["address"]) for r in top if r["hex"] == H1] == [(H1, "g1")] and "g9" not in {r["address"] for r in top}
+
+
+def test_place_rewards(ledger):
+    rows = {r["short_city"]: (r["gateways"], r["earning"], r["hnt"]) for r in hotspots.place_rewards(with_stray(ledger), "2024-01-03", -2).collect()}
+    assert rows == {"city": (2, 2, pytest.approx(5.23456789)), None: (2, 0, 0.0)}
+
+
+def test_price_gaps(ledger):
+    assert [tuple(r) for r in rewards.price_gaps(ledger, 1).collect()] == [(2, 4, 2, 4, 8.0)]
+    assert rewards.price_gaps(ledger, 2).count() == 0
+
+
+def test_gateway_outages(ledger):
+    # Epochs are blocks 1, 2, 3 and 5: g1 is paid in the first two, g2 in the last two.
+    rows = [(r["gateway"], r["last_paid"].astimezone(UTC), r["resumed"], r["missed"]) for r in rewards.gateway_outages(ledger, 1).collect()]
+    assert rows == [("g1", TS[2], None, 2)]
+    late = ledger.spark.createDataFrame([(6, T[6], "y", "A", "g1", 0)], ledger.rewards.schema)
+    again = rewards.gateway_outages(dataclasses.replace(ledger, rewards=ledger.rewards.union(late)), 1).collect()
+    assert [(r["gateway"], r["resumed"].astimezone(UTC), r["missed"]) for r in again] == [("g1", TS[6], 2)]
+
+
+def test_rewards_go_to_the_cell_held_then(ledger):
+    moves = [("g1", 1, L1, H1), ("g1", 2, L3, H2), ("g1", 2, L3, H2), ("g2", 3, None, None), ("g2", 4, L2, H1), ("g9", 1, L1, H1)]
+    history = ledger.spark.createDataFrame(moves, "address string, block bigint, location string, location_hex string")
+    rows = sorted(tuple(r) for r in hexes.hex_rewards_where_earned(ledger.rewards, history).collect())
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert rows == [(first, H1, 1, 1, 1.0), (first, H2, 1, 1, 2.0), (second, H1, 1, 1, 1.23456789)]
+
+
+def test_compacted_activity(ledger, tmp_path):
+    rows = sorted(tuple(r) for r in compacted_gateway_activity(ledger.rewards, str(tmp_path)).collect())
+    first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    assert rows == [("1Wh4bh", first, 1, 4.0, 2), ("g1", first, 2, 3.0, 2), ("g2", second, 2, 2.23456789, 5)]
+
+
+def test_fleet_counts_own_credits(ledger):
+    rows = {r["owner"]: (r["gateways"], r["hnt"], r["credited_hnt"]) for r in hotspots.owner_fleet_summary(with_stray(ledger), "2024-01-03", -2).collect()}
+    assert rows == {"A": (2, 3.0, 2.0), "B": (2, pytest.approx(2.23456789), 1.0)}
+
+
+def test_validation_counts_and_keeps_broken_rows(ledger, tmp_path):
+    """One made-up broken row per rule."""
+    f = ledger.spark.createDataFrame
+    inventory = [("b1", "n", "A", "FULL", 1, None, None, None, None, None), ("b2", None, None, "full", 1, None, L1 + "\n", None, None, None)]
+    broken = dataclasses.replace(
+        ledger,
+        gateway_inventory=ledger.gateway_inventory.union(f(inventory, ledger.gateway_inventory.schema)),
+        gateway_status=ledger.gateway_status.union(f([("b1", None, None, None)], ledger.gateway_status.schema)),
+        vars_inventory=ledger.vars_inventory.where("name != 'consensus_percent'"),
+    )
+    rules = {r["rule"]: r["rows"] for r in quality.ledger_load_validate(broken, str(tmp_path)).collect()}
+    assert rules == {"mode_domain": 1, "owner_null": 1, "name_null": 1, "bad_cell": 1, "online_domain": 1, "bad_share": 1}
+    kept = ledger.spark.read.parquet(str(tmp_path / "quarantine"))
+    assert {r["rule"] for r in kept.select("rule").distinct().collect()} == {"mode_domain", "owner_null", "name_null", "bad_cell", "online_domain"}
+    assert ledger.spark.read.parquet(str(tmp_path / "typed" / "gateway_inventory")).count() == 6
+    with pytest.raises(quality.ValidationError):
+        quality.ledger_load_validate(broken, strict=True)
+
+
+def test_directory_strict_mode_fails_on_a_missing_status(ledger):
+    with pytest.raises(hotspots.DirectoryError):
+        hotspots.hotspot_directory_report(ledger, strict=True)
+
+
+def test_daily_reports_compute_only_missing_dates(ledger, tmp_path):
+    asked, path = [], str(tmp_path / "supply")
+
+    def build(first, last):
+        asked.append((first.day, last.day))
+        return accounts.supply_daily_series(ledger, first, last)
+
+    def bring(first, last):
+        rows = write_missing_dates(ledger.spark, path, dt.date(2024, 1, first), dt.date(2024, 1, last), build).collect()
+        return sorted((r["date"].day, r["hnt"]) for r in rows)
+
+    assert bring(2, 2) == [(2, 9.0)]
+    assert bring(4, 4) == [(2, 9.0), (4, 13.0)]
+    assert bring(1, 5) == [(1, 5.0), (2, 9.0), (3, 13.0), (4, 13.0), (5, 13.0)]
+    assert bring(1, 5) == [(1, 5.0), (2, 9.0), (3, 13.0), (4, 13.0), (5, 13.0)]
+    assert asked == [(2, 2), (4, 4), (1, 1), (3, 3), (5, 5)]

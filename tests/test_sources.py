@@ -8,6 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerframe.functions import h3
+from ledgerframe.plans.network import parse_number
+from ledgerframe.session import checkpoint_root
 from ledgerframe.sources import jdbc, writers
 from ledgerframe.sources.ledger import SchemaError, conform
 from ledgerframe.sources.schemas import BLOCKS
@@ -103,3 +106,42 @@ def test_missing_partitions_written_once(spark):
     assert writers.write_missing_partitions(df, path, "date") == []
     back = spark.read.parquet(path)
     assert back.count() == 9
+
+
+def test_csv_keeps_white_space(spark, tmp_path):
+    rows = spark.createDataFrame([(1, " pad "), (2, "\tx"), (3, ""), (4, None)], "k int, t string")
+    path = writers.write_csv(rows, str(tmp_path / "t.csv"))
+    assert [r["t"] for r in writers.read_csv(spark, path, rows.schema).collect()] == [" pad ", "\tx", "", None]
+
+
+def test_settings_allow_any_white_space_around_numbers(spark):
+    rows = spark.createDataFrame([("\t0.5\n",), ("0.5 x",)], "value string")
+    assert [r[0] for r in rows.select(parse_number()).collect()] == [0.5, None]
+
+
+def test_cells_that_end_in_a_line_break_are_invalid(spark):
+    rows = spark.createDataFrame([("8828308281fffff",), ("8828308281fffff\n",)], "cell string")
+    assert [r[0] is None for r in rows.select(h3.parse_index(rows["cell"])).collect()] == [False, True]
+
+
+def test_zoneless_timestamps_are_utc_even_where_the_session_zone_skips_an_hour(spark):
+    rows = spark.sql("select 1L height, timestamp_ntz'2024-03-10 02:30:00' timestamp")
+    assert conform(rows, BLOCKS).select(F.unix_seconds("timestamp")).first()[0] == 1710037800
+
+
+def test_json_times_are_utc(spark):
+    rows = spark.sql("select timestamp_seconds(0) t")
+    assert writers.json_lines(rows).first()["json"] == '{"t":"1970-01-01T00:00:00.000Z"}'
+
+
+def test_cluster_without_shared_folder_is_an_error():
+    class Cluster:
+        master = "spark://host:7077"
+        getCheckpointDir = staticmethod(lambda: None)
+
+    class Session:
+        sparkContext = Cluster
+        conf = {}
+
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(Session)

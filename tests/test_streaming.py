@@ -7,10 +7,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from ledgerframe import jobs
 from ledgerframe.plans import accounts, rewards
 from ledgerframe.sources.ledger import Ledger
 from ledgerframe.streaming import jobs as sj
-from ledgerframe.streaming.store import table_stream
+from ledgerframe.sources.schemas import TABLES
+from ledgerframe.streaming import store
+from ledgerframe.streaming.store import UpsertTable, table_stream
 from ledgerframe.functions import units
 from tests.compare import assert_same_rows, spark_rows
 
@@ -24,15 +27,21 @@ def _split(src: str, table: str, dest: str, parts: int, seed: int) -> list[str]:
     chunks = np.array_split(idx, parts)
     paths = []
     for i, c in enumerate(chunks):
-        p = os.path.join(dest, f"{table}-{i:03d}.parquet.pending")
+        p = os.path.join(dest, f"{table}.parquet", f"_part-{i:03d}.parquet")
+        os.makedirs(os.path.dirname(p), exist_ok=True)
         df.iloc[c].to_parquet(p, index=False)
         paths.append(p)
     return paths
 
 
+def _parts(spark, inbox, table):
+    """The table as a stream of one part per micro-batch."""
+    return table_stream(spark, inbox, table, max_files_per_trigger=1)
+
+
 def _release(paths):
     for p in paths:
-        os.rename(p, p[: -len(".pending")])
+        os.rename(p, p.replace("/_part-", "/part-"))
 
 
 def _run_in_two_halves(start, folder_src, table, parts=4):
@@ -56,7 +65,7 @@ def rewards_pd(odd):
 
 def test_epoch_totals_stream(spark, odd, rewards_pd):
     out = _run_in_two_halves(
-        lambda inbox, o: sj.start_epoch_reward_totals(table_stream(spark, inbox, "rewards"), o), odd, "rewards"
+        lambda inbox, o: sj.start_epoch_reward_totals(_parts(spark, inbox, "rewards"), o), odd, "rewards"
     )
     got = spark_rows(sj.read_epoch_reward_totals(spark, out))[1]
     r = rewards_pd
@@ -75,7 +84,7 @@ def test_epoch_totals_stream(spark, odd, rewards_pd):
 
 def test_account_daily_stream(spark, odd, rewards_pd):
     out = _run_in_two_halves(
-        lambda inbox, o: sj.start_account_daily_rewards(table_stream(spark, inbox, "rewards"), o), odd, "rewards"
+        lambda inbox, o: sj.start_account_daily_rewards(_parts(spark, inbox, "rewards"), o), odd, "rewards"
     )
     got = spark_rows(sj.read_account_daily_rewards(spark, out))[1]
     r = rewards_pd.assign(sec=np.where(rewards_pd["gateway"] == SEC, rewards_pd["amount"], 0))
@@ -85,7 +94,7 @@ def test_account_daily_stream(spark, odd, rewards_pd):
 
 
 def test_gateway_activity_stream(spark, odd, rewards_pd):
-    out = _run_in_two_halves(lambda inbox, o: sj.start_gateway_activity(table_stream(spark, inbox, "rewards"), o), odd, "rewards")
+    out = _run_in_two_halves(lambda inbox, o: sj.start_gateway_activity(_parts(spark, inbox, "rewards"), o), odd, "rewards")
     got = spark_rows(sj.read_gateway_activity(spark, out))[1]
     r = rewards_pd[rewards_pd["gateway"].notna()]
     g = r.groupby("gateway")
@@ -99,7 +108,7 @@ def test_gateway_activity_stream(spark, odd, rewards_pd):
 def test_valued_rewards_stream_matches_batch(spark, odd):
     led = Ledger.from_parquet(spark, odd)
     out = _run_in_two_halves(
-        lambda inbox, o: sj.start_valued_rewards(table_stream(spark, inbox, "rewards"), led.oracle_prices, o), odd, "rewards"
+        lambda inbox, o: sj.start_valued_rewards(_parts(spark, inbox, "rewards"), led.oracle_prices, o), odd, "rewards"
     )
     got = spark_rows(sj.read_valued_rewards(spark, out).select("block", "transaction_hash", "account", "amount", "price_block"))[1]
     want = spark_rows(rewards.reward_price_asof(led).select("block", "transaction_hash", "account", "amount", "price_block"))[1]
@@ -107,7 +116,7 @@ def test_valued_rewards_stream_matches_batch(spark, odd):
 
 
 def test_daily_epoch_stats_stream(spark, odd, rewards_pd):
-    out = _run_in_two_halves(lambda inbox, o: sj.start_daily_epoch_stats(table_stream(spark, inbox, "rewards"), o), odd, "rewards")
+    out = _run_in_two_halves(lambda inbox, o: sj.start_daily_epoch_stats(_parts(spark, inbox, "rewards"), o), odd, "rewards")
     got = spark_rows(sj.read_daily_epoch_stats(spark, out))[1]
     e = rewards_pd.groupby("time")["amount"].sum().reset_index()
     e["day"] = pd.to_datetime(e["time"] // 86400, unit="D").dt.date
@@ -125,8 +134,54 @@ def test_daily_supply_stream_matches_batch(spark, odd):
     dates = units.date_range("2023-11-01", "2024-03-01")
     cutoffs = accounts.cutoff_heights(led, dates).cache()
     out = _run_in_two_halves(
-        lambda inbox, o: sj.start_daily_supply(table_stream(spark, inbox, "accounts"), cutoffs, o), odd, "accounts"
+        lambda inbox, o: sj.start_daily_supply(_parts(spark, inbox, "accounts"), cutoffs, o), odd, "accounts"
     )
     got = spark_rows(sj.read_daily_supply(spark, out, cutoffs))[1]
     want = spark_rows(accounts.supply_daily_series(led, "2023-11-01", "2024-03-01"))[1]
     assert_same_rows(got, want)
+
+
+STREAMS = [n for n in dir(jobs) if n.startswith("stream_")]
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_stream_reads_tables_stored_as_folders(spark, odd, tmp_path, name):
+    """A table in one file and the same rows in several part files give the same result."""
+    for table in ("rewards", "accounts"):
+        _release(_split(odd, table, str(tmp_path), 3, seed=1))
+    for table in set(TABLES) - {"rewards", "accounts"}:
+        os.symlink(os.path.join(odd, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    got = spark_rows(getattr(jobs, name)(spark, str(tmp_path)))[1]
+    assert got
+    assert_same_rows(got, spark_rows(getattr(jobs, name)(spark, odd))[1])
+
+
+def test_missing_table_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        table_stream(spark, str(tmp_path), "rewards")
+
+
+def test_compaction_changes_nothing_and_later_batches_win(spark, tmp_path):
+    table = UpsertTable(str(tmp_path / "t"), ["k"])
+
+    def rows():
+        return sorted(tuple(r) for r in table.read(spark, with_batch=True).select("k", "v", "batch").collect())
+
+    for batch, values in enumerate([[("a", 1), ("b", 1)], [("b", 2)], [("", 3)]]):
+        table.write_batch(spark.createDataFrame(values, "k string, v int"), batch)
+    assert rows() == [("", 3, 2), ("a", 1, 0), ("b", 2, 1)]
+    table.compact(spark, before=2)
+    assert table.folders(spark) == (1, [2], [0, 1])
+    table.compact(spark)
+    table.compact(spark)
+    assert table.folders(spark) == (2, [], [0, 1, 2])
+    # A compaction that stopped half way has no success mark and isn't read.
+    os.makedirs(tmp_path / "t" / "_snapshots" / "upto=9")
+    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 3)
+    assert table.read(spark).where("k = 'a'").first()["v"] == 5 and table.read(spark).count() == 3
+
+
+def test_stream_result_is_the_same_however_often_it_is_folded(spark, odd, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    out = _run_in_two_halves(lambda inbox, o: sj.start_gateway_activity(_parts(spark, inbox, "rewards"), o), odd, "rewards", parts=6)
+    assert_same_rows(spark_rows(sj.read_gateway_activity(spark, out))[1], spark_rows(jobs.stream_gateway_activity(spark, odd))[1])
