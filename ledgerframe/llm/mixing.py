@@ -4,7 +4,7 @@ A source's target over its size says how often each of its documents should appe
 average. The whole part is certain; the fraction is settled in pairs: two documents
 trade words until one of them is in or out, at odds that leave both expectations as
 they were, and the other goes on to the next pair. What one task leaves over meets the
-rest of its source further up a tree, so a source's words come within one document of
+rest of its source further up a tree, so a source's words come within half a document of
 its target, however its documents are spread.
 """
 
@@ -124,8 +124,8 @@ def mix(
     state = rated.select(source.alias("source"), size.cast("double").alias("size"), F.xxhash64(F.lit(seed), id_column).alias("spot"), F.col("_row").alias("row"), chance.alias("chance"))
     settled, extra = _settled(state.where("chance > 0"), seed), F.lit(0)
     if settled is not None:
-        # One draw decides about the last document of a source, which may be left in between.
-        last = F.pmod(F.xxhash64("spot"), F.lit(1 << 30)) / (1 << 30) < F.col("chance")
+        # One document of a source may be left in between; it goes where the target is nearer.
+        last = F.col("chance") >= 0.5
         rated = rated.join(settled.select(F.col("row").alias("_row"), last.cast("int").alias("_extra")), "_row", "left")
         extra = F.coalesce("_extra", F.lit(0))
     return rated.withColumn("copies", (F.floor("_rate") + extra).cast("long")).drop("_rate", "_row", "_extra")

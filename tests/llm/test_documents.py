@@ -150,7 +150,7 @@ def test_mix_meets_targets(spark):
         target[r["source"]] = r["target"]
         assert 0 <= r["copies"] <= 3 and (r["copies"] == 0 or r["size"])
     assert len(found) == 902 and sum(target.values()) == pytest.approx(sum(size.values()))
-    assert all(abs(taken[s] - target[s]) <= 42 for s in size)
+    assert all(abs(taken[s] - target[s]) <= 21 for s in size), "half the longest document"
     again = {(r["doc_id"], r["copies"]) for r in mixing.mix(sized.repartition(5)).collect()}
     assert again == {(r["doc_id"], r["copies"]) for r in found}
 
