@@ -429,8 +429,7 @@ _CENTRE_SCHEMA = T.StructType([T.StructField("lat", T.DoubleType()), T.StructFie
 
 @F.pandas_udf(_CENTRE_SCHEMA)
 def _centre_udf(idx: pd.Series) -> pd.DataFrame:
-    v = idx.fillna(-1).astype("int64").to_numpy()
-    lat, lng = cell_centres(v)
+    lat, lng = cell_centres(idx.to_numpy())
     return pd.DataFrame({"lat": lat, "lng": lng}).replace({np.nan: None})
 
 
@@ -442,7 +441,8 @@ def centroid_table(cells: DataFrame, col: str = "cell") -> DataFrame:
     d = cells.select(F.col(col).alias("cell")).where(F.col("cell").isNotNull()).distinct()
     d = d.withColumn("_idx", parse_index(F.col("cell")))
     d = d.withColumn("valid", is_valid_cell(F.col("_idx")))
-    d = d.withColumn("_c", F.when(F.col("valid"), _centre_udf(F.col("_idx"))))
+    # With NULLs among them, pandas would turn the indexes into floats and lose their last digits.
+    d = d.withColumn("_c", _centre_udf(F.coalesce(F.col("_idx"), F.lit(-1))))
     return d.select(
         "cell",
         "valid",

@@ -8,6 +8,7 @@ NULLs rather than failing the report (``strict=True`` raises instead).
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -215,3 +216,43 @@ def gateway_transfers(ledger: Ledger) -> DataFrame:
         F.min("first_block").alias("first_block"),
         F.max("last_block").alias("last_block"),
     )
+
+
+# --- crowding -------------------------------------------------------------------------
+
+#: Mean radius of the Earth in metres.
+EARTH_RADIUS = 6371008.8
+
+
+def gateway_crowding(inventory: DataFrame, radius: float = 1000.0) -> DataFrame:
+    """Per placed gateway, the others within ``radius`` metres and the distance to the nearest.
+
+    Gateways stand at the centres of their cells; those without a valid cell are left out.
+    Distances are taken between cells, not gateways, so a crowded cell costs no more than
+    another. Cells meet over the boxes of a grid laid through the globe, which has no
+    seams at the poles or the 180th meridian. The cells in a box are limited by its size.
+    """
+    placed = inventory.select("address", "location").where(F.col("location").isNotNull())
+    counts = placed.groupBy(F.col("location").alias("cell")).agg(F.count(F.lit(1)).alias("gateways"))
+    lat, lng = F.radians("lat"), F.radians("lng")
+    points = h3.with_centroids(counts, "cell").where(F.col("lat").isNotNull()).select(
+        "cell", "gateways", (F.cos(lat) * F.cos(lng)).alias("x"), (F.cos(lat) * F.sin(lng)).alias("y"), F.sin(lat).alias("z")
+    )
+
+    # A straight line as long as the box is wide spans a little more than the radius.
+    width = 2.001 * math.sin(min(max(radius, 1.0) / EARTH_RADIUS, math.pi) / 2)
+    boxes = [F.floor(F.col(c) / width) for c in "xyz"]
+    near = [F.explode(F.sequence(b - 1, b + 1)) for b in boxes]
+    others = points.select(*[F.col(c).alias(f"other_{c}") for c in points.columns], *[b.alias(f"b{k}") for k, b in enumerate(boxes)])
+    reach = points
+    for k, b in enumerate(near):
+        reach = reach.withColumn(f"b{k}", b)
+    line = F.sqrt(sum((F.col(c) - F.col(f"other_{c}")) * (F.col(c) - F.col(f"other_{c}")) for c in "xyz"))
+    # To the micrometre, so that a cell's distance from itself is exactly 0.
+    metres = F.round(2 * EARTH_RADIUS * F.asin(F.least(F.lit(1.0), line / 2)), 6)
+    pairs = reach.join(others, ["b0", "b1", "b2"]).withColumn("metres", metres).where(F.col("metres") <= radius)
+    around = pairs.groupBy("cell").agg(
+        (F.sum("other_gateways") - 1).alias("neighbours"),
+        F.min(F.when((F.col("cell") != F.col("other_cell")) | (F.col("gateways") > 1), F.col("metres"))).alias("nearest_m"),
+    )
+    return placed.join(around, F.col("location") == F.col("cell")).select("address", "location", "neighbours", "nearest_m")

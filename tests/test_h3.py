@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import h3
+from ledgerframe.plans import hotspots
 
 
 def make(bc, res, digits=()):
@@ -25,6 +26,12 @@ def test_published_reference_cells():
     assert lat[1] == pytest.approx(37.34579337536848, abs=1e-9) and lng[1] == pytest.approx(-121.97637597255124, abs=1e-9)
 
 
+def test_centres_stay_exact_beside_unreadable_cells(spark):
+    cells = spark.createDataFrame([("8928308280fffff",), ("unknown",), ("",), (None,)], "cell string").coalesce(1)
+    found = {r["cell"]: r["lat"] for r in h3.centroid_table(cells).coalesce(1).collect()}
+    assert found == {"8928308280fffff": pytest.approx(37.77670234943567, abs=1e-9), "unknown": None, "": None}
+
+
 def test_base_cells_tile_the_sphere_in_latitude_order():
     lat, lng = h3.cell_centres(np.array([make(b, 0) for b in range(122)]))
     assert np.all(np.diff(lat) <= 1e-9)
@@ -102,3 +109,22 @@ def test_parent_text(spark):
     assert {r: row[str(r)] for r in want} == want
     lat, lng = h3.cell_centres(np.array([v, int(want[8], 16)]))
     assert abs(lat[0] - lat[1]) < 0.01 and abs(lng[0] - lng[1]) < 0.01
+
+
+def test_crowding_counts_gateways_across_seams_of_the_map(spark):
+    rng = np.random.default_rng(5)
+    made = [make(int(bc), 3, tuple(int(d) for d in rng.integers(2, 7, 3))) for bc in rng.integers(0, 122, 400)]
+    texts = [f"{c:x}" for c in made[:398]] + [f"{made[0]:X}", f"{made[1]:x}"]
+    rows = [(f"g{k}", t) for k, t in enumerate(texts)] + [("lost", None), ("wrong", "unknown"), ("bad", "8c28308280001f7")]
+    inventory = spark.createDataFrame(rows, "address string, location string")
+    points = xyz(*h3.cell_centres(np.array([int(t, 16) for t in texts])))
+    metres = 2 * hotspots.EARTH_RADIUS * np.arcsin(np.minimum(1, np.linalg.norm(points[:, None] - points[None], axis=2) / 2))
+    np.fill_diagonal(metres, np.inf)
+    for radius in (0.0, 700_000.0, 3e7):
+        near = metres <= radius + 1e-6
+        found = {r["address"]: r for r in hotspots.gateway_crowding(inventory, radius).collect()}
+        assert set(found) == {f"g{k}" for k in range(len(texts))}
+        for k in range(len(texts)):
+            row = found[f"g{k}"]
+            assert row["neighbours"] == near[k].sum()
+            assert row["nearest_m"] is None if not near[k].any() else abs(row["nearest_m"] - metres[k].min()) < 1e-3
