@@ -15,6 +15,10 @@ assigned to the first requested cutoff at or above its block, reduced to a peak
 cutoff with a running total. For balances, rows are tagged with the dates whose
 span contains them through the bucketed range join, then reduced per
 (address, date).
+
+What accounts really held at a date is the circulating supply: the latest snapshot of
+each account, however old. It is computed the same way, from the changes between the
+last snapshots before successive cutoffs.
 """
 
 from __future__ import annotations
@@ -59,18 +63,26 @@ def supply_at_cutoffs(accounts: DataFrame, cutoffs: DataFrame) -> DataFrame:
     pos = accounts.where(F.col("balance") > 0).select("address", "block", "balance")
     cut = cutoffs.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
     tagged = rangejoin.first_at_or_above(pos, "block", cut, "cutoff")
-    peak = tagged.groupBy("address", "cutoff").agg(F.max("balance").alias("peak"))
+    rises = supply_rises(tagged.groupBy("address", "cutoff").agg(F.max("balance").alias("peak")))
+    return running_totals(cut, rises, ["supply"])
+
+
+def supply_rises(peaks: DataFrame) -> DataFrame:
+    """Per cutoff, by how much accounts outgrew their earlier peaks: ``cutoff, supply``.
+
+    ``peaks`` holds each account's ``peak`` since the cutoff before.
+    """
     by_addr = Window.partitionBy("address").orderBy("cutoff")
     running = F.max("peak").over(by_addr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    inc = peak.withColumn("run", running).withColumn(
-        "inc", F.col("run") - F.coalesce(F.lag("run").over(by_addr), F.lit(0))
-    )
-    per_cut = inc.groupBy("cutoff").agg(F.sum(units.exact("inc")).alias("inc"))
-    # One row per requested cutoff: a global running total over a table of dates.
-    total = F.sum(F.coalesce("inc", F.lit(0).cast(units.EXACT))).over(
-        Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return cut.join(per_cut, "cutoff", "left").select("cutoff", total.cast(units.EXACT).alias("supply"))
+    rise = F.col("run") - F.coalesce(F.lag("run").over(by_addr), F.lit(0))
+    return peaks.withColumn("run", running).select("cutoff", rise.alias("rise")).groupBy("cutoff").agg(units.exact_sum("rise").alias("supply"))
+
+
+def running_totals(cutoffs: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact running totals of ``changes`` at each cutoff; both frames have a row per cutoff at most."""
+    so_far = Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = [F.sum(F.coalesce(c, F.lit(0).cast(units.EXACT))).over(so_far).cast(units.EXACT).alias(c) for c in columns]
+    return cutoffs.join(changes, "cutoff", "left").select("cutoff", *totals)
 
 
 def supply_by_dates(ledger: Ledger, dates: list[dt.date]) -> DataFrame:
@@ -97,6 +109,28 @@ def supply_daily_series(ledger: Ledger, start: dt.date | str = "2023-11-01", end
     return supply_by_dates(ledger, units.date_range(start, end))
 
 
+def daily_circulating_supply(ledger: Ledger, start: dt.date | str = "2023-11-01", end: dt.date | str = "2024-03-01") -> DataFrame:
+    """What accounts held at each midnight from ``start`` to ``end``, by their latest snapshots.
+
+    Negative and NULL balances count as 0. Dates before the first block have NULL figures.
+    """
+    held = {"hnt": "balance", "hst": "security_balance", "staked_hnt": "staked_balance", "mobile": "mobile_balance", "iot": "iot_balance", "dc": "dc_balance"}
+    figures = ["holders", *held]
+    cuts = cutoff_heights(ledger, units.date_range(start, end))
+    cutoffs = cuts.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
+    rows = ledger.accounts.select(
+        "address", "block", (units.floor_zero("balance") > 0).cast("long").alias("holders"), *[units.floor_zero(c).alias(name) for name, c in held.items()]
+    )
+    tagged = rangejoin.first_at_or_above(rows, "block", cutoffs, "cutoff")
+    latest = tagged.groupBy("address", "cutoff").agg(F.max(F.struct("block", *figures)).alias("last")).select("address", "cutoff", "last.*")
+    by_addr = Window.partitionBy("address").orderBy("cutoff")
+    changes = latest.select("cutoff", *[(F.col(c) - F.coalesce(F.lag(c).over(by_addr), F.lit(0))).alias(c) for c in figures])
+    totals = running_totals(cutoffs, changes.groupBy("cutoff").agg(*[units.exact_sum(c).alias(c) for c in figures]), figures)
+    return cuts.join(F.broadcast(totals), cuts["block"] == totals["cutoff"], "left").select(
+        "date", "block", F.col("holders").cast("long").alias("holders"), *[units.scaled(c).alias(c) for c in held if c != "dc"], "dc"
+    )
+
+
 def _balance_measures() -> list:
     out = []
     for name, col, scale in BALANCE_MEASURES:

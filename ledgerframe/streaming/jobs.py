@@ -203,42 +203,40 @@ def start_daily_supply(accounts: DataFrame, cutoffs: DataFrame, out_dir: str) ->
     ``cutoffs`` is a fixed frame ``date, block`` (the latest block at or before each
     midnight). Snapshots are tagged with the first cutoff at or above their block
     (a stream-static range join) and the peak per (address, cutoff) is kept in
-    state; after each batch the series is recomputed from the peaks table for the
-    dates at or after the earliest cutoff the batch touched.
+    state. Each batch works out what the accounts it touched added to supply before it
+    and after it, and shifts the rise stored for each cutoff by the difference.
     """
-    from ledgerframe.plans.accounts import supply_at_cutoffs
+    from ledgerframe.plans.accounts import supply_rises
 
     cut = cutoffs.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
     pos = accounts.where(F.col("balance") > 0).select("address", "block", "balance")
     tagged = rangejoin.first_at_or_above(pos, "block", cut, "cutoff")
-    peaks = tagged.groupBy("address", "cutoff").agg(F.max("balance").alias("balance"))
+    peaks = tagged.groupBy("address", "cutoff").agg(F.max("balance").alias("peak"))
     peak_tab = UpsertTable(os.path.join(out_dir, "peaks"), ["address", "cutoff"])
     result, ckpt = _paths(out_dir)
-    series = UpsertTable(result, ["date"])
+    rises = UpsertTable(result, ["cutoff"])
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         peak_tab.write_batch(batch, batch_id)
-        low = batch.agg(F.min("cutoff")).first()[0]
-        if low is None:
-            return
-        cur = peak_tab.read(spark).withColumnRenamed("cutoff", "block")
-        sup = supply_at_cutoffs(cur, cutoffs)
-        rows = cutoffs.join(sup, cutoffs["block"] == sup["cutoff"], "left").where(F.col("block") >= F.lit(low))
-        out = rows.select(
-            "date", "block", units.scaled(F.coalesce("supply", F.lit(0).cast(units.EXACT))).alias("hnt")
-        )
-        series.write_batch(out, batch_id)
+        touched = peak_tab.batch(spark, batch_id)
+        parts = supply_rises(peak_tab.read_where(spark, touched, ["address"]))
+        if peak_tab.exists(spark, before=batch_id):
+            before = supply_rises(peak_tab.read_where(spark, touched, ["address"], before=batch_id))
+            parts = parts.unionByName(before.withColumn("supply", -F.col("supply")))
+            parts = parts.unionByName(rises.read_where(spark, cut, ["cutoff"], before=batch_id))
+        rises.write_batch(parts.groupBy("cutoff").agg(units.exact_sum("supply").alias("supply")), batch_id)
 
     run_to_completion(peaks.writeStream.outputMode("update").foreachBatch(on_batch), ckpt)
 
 
 def read_daily_supply(spark: SparkSession, out_dir: str, cutoffs: DataFrame) -> DataFrame:
     """The current series: every requested date, 0.0 before any snapshot, NULL without a block."""
-    cur = UpsertTable(_paths(out_dir)[0], ["date"]).read(spark, "date date, block bigint, hnt double")
-    return cutoffs.join(cur.select("date", F.col("hnt")), "date", "left").select(
-        "date", "block", F.when(F.col("block").isNotNull(), F.coalesce("hnt", F.lit(0.0))).alias("hnt")
-    )
+    from ledgerframe.plans.accounts import running_totals
+
+    rises = UpsertTable(_paths(out_dir)[0], ["cutoff"]).read(spark, "cutoff bigint, supply decimal(38,0)")
+    supply = running_totals(cutoffs.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct(), rises, ["supply"])
+    return cutoffs.join(supply, F.col("block") == F.col("cutoff"), "left").select("date", "block", units.scaled("supply").alias("hnt"))
 
 
 # --- compaction -----------------------------------------------------------------------

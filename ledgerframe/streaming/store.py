@@ -66,13 +66,15 @@ class UpsertTable:
         last = snapshots[-1] if snapshots else None
         return last, [b for b in batches if last is None or b > last], [b for b in batches if last is not None and b <= last]
 
-    def exists(self, spark: SparkSession) -> bool:
+    def exists(self, spark: SparkSession, before: int | None = None) -> bool:
+        """Whether anything was written, or anything ``before`` a batch."""
         snapshot, batches, _ = self.folders(spark)
-        return snapshot is not None or bool(batches)
+        return snapshot is not None or any(before is None or b < before for b in batches)
 
-    def _versions(self, spark: SparkSession) -> DataFrame:
+    def _versions(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The snapshot's rows and those of later batches, with the ``batch`` that wrote them."""
         snapshot, batches, _ = self.folders(spark)
+        batches = [b for b in batches if before is None or b < before]
         parts = []
         if snapshot is not None:
             parts.append(spark.read.parquet(os.path.join(self.path, "_snapshots", f"upto={snapshot}")))
@@ -94,13 +96,17 @@ class UpsertTable:
         rows = self._latest(self._versions(spark))
         return rows if with_batch else rows.drop("batch")
 
-    def read_where(self, spark: SparkSession, values: DataFrame, on: list[str]) -> DataFrame:
-        """Current rows whose ``on`` columns match a row of ``values``.
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return spark.read.parquet(os.path.join(self.path, f"batch={int(batch_id)}"))
+
+    def read_where(self, spark: SparkSession, values: DataFrame, on: list[str], before: int | None = None) -> DataFrame:
+        """Current rows, or those from ``before`` a batch, whose ``on`` columns match a row of ``values``.
 
         ``on`` must be constant across the versions of a key (the key itself, or a
         column derived from it), so the semi-join can run before the latest-row pick.
         """
-        return self._latest(self._versions(spark).join(values.select(*on).distinct(), on, "left_semi")).drop("batch")
+        return self._latest(self._versions(spark, before).join(values.select(*on).distinct(), on, "left_semi")).drop("batch")
 
     def compact(self, spark: SparkSession, before: int | None = None) -> None:
         """Fold the batches written since the last snapshot into a new one.

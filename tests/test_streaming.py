@@ -141,6 +141,23 @@ def test_daily_supply_stream_matches_batch(spark, odd):
     assert_same_rows(got, want)
 
 
+def test_a_repeated_batch_leaves_supply_as_it_was(spark, odd, tmp_path):
+    """A batch whose end was never noted down runs again after a restart."""
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    for table in set(TABLES) - {"accounts"}:
+        os.symlink(os.path.join(odd, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    for part in _split(odd, "accounts", folder, 2, seed=3):
+        _release([part])
+        before = spark_rows(jobs.stream_daily_supply(spark, folder, out))[1]
+    commits = tmp_path / "out" / "_checkpoint" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.rename(commits / name, tmp_path / f"moved{name}")
+    assert last > 0
+    assert_same_rows(spark_rows(jobs.stream_daily_supply(spark, folder, out))[1], before)
+    assert (commits / str(last)).exists()
+
+
 STREAMS = [n for n in dir(jobs) if n.startswith("stream_")]
 
 
