@@ -91,6 +91,11 @@ def supply_daily_series(spark: SparkSession, folder: str, out: str | None = None
     return _daily(spark, "supply_daily_series", out, SERIES_START, SERIES_END, lambda a, b: accounts.supply_daily_series(led, a, b))
 
 
+def daily_circulating_supply(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    led = _ledger(spark, folder)
+    return _daily(spark, "daily_circulating_supply", out, SERIES_START, SERIES_END, lambda a, b: accounts.daily_circulating_supply(led, a, b))
+
+
 def top_address(led: Ledger) -> str:
     row = led.accounts.groupBy("address").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "address").first()
     return row["address"]
@@ -238,6 +243,10 @@ def cell_centroids(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.cell_centroids(_ledger(spark, folder))
 
 
+def gateway_crowding(spark: SparkSession, folder: str) -> DataFrame:
+    return hotspots.gateway_crowding(_ledger(spark, folder).gateway_inventory)
+
+
 def hotspot_directory_report(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.hotspot_directory_report(_ledger(spark, folder))
 
