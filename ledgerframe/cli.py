@@ -29,7 +29,7 @@ def _utc(ts: dt.datetime) -> str:
 
 def _rows(df, out: str, fmt: str, order: list, omit: list[str] = ()) -> None:
     if writers.output_format(fmt) == "csv":
-        writers.write_csv(df.orderBy(*order), out)
+        writers.write_csv(df, out, order)
     else:
         writers.write_json_array(df, out, order, [c for c in df.columns], list(omit))
 
@@ -85,8 +85,7 @@ def main(argv: list[str] | None = None) -> None:
         _rows(df, a.out, a.format, [F.asc("ordinal")])
     elif a.cmd == "rewards-account":
         df = rewards.account_rewards_report(led, a.account, a.start, a.end)
-        order = [F.asc(c) for c in ["block", "transaction_hash", "validator", "hnt", "usd_oracle_price"]]
-        _rows(df, a.out, a.format, order)
+        _rows(df, a.out, a.format, rewards.REPORT_ORDER)
     elif a.cmd == "rewards-hex":
         df = hexes.hex_rewards_report(led, a.date, a.days)
         writers.write_json_array(df, a.out, [F.asc("hex")], df.columns, ["avg"])

@@ -121,7 +121,7 @@ def account_rewards_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valued_rewards_export(spark: SparkSession, folder: str) -> DataFrame:
-    return rewards.valued_rewards_export(_ledger(spark, folder), RANGE_START, RANGE_END)
+    return exports.valued_rewards_export(_ledger(spark, folder), RANGE_START, RANGE_END, fresh_work_dir(spark, "valued_rewards_export"))
 
 
 def reward_price_asof(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,33 +121,23 @@ def _day_lookup(blocks: DataFrame, request_days: DataFrame) -> DataFrame:
     ``low_at``:  height of the earliest block at or after that day's midnight.
     ``high_at``: height of the latest block at or before that day's midnight.
 
-    Blocks are first reduced to one row per day (a partial aggregation, so the
-    fixed-size calendar is all that moves); the running min and max then run over
-    the calendar, which has one row per day of ledger history.
+    ``blocks`` is read once and reduced to one row per day, which come back as a local
+    table; the running min and max then run over that calendar.
     """
     ts = units.micros("timestamp")
-    b = blocks.select(ts.alias("ts"), "height")
-    key = F.struct("ts", "height")
-    # Blocks at or after midnight of day d are exactly the blocks whose day is >= d.
-    floor_day = b.groupBy(units.day_of_micros("ts").alias("day")).agg(F.min(key).alias("first_blk"))
-    # Blocks at or before midnight of day d are those whose "ceiling midnight" is <= d.
-    ceil_day = F.ceil(F.col("ts") / F.lit(units.DAY_MICROS)).cast(T.IntegerType())
-    ceil_tab = b.groupBy(ceil_day.alias("day")).agg(F.max(key).alias("last_blk"))
-
-    days = (
-        request_days.select("day")
-        .unionByName(floor_day.select("day"))
-        .unionByName(ceil_tab.select("day"))
-        .distinct()
+    key = F.struct(ts.alias("ts"), "height")
+    daily = blocks.groupBy(units.day_of_micros(ts).alias("day")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.max(F.when(ts % units.DAY_MICROS == 0, key)).alias("midnight")
     )
-    cal = days.join(floor_day, "day", "left").join(ceil_tab, "day", "left")
-    # The calendar holds one row per day of history, so a global ordering is cheap.
-    after = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    before = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return cal.select(
+    calendar = blocks.sparkSession.createDataFrame(daily.collect(), daily.schema)
+    days = request_days.select("day").unionByName(calendar.select("day")).distinct()
+    # One row per day of history: a global ordering is cheap.
+    onwards = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return days.join(calendar, "day", "left").select(
         "day",
-        F.min("first_blk").over(after)["height"].alias("low_at"),
-        F.max("last_blk").over(before)["height"].alias("high_at"),
+        F.min("first").over(onwards)["height"].alias("low_at"),
+        F.greatest("midnight", F.max("last").over(earlier))["height"].alias("high_at"),
     )
 
 

@@ -32,16 +32,23 @@ REWARD_ROW_SCHEMA = T.StructType(
 DIRECTORY_OMIT_WHEN_NULL = ["short_street", "short_city", "short_state", "short_country"]
 
 
-def csv_round_trip(report: DataFrame, target: str, schema: T.StructType) -> DataFrame:
-    """Write an ordered report as one CSV file and read it back under ``schema``."""
-    writers.write_csv(report, target)
+def csv_round_trip(report: DataFrame, target: str, schema: T.StructType, order: list) -> DataFrame:
+    """Write a report in ``order`` as one CSV file and read it back under ``schema``."""
+    writers.write_csv(report, target, order)
     return writers.read_csv(report.sparkSession, target, schema)
 
 
 def csv_report_export(ledger: Ledger, account: str, start, end, target: str) -> DataFrame:
     """The account rewards report written as CSV and parsed back, in report order."""
     report = rewards.account_rewards_report(ledger, account, start, end)
-    return csv_round_trip(report, target, REWARD_ROW_SCHEMA)
+    return csv_round_trip(report, target, REWARD_ROW_SCHEMA, rewards.REPORT_ORDER)
+
+
+def valued_rewards_export(ledger: Ledger, start, end, folder: str, fmt: str = "csv") -> DataFrame:
+    """Statements of all accounts for a period, a folder each, by ascending block; returns what was written."""
+    writers.write_per_key(rewards.valued_rewards_export(ledger, start, end), folder, "account", "block", fmt)
+    schema = T.StructType([T.StructField("account", T.StringType()), *REWARD_ROW_SCHEMA.fields])
+    return writers.read_per_key(ledger.spark, folder, schema, fmt)
 
 
 def json_rows_export(ledger: Ledger, target: str) -> DataFrame:

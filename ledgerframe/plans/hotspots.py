@@ -46,15 +46,19 @@ def directory_order() -> list:
 
 
 def directory_rows(ledger: Ledger) -> DataFrame:
-    """Directory columns plus ``first_block``, unordered."""
+    """Directory columns plus ``first_block``, unordered.
+
+    Gateways without a cell bypass the joins on it, where they would all meet in one task.
+    """
     inv = ledger.gateway_inventory.select("address", "mode", "owner", "location", "name", "first_block")
     loc = ledger.locations.select(
         F.col("location").alias("_loc"), "short_street", "short_city", "short_state", "short_country"
     )
     st = ledger.gateway_status.select(F.col("address").alias("_st_addr"), "online")
-    j = inv.join(loc, inv["location"] == loc["_loc"], "left").drop("_loc")
-    j = j.join(st, j["address"] == st["_st_addr"], "left").drop("_st_addr")
-    return h3.with_centroids(j, "location")
+    located = inv.where(F.col("location").isNotNull())
+    located = h3.with_centroids(located.join(loc, F.col("location") == F.col("_loc"), "left").drop("_loc"), "location")
+    rows = located.unionByName(inv.where(F.col("location").isNull()), allowMissingColumns=True)
+    return rows.join(st, F.col("address") == F.col("_st_addr"), "left").drop("_st_addr")
 
 
 def hotspot_directory_report(ledger: Ledger, strict: bool = False) -> DataFrame:
@@ -85,21 +89,24 @@ def cell_centroids(ledger: Ledger) -> DataFrame:
     return h3.centroid_table(cells, "cell")
 
 
-def _status_mode_counts() -> list:
-    return [
-        F.count(F.lit(1)).alias("gateways"),
-        F.count_if(F.col("online") == F.lit("online")).alias("online"),
-        *[F.count_if(F.col("mode") == F.lit(m)).alias(m) for m in ["full", "light", "dataonly"]],
-    ]
+def _by_place(ledger: Ledger, per_cell: DataFrame) -> DataFrame:
+    """Sums of a table's figures by country, state and city; it has one row per ``location``."""
+    loc = ledger.locations.select(F.col("location").alias("_loc"), *PLACE)
+    figures = [c for c in per_cell.columns if c != "location"]
+    j = per_cell.join(loc, F.col("location") == F.col("_loc"), "left")
+    return j.groupBy(*PLACE).agg(*[F.sum(c).alias(c) for c in figures])
 
 
 def hotspot_count_by_place(ledger: Ledger) -> DataFrame:
     """Gateways, online gateways and gateways per mode for each country, state and city."""
     inv = ledger.gateway_inventory.select("address", "location", "mode")
-    loc = ledger.locations.select(F.col("location").alias("_loc"), *PLACE)
     st = ledger.gateway_status.select(F.col("address").alias("_st_addr"), "online")
-    j = inv.join(loc, inv["location"] == loc["_loc"], "left").join(st, inv["address"] == st["_st_addr"], "left")
-    return j.groupBy(*PLACE).agg(*_status_mode_counts())
+    per_cell = inv.join(st, F.col("address") == F.col("_st_addr"), "left").groupBy("location").agg(
+        F.count(F.lit(1)).alias("gateways"),
+        F.count_if(F.col("online") == "online").alias("online"),
+        *[F.count_if(F.col("mode") == m).alias(m) for m in ["full", "light", "dataonly"]],
+    )
+    return _by_place(ledger, per_cell)
 
 
 def _span_totals(ledger: Ledger, date, days) -> DataFrame:
@@ -111,15 +118,11 @@ def _span_totals(ledger: Ledger, date, days) -> DataFrame:
 def place_rewards(ledger: Ledger, date: dt.date | str = "2024-01-10", days: int = -7) -> DataFrame:
     """Rewards earned in a span per country, state and city of each gateway's cell."""
     tot = _span_totals(ledger, date, days)
-    inv = ledger.gateway_inventory.select("address", "location")
-    loc = ledger.locations.select(F.col("location").alias("_loc"), *PLACE)
-    j = inv.join(tot, inv["address"] == tot["gateway"], "left").join(loc, inv["location"] == loc["_loc"], "left")
     total = F.coalesce("total", F.lit(0).cast(units.EXACT))
-    return j.groupBy(*PLACE).agg(
-        F.count(F.lit(1)).alias("gateways"),
-        F.count_if(total > 0).alias("earning"),
-        units.scaled(F.sum(total)).alias("hnt"),
+    per_cell = ledger.gateway_inventory.join(tot, F.col("address") == F.col("gateway"), "left").groupBy("location").agg(
+        F.count(F.lit(1)).alias("gateways"), F.count_if(total > 0).alias("earning"), F.sum(total).alias("hnt")
     )
+    return _by_place(ledger, per_cell).withColumn("hnt", units.scaled("hnt"))
 
 
 def owner_fleet_summary(ledger: Ledger, date: dt.date | str = "2024-01-10", days: int = -7) -> DataFrame:

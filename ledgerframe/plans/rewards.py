@@ -30,6 +30,7 @@ REPORT_COLUMNS = [
     "usd_oracle_price",
     "usd_amount",
 ]
+REPORT_ORDER = ["block", "transaction_hash", "validator", "hnt", "usd_oracle_price"]
 
 
 def reward_price_asof(ledger: Ledger) -> DataFrame:
@@ -74,7 +75,7 @@ def account_rewards_report(
     span = common.span_of_dates(ledger, start, end).require()
     rows = common.rewards_in(ledger, span).where(F.col("account") == F.lit(account))
     out = _classified_valued(rows, ledger.oracle_prices).select(*REPORT_COLUMNS)
-    return out.orderBy("block", "transaction_hash", "validator", "hnt", "usd_oracle_price")
+    return out.orderBy(*REPORT_ORDER)
 
 
 def top_account(ledger: Ledger) -> str:

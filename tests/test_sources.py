@@ -65,7 +65,7 @@ def test_csv_round_trip_with_awkward_text(spark):
     ]
     df = spark.createDataFrame(rows, schema).orderBy("k")
     target = os.path.join(tempfile.mkdtemp(prefix="lf-csv-"), "out.csv")
-    writers.write_csv(df, target)
+    writers.write_csv(df, target, ["k"])
     back = writers.read_csv(spark, target, df.schema)
     assert back.collect() == df.collect()
     with open(target) as fh:
@@ -110,10 +110,25 @@ def test_missing_partitions_written_once(spark):
 
 def test_csv_keeps_white_space(spark, tmp_path):
     rows = spark.createDataFrame([(1, " pad "), (2, "\tx"), (3, ""), (4, None)], "k int, t string")
-    path = writers.write_csv(rows, str(tmp_path / "t.csv"))
+    path = writers.write_csv(rows, str(tmp_path / "t.csv"), ["k"])
     assert [r["t"] for r in writers.read_csv(spark, path, rows.schema).collect()] == [" pad ", "\tx", "", None]
 
 
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_keys_get_folders_in_order(spark, tmp_path, fmt):
+    """One key holds nearly all rows, and its files still follow each other."""
+    # Spark would merge so few rows into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(5000).selectExpr("if(id % 500 = 7, concat('a/b=', id), 'hot') k", "(id * 37) % 5000 v", "if(id % 3 = 0, null, ' x,\"') t")
+    folder = str(tmp_path / "out")
+    writers.write_per_key(rows, folder, "k", "v", fmt)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(writers.read_per_key(spark, folder, rows.schema, fmt).collect(), key=str) == sorted(rows.collect(), key=str)
+    files = sorted((tmp_path / "out" / "k=hot").glob(f"part-*.{fmt}"))
+    values = [r["v"] for f in files for r in writers.read_per_key(spark, str(f), rows.drop("k").schema, fmt).collect()]
+    assert len(files) > 1 and len(values) == 4990 and values == sorted(values)
+
+
 def test_settings_allow_any_white_space_around_numbers(spark):
     rows = spark.createDataFrame([("\t0.5\n",), ("0.5 x",)], "value string")
     assert [r[0] for r in rows.select(parse_number()).collect()] == [0.5, None]
