@@ -7,6 +7,9 @@ around those, one snippet per anchor, is sorted in suffix arrays, one per group
 A scan with a stack over the common-prefix lengths walks the tree of intervals; those
 whose members are preceded by different bytes are the maximal repeats. A repeat longer
 than a snippet shows as a chain of overlapping ones.
+
+A common phrase is an anchor with ever new surroundings. The windows around such a crowded
+anchor are filed one by one, each under its own hash, so that no group grows with the phrase.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from ledgerframe.llm.storage import block_count, materialise
 #: Bytes of an anchor.
 GRAM = 20
 BLOCK_BYTES = 4 << 20
+#: Snippets around one anchor that are still sorted together; each takes some 10 KB there.
+CROWD = 4096
 _B = 0x9E3779B97F4A7C15 | 1
 _LOW, _HIGH = np.uint64(0xFFFFFFFF), np.uint64(0xFFFFFFFF00000000)
 
@@ -41,6 +46,18 @@ class Snippets:
     def where(self, keep: np.ndarray) -> Snippets:
         return Snippets(self.anchor[keep], self.start[keep], self.end[keep], self.row[keep])
 
+    def spread(self, crowded: np.ndarray, data: np.ndarray, length: int) -> Snippets:
+        """The same windows, those around ``crowded`` anchors one by one: such a window is its
+        own anchor."""
+        alone = np.isin(self.anchor, crowded)
+        if not alone.any():
+            return self
+        own, rest = self.where(alone), self.where(~alone)
+        many = own.end - own.start - length + 1
+        start = np.repeat(own.start - np.cumsum(many) + many, many) + np.arange(many.sum())
+        parts = (tx.span_hashes(data, start, start + length), start, start + length, np.repeat(own.row, many))
+        return Snippets(*(np.r_[a, b] for a, b in zip((rest.anchor, rest.start, rest.end, rest.row), parts, strict=True)))
+
 
 def _gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the ``GRAM`` bytes from each position, from those of 1, 2, 4, 8 and 16."""
@@ -150,28 +167,40 @@ def _split(parts: np.ndarray) -> list[tuple[int, slice]]:
 
 
 def _offer_anchors(buckets: int, length: int):
-    """A block's anchors, each once, by bucket."""
+    """A block's anchors, each once, by bucket, with the number of different snippets around it."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
-        found = np.unique(np.concatenate([s.anchor for *_, s in _found(table, length)] or [np.zeros(0, np.uint64)]))
+        parts = [(tx.span_hashes(data, s.start, s.end), s.anchor) for _, data, _, s in _found(table, length)]
+        name, anchor = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.uint64),) * 2
+        found, many = np.unique(anchor[np.unique(name, return_index=True)[1]], return_counts=True)
         bucket = (found >> np.uint64(32)) % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
-        rows = [{"bucket": b, "block": key[0].as_py(), "anchors": found[order][own].tobytes()} for b, own in _split(bucket[order])]
-        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary())]))
+        found, many = found[order], many[order].astype(np.int32)
+        rows = [{"bucket": b, "block": key[0].as_py()} | _blobs(anchors=found[own], counts=many[own]) for b, own in _split(bucket[order])]
+        return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary()), ("counts", pa.binary())]))
 
     return run
 
 
-def _shared_anchors(table: pa.Table) -> pa.Table:
-    """Those anchors of a bucket that several blocks offer, by block."""
-    anchor, sizes = _joined(table, "anchors", np.uint64)
-    block = np.repeat(table.column("block").to_numpy(), sizes)
-    order = np.argsort(anchor)
-    same = anchor[order][1:] == anchor[order][:-1]
-    shared = order[np.r_[same, False] | np.r_[False, same]] if len(order) else order
-    shared = shared[np.argsort(block[shared], kind="stable")]
-    rows = [{"block": b, "anchors": anchor[shared][own].tobytes()} for b, own in _split(block[shared])]
-    return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("anchors", pa.binary())]))
+def _shared_anchors(crowd: int):
+    """Those anchors of a bucket that several blocks offer, by block, and apart from them the
+    crowded ones, with more than ``crowd`` snippets."""
+
+    def run(table: pa.Table) -> pa.Table:
+        (anchor, sizes), (count, _) = _joined(table, "anchors", np.uint64), _joined(table, "counts", np.int32)
+        block = np.repeat(table.column("block").to_numpy(), sizes)
+        order = np.argsort(anchor)
+        first = np.flatnonzero(np.r_[True, anchor[order][1:] != anchor[order][:-1]]) if len(order) else order
+        offers = np.diff(np.r_[first, len(order)])
+        crowded = np.repeat(np.add.reduceat(count[order], first, dtype=np.int64) > crowd, offers) if len(order) else np.zeros(0, bool)
+        use = crowded | (np.repeat(offers, offers) > 1)
+        shared, crowded = order[use], crowded[use]
+        order = np.argsort(block[shared], kind="stable")
+        shared, crowded = shared[order], crowded[order]
+        rows = [{"block": b} | _blobs(anchors=anchor[shared[own]][~crowded[own]], crowded=anchor[shared[own]][crowded[own]]) for b, own in _split(block[shared])]
+        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("anchors", pa.binary()), ("crowded", pa.binary())]))
+
+    return run
 
 
 _SNIPPETS = "bucket long, block long, keys binary, texts binary, sizes binary, least binary, most binary"
@@ -180,23 +209,24 @@ _RANGES = "block long, keys binary, offsets binary, sizes binary, least binary"
 
 def _offer_snippets(buckets: int, length: int):
     """A block's snippets around shared anchors, each once, with the least and greatest id
-    of the texts that hold it."""
+    of the texts that hold it. A window filed by itself goes without its text."""
 
     def run(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
-        ids, elsewhere = _ids(table), np.sort(_joined(shared, "anchors", np.uint64)[0])
+        ids, (elsewhere, crowded) = _ids(table), (_joined(shared, c, np.uint64)[0] for c in ("anchors", "crowded"))
         parts = [(first, data, s) for first, data, _, s in _found(table, length)]
         anchor = np.concatenate([s.anchor for *_, s in parts] or [np.zeros(0, np.uint64)])
         of = np.concatenate([ids[first + s.row] for first, _, s in parts] or [np.zeros(0, np.int64)])
         order = np.lexsort((of, anchor))
         here = anchor[order][1:][(anchor[order][1:] == anchor[order][:-1]) & (of[order][1:] != of[order][:-1])]
-        wanted = np.unique(np.concatenate([elsewhere, here]))
+        wanted = np.unique(np.concatenate([elsewhere, crowded, here]))
         names, owners, anchors, texts = [], [], [], []
         for first, data, s in parts:
-            s = s.where(np.isin(s.anchor, wanted))
+            s = s.where(np.isin(s.anchor, wanted)).spread(crowded, data, length)
             names.append(tx.span_hashes(data, s.start, s.end))
             owners.append(ids[first + s.row])
             anchors.append(s.anchor)
             once = np.unique(names[-1], return_index=True)[1]
+            once = once[names[-1][once] != s.anchor[once]]
             texts.append({n: data[a:b].tobytes() for n, a, b in zip(names[-1][once].tolist(), s.start[once].tolist(), s.end[once].tolist(), strict=True)})
         text = {k: v for part in texts for k, v in part.items()}
         name, owner, anchor = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (names, owners, anchors))
@@ -209,7 +239,7 @@ def _offer_snippets(buckets: int, length: int):
         order = np.argsort(bucket, kind="stable")
         for b, own in _split(bucket[order]):
             own = order[own]
-            held = [text[n] for n in name[first[own]].tolist()]
+            held = [text.get(n, b"") for n in name[first[own]].tolist()]
             sizes = np.array([len(t) for t in held], np.int32)
             rows.append({"bucket": b, "block": key[0].as_py(), "texts": b"".join(held)} | _blobs(keys=name[first[own]], sizes=sizes, least=owner[first[own]], most=owner[last[own]]))
         return pa.Table.from_pylist(rows, pa.schema([("bucket", pa.int64()), ("block", pa.int64()), *((c, pa.binary()) for c in ("keys", "texts", "sizes", "least", "most"))]))
@@ -233,10 +263,10 @@ def _find_repeats(length: int):
         start = np.flatnonzero(np.r_[True, repeat[1:] != repeat[:-1]]) if len(repeat) else repeat
         low = np.minimum.reduceat(first[member], start)[repeat] if len(repeat) else repeat
         new = low < first[member]
-        # A snippet held as a whole by several texts is a repeat by itself.
+        # A snippet held as a whole by several texts is a repeat by itself; so is a window without its text.
         of = np.r_[np.arange(len(name)), member[new]]
         order = np.argsort(of, kind="stable")
-        offset, span, low = (np.r_[a, b][order] for a, b in ((np.zeros(len(name), np.int64), offset[new]), (size[once], sizes[repeat][new]), (first, low[new])))
+        offset, span, low = (np.r_[a, b][order] for a, b in ((np.zeros(len(name), np.int64), offset[new]), (np.maximum(size[once], length), sizes[repeat][new]), (first, low[new])))
         many = np.bincount(of, minlength=len(name))
         ask = np.repeat(np.arange(len(key)), many[string])
         at = np.arange(len(ask)) - np.repeat(np.cumsum(many[string]) - many[string], many[string]) + np.repeat((np.cumsum(many) - many)[string], many[string])
@@ -258,13 +288,13 @@ def _cut(length: int):
     """The texts of a block without the ranges that a smaller id holds."""
 
     def run(table: pa.Table, ranges: pa.Table) -> pa.Table:
-        ids = _ids(table)
+        ids, crowded = _ids(table), _joined(ranges, "crowded", np.uint64)[0]
         key, offset, size, least = (_joined(ranges, c, k)[0] for c, k in (("keys", np.uint64), ("offsets", np.int32), ("sizes", np.int32), ("least", np.int64)))
         order = np.argsort(key)
         key, offset, size, least = key[order], offset[order], size[order], least[order]
         out = []
         for first, last, data, offsets in tx.slices(*tx.packed(table.column("text"))):
-            s = snippets(data, offsets, length)
+            s = snippets(data, offsets, length).spread(crowded, data, length)
             name = tx.span_hashes(data, s.start, s.end)
             low, high = np.searchsorted(key, name), np.searchsorted(key, name, "right")
             own = np.repeat(np.arange(len(name)), high - low)
@@ -307,9 +337,10 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = texts.select("row_id", F.coalesce("row_id", last).alias("id"), "text", F.pmod(F.xxhash64("row_id", F.octet_length("text")), F.lit(blocks)).alias("block"))
     by_block = texts.groupBy("block")
 
-    anchors = texts.select("block", "text").groupBy("block").applyInArrow(_offer_anchors(max(1, blocks // 2), length), "bucket long, block long, anchors binary")
-    shared = materialise(anchors.groupBy("bucket").applyInArrow(_shared_anchors, "block long, anchors binary"), "anchors")
+    anchors = texts.select("block", "text").groupBy("block").applyInArrow(_offer_anchors(max(1, blocks // 2), length), "bucket long, block long, anchors binary, counts binary")
+    shared = materialise(anchors.groupBy("bucket").applyInArrow(_shared_anchors(CROWD), "block long, anchors binary, crowded binary"), "anchors")
     found = by_block.cogroup(shared.groupBy("block")).applyInArrow(_offer_snippets(4 * blocks, length), _SNIPPETS)
     ranges = materialise(found.groupBy("bucket").applyInArrow(_find_repeats(length), _RANGES), "repeats")
+    ranges = ranges.unionByName(shared.where(F.octet_length("crowded") > 0).select("block", "crowded"), allowMissingColumns=True)
     schema = "id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"
     return by_block.cogroup(ranges.groupBy("block")).applyInArrow(_cut(length), schema)

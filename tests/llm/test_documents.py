@@ -5,6 +5,7 @@ import math
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -54,7 +55,9 @@ def test_chain_of_links_is_one_component(spark):
     assert roots == {k: -3 for k in range(-2, 41)} | {101: 100}
 
 
-def test_bytes_seen_in_earlier_texts_are_cut(spark):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 2, 0])
+def test_bytes_seen_in_earlier_texts_are_cut(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     found = repeats.remove_repeats(documents(spark), length=50)
     got = sorted((r["id"], r["n_bytes"], [tuple(s) for s in r["removed"]], bytes(r["kept"])) for r in found.collect())
     first, want = {}, []
@@ -70,6 +73,16 @@ def test_bytes_seen_in_earlier_texts_are_cut(spark):
     assert got == sorted(want)
 
 
+def test_a_common_phrase_does_not_gather_its_surroundings():
+    # One made-up phrase of 40 bytes, each time between other words.
+    rows = [f"{prose(2 * k, 12)} {'the same forty bytes in every single text'[:40]} {prose(2 * k + 1, 12)}" for k in range(2000)]
+    table, key = pa.table({"id": range(len(rows)), "text": [r.encode() for r in rows]}), (pa.scalar(0),)
+    shared = repeats._shared_anchors(100)(repeats._offer_anchors(1, 50)(key, table))
+    found = repeats._offer_snippets(500, 50)(key, table, shared)
+    assert max(len(t) for t in found.column("texts").to_pylist()) < 100 * 80
+    assert max(len(k) // 8 for k in found.column("keys").to_pylist()) < len(rows) / 4
+
+
 def test_maximal_repeats_match_all_substrings():
     import random
 
