@@ -20,8 +20,10 @@ from ledgerframe.llm import text as tx
 
 #: What the labellers measure: limits between good text and bad, as shares.
 LIMITS = {"capitals": 0.3, "marks": 0.12, "marked words": 0.1, "repeats": 0.1, "bare words": 0.1, "few words": 0.7}
-#: Shares mean little in texts of fewer words; labellers then abstain.
-LEAST_WORDS = 20
+#: Shorter texts are measured as if plain words filled them up to this many: one odd word proves little.
+FULL_WORDS = 20
+#: Labellers abstain in texts of fewer words.
+LEAST_WORDS = {"capitals": 20, "marks": 20, "marked words": 5, "repeats": 5, "bare words": 5, "few words": 20}
 SLOTS, STEPS = 4096, 8
 
 _ASCII = np.arange(256) < 128
@@ -63,12 +65,13 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> Measured:
         [capitals / np.maximum(1, letters), marks / np.maximum(1, np.diff(offsets)), *(n / np.maximum(1, size) for n in by_word), 1 - different / np.maximum(1, size)],
         axis=1,
     )
+    shares *= np.minimum(1, size / FULL_WORDS)[:, None]
     return Measured(shares, size, row, tx.endings(data, starts, ends, SLOTS))
 
 
 def vote(seen: Measured) -> np.ndarray:
     """A digit per labeller, first one highest: 0 against, 1 for, 2 abstains."""
-    votes = np.where(seen.sizes[:, None] < LEAST_WORDS, 2, seen.shares <= np.array(list(LIMITS.values())))
+    votes = np.where(seen.sizes[:, None] < np.array([LEAST_WORDS[name] for name in LIMITS]), 2, seen.shares <= np.array(list(LIMITS.values())))
     return votes @ 3 ** np.arange(len(LIMITS))[::-1]
 
 
@@ -102,7 +105,6 @@ def features(seen: Measured) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     row = cell // SLOTS
     limits = np.array(list(LIMITS.values()))
     step = np.minimum(seen.shares / limits * 2, STEPS - 1).astype(np.int64)
-    step[seen.sizes < LEAST_WORDS] = 0
     extra = SLOTS + np.arange(len(LIMITS)) * STEPS + step
     row = np.r_[row, np.repeat(np.arange(rows), len(LIMITS)), np.arange(rows)]
     slot = np.r_[cell % SLOTS, extra.ravel(), np.full(rows, SLOTS + len(LIMITS) * STEPS)]
@@ -134,8 +136,8 @@ def score_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Rows (id, quality): the scorer's chance that each text is good, one for every row.
 
     The label model uses the votes on all texts; the scorer is fitted on about
-    ``training_rows`` of them, picked by a hash of their id. Texts under ``LEAST_WORDS``
-    words, NULL and empty ones among them, get no votes, so nothing speaks against them.
+    ``training_rows`` of them, picked by a hash of their id. Texts of fewer words
+    than any of ``LEAST_WORDS``, NULL and empty ones among them, get no votes.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
 

@@ -216,6 +216,18 @@ def test_classifier_rejects_made_up_junk_and_keeps_prose(spark):
     assert kept == {*range(300), 5000, 5001, 5002}
 
 
+def test_short_texts_get_votes_and_measured_steps():
+    # Made-up texts of 8 to 16 words: prose, each word doubled, marks at word ends, bars between words.
+    plain = prose(1, 8)
+    rows = [plain, " ".join(f"{w} {w}" for w in plain.split()), plain.replace(" ", "*** "), plain.replace(" ", " | "), "a b", ""]
+    offsets = np.cumsum([0, *(len(r.encode()) for r in rows)])
+    seen = quality.measure(np.frombuffer("".join(rows).encode(), np.uint8), offsets)
+    assert [np.base_repr(v, 3) for v in quality.vote(seen).tolist()] == ["221112", "221012", "220112", "220102", "222222", "222222"]
+    row, slot, _ = quality.features(seen)
+    steps = [set(slot[(row == k) & (slot >= quality.SLOTS)].tolist()) for k in range(len(rows))]
+    assert steps[4] == steps[5] and all(s != steps[5] for s in steps[1:4])
+
+
 def test_label_model_finds_who_is_right():
     rng = np.random.default_rng(4)
     good = rng.random(20_000) < 0.7
