@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.llm import decontamination, language, mixing, quality, repeats, sharding, simhash, topk, urls
+from ledgerframe.llm import alignment, decontamination, language, mixing, quality, repeats, sharding, simhash, topk, toxicity, urls
 
 SHARDS = 24
 #: Hosts and paths that are let in or kept out; the longest fitting one holds.
@@ -80,3 +80,16 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest inner products of every fiftieth vector with all others."""
     return topk.top_products(_table(spark, folder, "embeddings"), "id % 50 = 0")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, learned from three quarters of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    scored = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out)
+    return scored.select(F.col("id").alias("doc_id"), "score").select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How two public tokenizers cut every document, and how common the links between their tokens are."""
+    found = alignment.aligned_tokens(_table(spark, folder, "documents"), tokenizers)
+    return found.select(F.col("id").alias("doc_id"), F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
