@@ -283,7 +283,7 @@ def _adjust_overage(face, ijk, res_cii, pent_leading4):
     over = ijk.sum(axis=1) > max_dim
     if not over.any():
         return face, ijk, over
-    face = face.copy()
+    home, face = face, face.copy()
     ijk = ijk.copy()
     k_pos, j_pos = ijk[:, 2] > 0, ijk[:, 1] > 0
     quad = np.where(k_pos, np.where(j_pos, 2, 1), 0)  # 0 ij, 1 ki, 2 jk
@@ -292,9 +292,9 @@ def _adjust_overage(face, ijk, res_cii, pent_leading4):
     if fix.any():
         origin = np.array([max_dim, 0, 0])
         ijk[fix] = _rot60cw(ijk[fix] - origin) + origin
-    for f in np.unique(face[over]):
+    for f in np.unique(home[over]):
         for q in range(3):
-            sel = over & (face == f) & (quad == q)
+            sel = over & (home == f) & (quad == q)
             if not sel.any():
                 continue
             nf, tr, rot = FACE_NEIGHBORS[int(f)][q]

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import units
 from ledgerframe.operators import spans
-from ledgerframe.plans import accounts, blocks, common, exports, hexes, hotspots, network, quality, rewards
+from ledgerframe.plans import accounts, blocks, common, exports, gateways, hexes, hotspots, network, quality, rewards
 from ledgerframe.session import fresh_work_dir
 from ledgerframe.sources import schemas
 from ledgerframe.sources.ledger import Ledger, conform
@@ -140,8 +141,12 @@ def gateway_outages(spark: SparkSession, folder: str) -> DataFrame:
     return rewards.gateway_outages(_ledger(spark, folder))
 
 
+def _locations(spark: SparkSession, folder: str) -> DataFrame:
+    return conform(spark.read.parquet(f"{folder}/gateway_locations.parquet"), schemas.GATEWAY_LOCATIONS, "gateway_locations")
+
+
 def hex_rewards_where_earned(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    moves = conform(spark.read.parquet(f"{folder}/gateway_locations.parquet"), schemas.GATEWAY_LOCATIONS, "gateway_locations")
+    moves = _locations(spark, folder)
     return _daily_rewards(spark, "hex_rewards_where_earned", out, _ledger(spark, folder), lambda led: hexes.hex_rewards_where_earned(led.rewards, moves))
 
 
@@ -358,3 +363,41 @@ def gateway_transfers(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_stream_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     return sj.compacted_gateway_activity(_ledger(spark, folder).rewards, out or fresh_work_dir(spark, "compact_stream_tables"))
+
+
+def fleet_moves(spark: SparkSession, folder: str) -> DataFrame:
+    led = _ledger(spark, folder)
+    return gateways.fleet_moves(_locations(spark, folder), led.gateway_inventory, led.blocks, led.rewards)
+
+
+def holder_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.holder_concentration(_ledger(spark, folder), SERIES_START, SERIES_END)
+
+
+def ownership_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return gateways.ownership_clusters(_ledger(spark, folder).rewards)
+
+
+def unexplained_balance_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return accounts.unexplained_balance_changes(_ledger(spark, folder))
+
+
+def earning_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return gateways.earning_shifts(_ledger(spark, folder).rewards)
+
+
+def paid_together(spark: SparkSession, folder: str) -> DataFrame:
+    return gateways.paid_together(_ledger(spark, folder).rewards)
+
+
+def active_in_any_range(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Active gateways in the 7 and the 30 days up to each day; the daily sketches are stored."""
+    led = _ledger(spark, folder)
+    sketches = _daily_rewards(spark, "gateway_sketches", out, led, lambda part: gateways.daily_gateway_sketches(part.rewards))
+    first, last = sketches.agg(F.min("day"), F.max("day")).first()
+    days = units.date_range(first, last) if first else []
+    return gateways.active_in_ranges(sketches, [(day - timedelta(n - 1), day) for day in days for n in (7, 30)])
+
+
+def heavy_regions(spark: SparkSession, folder: str) -> DataFrame:
+    return hexes.heavy_regions(_ledger(spark, folder))

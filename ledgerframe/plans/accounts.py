@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions import units
 from ledgerframe.operators import rangejoin, spans
+from ledgerframe.operators.steps import written
 from ledgerframe.plans import common
 from ledgerframe.sources.ledger import Ledger
 
@@ -216,3 +217,78 @@ def top_peak_holders(ledger: Ledger, date: dt.date | str = "2024-02-01", k: int
     t = total.first()["t"]
     share = units.exact("peak").cast(T.DoubleType()) / F.lit(float(t)) if t else F.lit(None).cast(T.DoubleType())
     return ranked.select("rank", "address", units.scaled("peak").alias("hnt"), "peak_block", share.alias("share"))
+
+
+# --- concentration ----------------------------------------------------------------------
+
+#: Points of the Lorenz curve: the poorest so many percent of holders.
+POOREST = (50, 90, 99)
+
+
+def holder_concentration(ledger: Ledger, start: dt.date | str = "2023-11-01", end: dt.date | str = "2024-03-01") -> DataFrame:
+    """How unequally accounts held the token at each midnight from ``start`` to ``end``.
+
+    ``gini`` is 0 if all holders hold the same and nears 1 if one holds everything;
+    ``poorest_N`` is the share of the poorest N percent of holders.
+
+    Holders are reduced to counts per date and balance, which are sorted over all tasks.
+    A task knows from the totals of the parts before its own how many holders come first.
+    """
+    cuts = cutoff_heights(ledger, units.date_range(start, end))
+    cutoffs = cuts.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
+    latest = rangejoin.first_at_or_above(ledger.accounts.select("address", "block", "balance"), "block", cutoffs, "cutoff")
+    latest = latest.groupBy("address", "cutoff").agg(F.max(F.struct("block", "balance"))["balance"].alias("balance"))
+    until = F.lead("cutoff").over(Window.partitionBy("address").orderBy("cutoff"))
+    # A balance holds for all dates up to the account's next one.
+    held = latest.withColumn("until", until).where("balance > 0").groupBy("balance", "cutoff", "until").agg(F.count("*").alias("n"))
+    heights = F.lit([r["cutoff"] for r in cutoffs.orderBy("cutoff").collect()]).cast("array<bigint>")
+    dates = F.filter(heights, lambda h: (h >= F.col("cutoff")) & (F.col("until").isNull() | (h < F.col("until"))))
+    counts = held.select("balance", "n", F.explode(dates).alias("at")).groupBy("at", "balance").agg(F.sum("n").alias("n"))
+
+    parts = written(counts.repartitionByRange("at", "balance").withColumn("part", F.spark_partition_id()), "balances")
+    amount = units.exact("balance") * units.exact("n")
+    earlier = Window.partitionBy("at").orderBy("part")
+    sizes = parts.groupBy("at", "part").agg(F.sum("n").alias("own"), F.sum(amount).cast(units.EXACT).alias("amount"))
+    sizes = sizes.select("at", "part", (F.sum("own").over(earlier) - F.col("own")).alias("first"), F.sum("own").over(Window.partitionBy("at")).alias("holders"))
+    # One row per date and task.
+    ranked = parts.join(F.broadcast(sizes), ["at", "part"])
+    within = Window.partitionBy("at", "part").orderBy("balance").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ranked.withColumn("first", F.col("first") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+
+    # Twice the sum of ranks of n equal balances, and how many hundredths of holders count for a point of the curve.
+    ranks = units.exact("n") * (2 * units.exact("first") + units.exact("n") + 1)
+    weighed = F.sum((units.exact("balance") * ranks.cast(units.EXACT)).cast(units.EXACT)).cast("double").alias("weighed")
+    poor = [F.greatest(F.lit(0), F.least(100 * F.col("n"), p * F.col("holders") - 100 * F.col("first"))) for p in POOREST]
+    shares = [F.sum((units.exact("balance") * units.exact(c)).cast(units.EXACT)).cast("double").alias(f"poorest_{p}") for p, c in zip(POOREST, poor, strict=True)]
+    totals = ranked.groupBy("at").agg(F.first("holders").alias("holders"), F.sum(amount).cast("double").alias("total"), weighed, *shares)
+    n = F.col("holders")
+    return cuts.join(F.broadcast(totals), F.col("block") == F.col("at"), "left").select(
+        "date",
+        "block",
+        F.when(F.col("block").isNotNull(), F.coalesce(n, F.lit(0))).cast("long").alias("holders"),
+        F.when(F.col("block").isNotNull(), F.coalesce(units.scaled("total"), F.lit(0.0))).alias("hnt"),
+        (F.col("weighed") / (n * F.col("total")) - (n + 1) / n).alias("gini"),
+        *[(F.col(f"poorest_{p}") / (100 * F.col("total"))).alias(f"poorest_{p}") for p in POOREST],
+    )
+
+
+# --- unexplained changes ----------------------------------------------------------------
+
+
+def unexplained_balance_changes(ledger: Ledger) -> DataFrame:
+    """Changes between an account's neighbouring snapshots that its rewards don't explain.
+
+    ``unexplained_hnt`` is above 0 for tokens received and below 0 for tokens sent. Snapshots
+    and rewards meet as events of one history per account, reduced to a row per block first, so
+    an account's history is no longer than the chain.
+    """
+    seen = ledger.accounts.select("address", "block", units.exact("balance").alias("balance"), F.lit(0).cast(units.EXACT).alias("amount"))
+    paid = ledger.rewards.select(F.col("account").alias("address"), "block", F.lit(None).cast(units.EXACT).alias("balance"), units.exact("amount").alias("amount"))
+    events = seen.unionByName(paid).groupBy("address", "block").agg(F.max("balance").alias("balance"), F.sum("amount").cast(units.EXACT).alias("amount"))
+    history = Window.partitionBy("address").orderBy("block")
+    snapshots = events.withColumn("paid", F.sum("amount").over(history).cast(units.EXACT)).where("balance is not null")
+    change, rewarded = (F.col(c) - F.lag(c).over(history) for c in ("balance", "paid"))
+    pairs = snapshots.select("address", F.lag("block").over(history).alias("from_block"), F.col("block").alias("to_block"), change.alias("change"), rewarded.alias("rewarded"))
+    return pairs.where("change != rewarded").select(
+        "address", "from_block", "to_block", units.scaled("change").alias("change_hnt"), units.scaled("rewarded").alias("rewards_hnt"), units.scaled(F.col("change") - F.col("rewarded")).alias("unexplained_hnt")
+    )

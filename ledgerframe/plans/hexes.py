@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions import h3, units
+from ledgerframe.operators.steps import written
 from ledgerframe.plans import common
 from ledgerframe.sources.ledger import Ledger
 
@@ -184,3 +185,24 @@ def hex_rewards_where_earned(rewards: DataFrame, locations: DataFrame) -> DataFr
     return earned.groupBy("day", "hex").agg(
         F.count_distinct("gateway").alias("gateways"), F.sum("n").alias("entries"), units.scaled(F.sum("amount")).alias("hnt")
     )
+
+
+def heavy_regions(ledger: Ledger, part: int = 100) -> DataFrame:
+    """Map cells of any size that hold at least one ``part``-th of all rewards by themselves.
+
+    From resolution 8 up, a cell that reaches the threshold is heavy and keeps its rewards; any
+    other hands them to its parent. No reward counts in two rows.
+    """
+    totals = gateway_totals(ledger.rewards)
+    placed = ledger.gateway_inventory.select("address", h3.parse_index(F.col("location_hex")).alias("cell"))
+    placed = placed.where(h3.is_valid_cell(F.col("cell")) & (h3.resolution(F.col("cell")) == 8))
+    cells = totals.join(placed, F.col("gateway") == F.col("address")).groupBy("cell").agg(F.sum("total").cast(units.EXACT).alias("rest"))
+    cells = written(cells, "cell_rewards")
+    total = cells.agg(F.sum("rest")).first()[0]
+    heavy = (F.col("rest") > 0) & ((F.col("rest") * part).cast(units.EXACT) >= F.lit(total).cast(units.EXACT))
+    for level in range(7, -1, -1):
+        # Heavy cells stay as they are on the way up: a parent's index differs from all of theirs.
+        up = F.when(heavy, F.col("cell")).otherwise(h3.parent(F.col("cell"), F.lit(level)))
+        cells = cells.groupBy(up.alias("cell")).agg(F.sum("rest").cast(units.EXACT).alias("rest"))
+    share = F.col("rest").cast("double") / F.lit(total).cast("double")
+    return cells.where(heavy).select(h3.resolution(F.col("cell")).alias("resolution"), h3.to_hex(F.col("cell")).alias("cell"), units.scaled("rest").alias("hnt"), share.alias("share"))

@@ -26,6 +26,14 @@ def test_published_reference_cells():
     assert lat[1] == pytest.approx(37.34579337536848, abs=1e-9) and lng[1] == pytest.approx(-121.97637597255124, abs=1e-9)
 
 
+def test_a_cell_has_the_same_centre_in_any_company():
+    rng = np.random.default_rng(8)
+    cells = np.array([make(int(b), 7, rng.integers(2, 7, 15)) for b in rng.integers(0, 122, 1500)])
+    together = np.stack(h3.cell_centres(cells), 1)
+    alone = np.array([np.stack(h3.cell_centres(cells[k : k + 1]), 1)[0] for k in range(len(cells))])
+    assert np.abs(together - alone).max() < 1e-9
+
+
 def test_centres_stay_exact_beside_unreadable_cells(spark):
     cells = spark.createDataFrame([("8928308280fffff",), ("unknown",), ("",), (None,)], "cell string").coalesce(1)
     found = {r["cell"]: r["lat"] for r in h3.centroid_table(cells).coalesce(1).collect()}
