@@ -25,7 +25,6 @@ from ledgerframe.sources import schemas
 from ledgerframe.sources.ledger import Ledger, conform
 from ledgerframe.sources.writers import write_missing_dates
 from ledgerframe.streaming import jobs as sj
-from ledgerframe.streaming.store import table_stream
 
 # Default parameters of the reports.
 REPORT_DATE = "2024-01-10"
@@ -315,37 +314,37 @@ def json_document_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_epoch_reward_totals(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_epoch_reward_totals")
-    sj.start_epoch_reward_totals(table_stream(spark, folder, "rewards"), out)
+    sj.start_epoch_reward_totals(sj.table_stream(spark, folder, "rewards"), out)
     return sj.read_epoch_reward_totals(spark, out)
 
 
 def stream_account_daily_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_account_daily_rewards")
-    sj.start_account_daily_rewards(table_stream(spark, folder, "rewards"), out)
+    sj.start_account_daily_rewards(sj.table_stream(spark, folder, "rewards"), out)
     return sj.read_account_daily_rewards(spark, out)
 
 
 def stream_hex_daily_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_hex_daily_rewards")
-    sj.start_hex_daily_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).gateway_inventory, out)
+    sj.start_hex_daily_rewards(sj.table_stream(spark, folder, "rewards"), _ledger(spark, folder).gateway_inventory, out)
     return sj.read_hex_daily_rewards(spark, out)
 
 
 def stream_gateway_activity(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_gateway_activity")
-    sj.start_gateway_activity(table_stream(spark, folder, "rewards"), out)
+    sj.start_gateway_activity(sj.table_stream(spark, folder, "rewards"), out)
     return sj.read_gateway_activity(spark, out)
 
 
 def stream_valued_rewards(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_valued_rewards")
-    sj.start_valued_rewards(table_stream(spark, folder, "rewards"), _ledger(spark, folder).oracle_prices, out)
+    sj.start_valued_rewards(sj.table_stream(spark, folder, "rewards"), _ledger(spark, folder).oracle_prices, out)
     return sj.read_valued_rewards(spark, out)
 
 
 def stream_daily_epoch_stats(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or fresh_work_dir(spark, "stream_daily_epoch_stats")
-    sj.start_daily_epoch_stats(table_stream(spark, folder, "rewards"), out)
+    sj.start_daily_epoch_stats(sj.table_stream(spark, folder, "rewards"), out)
     return sj.read_daily_epoch_stats(spark, out)
 
 
@@ -353,16 +352,22 @@ def stream_daily_supply(spark: SparkSession, folder: str, out: str | None = None
     led = _ledger(spark, folder)
     cutoffs = accounts.cutoff_heights(led, units.date_range(SERIES_START, SERIES_END)).cache()
     out = out or fresh_work_dir(spark, "stream_daily_supply")
-    sj.start_daily_supply(table_stream(spark, folder, "accounts"), cutoffs, out)
+    sj.start_daily_supply(sj.table_stream(spark, folder, "accounts"), cutoffs, out)
     return sj.read_daily_supply(spark, out, cutoffs)
 
 
+def stream_silent_gateways(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    out = out or fresh_work_dir(spark, "stream_silent_gateways")
+    sj.start_silent_gateways(sj.table_stream(spark, folder, "rewards"), out)
+    return sj.read_silent_gateways(spark, out)
+
+
 def gateway_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return hotspots.gateway_transfers(_ledger(spark, folder))
 
 
 def compact_stream_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return sj.compacted_gateway_activity(_ledger(spark, folder).rewards, out or fresh_work_dir(spark, "compact_stream_tables"))
+    return sj.folded_gateway_activity(_ledger(spark, folder).rewards, out or fresh_work_dir(spark, "compact_stream_tables"))
 
 
 def fleet_moves(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,15 +68,16 @@ def supply_at_cutoffs(accounts: DataFrame, cutoffs: DataFrame) -> DataFrame:
     return running_totals(cut, rises, ["supply"])
 
 
-def supply_rises(peaks: DataFrame) -> DataFrame:
+def supply_rises(peaks: DataFrame, *groups: str) -> DataFrame:
     """Per cutoff, by how much accounts outgrew their earlier peaks: ``cutoff, supply``.
 
-    ``peaks`` holds each account's ``peak`` since the cutoff before.
+    ``peaks`` holds each account's ``peak`` since the cutoff before. ``groups`` are further
+    columns to sum by, the same for all rows of an account.
     """
     by_addr = Window.partitionBy("address").orderBy("cutoff")
     running = F.max("peak").over(by_addr.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rise = F.col("run") - F.coalesce(F.lag("run").over(by_addr), F.lit(0))
-    return peaks.withColumn("run", running).select("cutoff", rise.alias("rise")).groupBy("cutoff").agg(units.exact_sum("rise").alias("supply"))
+    return peaks.withColumn("run", running).select("cutoff", *groups, rise.alias("rise")).groupBy("cutoff", *groups).agg(units.exact_sum("rise").alias("supply"))
 
 
 def running_totals(cutoffs: DataFrame, changes: DataFrame, columns: list[str]) -> DataFrame:

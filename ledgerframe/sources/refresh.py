@@ -1,9 +1,8 @@
 """Stored copies of the ledger tables, brought up to date from exports that overlap them.
 
-A stored table is a folder of loads, ``load=<number>/first=<height>``. Each load holds the
-table's rows from its first height on and takes the place of older loads' rows there, so
-a refresh writes the export's rows and nothing else. A load counts once Spark has marked it
-as finished: after a stop half way, the same refresh can be run again.
+A stored table is plain Parquet in partitions of ``BLOCKS`` heights. A refresh writes the
+partitions that the export reaches, with the older rows of the one it begins in, and leaves
+earlier history unwritten. After a stop half way, the same refresh can be run again.
 """
 
 from __future__ import annotations
@@ -11,46 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerframe.sources import schemas
+from ledgerframe.sources import partitions, schemas
 from ledgerframe.sources.ledger import conform
 
 #: Tables with history, and the column that holds a row's block height.
 HISTORY = {"blocks": "height", "oracle_prices": "block", "accounts": "block", "rewards": "block", "gateway_locations": "block"}
 TABLES = schemas.TABLES | {"gateway_locations": schemas.GATEWAY_LOCATIONS}
-
-
-def _loads(spark: SparkSession, path: str) -> tuple[list[tuple[int, int, str]], int]:
-    """Finished loads as ``(number, first height, folder)`` in order, and the next free number."""
-    top = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(top):
-        return [], 0
-    found, following = [], 0
-    for load in fs.listStatus(top):
-        number = int(load.getPath().getName().removeprefix("load="))
-        following = max(following, number + 1)
-        for part in fs.listStatus(load.getPath()):
-            folder = part.getPath().toString()
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")):
-                found.append((number, int(part.getPath().getName().removeprefix("first=")), folder))
-    return sorted(found), following
+#: Heights per partition: about two weeks of blocks.
+BLOCKS = 20_000
 
 
 def stored_table(spark: SparkSession, store: str, table: str) -> DataFrame:
     """The current rows of a stored table; none if nothing was loaded yet."""
     path, schema = f"{store}/{table}", TABLES[table]
-    live, end = [], None
-    for number, first, folder in reversed(_loads(spark, path)[0]):
-        if end is None or first < end:
-            live.append((number, end, folder))
-            end = first
-    if not live:
+    if not partitions.exists(spark, path):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema).option("basePath", path).parquet(*[folder for _, _, folder in live])
-    if table in HISTORY and len(live) > 1:
-        ends = F.create_map(*[F.lit(x) for number, end, _ in live if end is not None for x in (number, end)])
-        rows = rows.where(F.coalesce(F.col(HISTORY[table]) < ends[F.col("load")], F.lit(True)))
-    return rows.select(*schema.names)
+    return partitions.stored(spark, path).select(*schema.names)
 
 
 def refresh_table(store: str, table: str, export: DataFrame, first: int) -> tuple[str, int, int, int, int]:
@@ -60,14 +35,20 @@ def refresh_table(store: str, table: str, export: DataFrame, first: int) -> tupl
     Returns the table's name and its rows kept, replaced, loaded, and there afterwards.
     """
     spark, path = export.sparkSession, f"{store}/{table}"
-    start = first if table in HISTORY else 0
-    stays = F.col(HISTORY[table]) < start if table in HISTORY else F.lit(False)
-    before = stored_table(spark, store, table).agg(F.count_if(stays).alias("kept"), F.count(F.lit(1)).alias("all")).first()
-    folder = f"{path}/load={_loads(spark, path)[1]}/first={start}"
     rows = conform(export, TABLES[table], table)
-    (rows.where(~stays) if table in HISTORY else rows).write.parquet(folder)
-    loaded = spark.read.schema(TABLES[table]).parquet(folder).count()
-    return table, before["kept"], before["all"] - before["kept"], loaded, stored_table(spark, store, table).count()
+    height = F.col(HISTORY[table]) if table in HISTORY else F.lit(first).cast("long")
+    part = F.floor(height / BLOCKS).cast("int") if table in HISTORY else F.lit(0)
+    rows = rows.where(height >= first).withColumn("part", part)
+    kept = replaced = 0
+    touched = set(partitions.parts_of(rows))
+    if partitions.exists(spark, path):
+        old = partitions.stored(spark, path)
+        kept, replaced = old.agg(F.count_if(height < first), F.count_if(height >= first)).first()
+        touched |= set(partitions.parts_of(old.where(height >= first)))
+        rows = rows.unionByName(old.where((height < first) & F.col("part").isin(list(touched))))
+    partitions.replace(rows, path, touched)
+    total = stored_table(spark, store, table).count()
+    return table, kept, replaced, total - kept, total
 
 
 def refresh_ledger(spark: SparkSession, store: str, exports: dict[str, DataFrame], first: int) -> DataFrame:

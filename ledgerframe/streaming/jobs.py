@@ -3,9 +3,10 @@
 Every job here keeps exact running aggregates in Spark's state store with **no
 watermark**, so a row that arrives long after later rows still counts, and the
 final result does not depend on arrival order or batch boundaries. After each
-micro-batch the changed keys are upserted into an ``UpsertTable`` under the job's
-output folder; the checkpoint folder holds source offsets and state, so a stopped
-job resumes where it left off.
+micro-batch the changed rows are put into a plain Parquet table under the job's
+output folder, of which only the days or key ranges that they belong to are written.
+The checkpoint folder holds source offsets and state, so a stopped job resumes where it
+left off; a batch that runs again puts the same rows in the same places.
 
 Each ``start_*`` function takes a streaming DataFrame and output/checkpoint paths
 and runs until the available input is processed; each ``read_*`` reads the
@@ -14,30 +15,67 @@ current result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from bisect import bisect_left
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerframe.functions import units
 from ledgerframe.operators import rangejoin
 from ledgerframe.plans import common
-from ledgerframe.streaming.store import UpsertTable, run_to_completion
+from ledgerframe.plans.accounts import running_totals, supply_rises
+from ledgerframe.plans.rewards import distribution
+from ledgerframe.sources import partitions, schemas
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int = 1000) -> DataFrame:
+    """Stream one ledger table from ``<folder>/<table>.parquet``, a file or a folder of parts.
+
+    Parts are read in order of arrival, at most ``max_files_per_trigger`` per micro-batch.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(folder, f"{table}.parquet"))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(path.toString())
+    stream = spark.readStream.schema(schemas.TABLES[table]).option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.getFileStatus(path).isDirectory():
+        return stream.parquet(path.toString())
+    return stream.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+
+
+def run_to_completion(writer, checkpoint: str) -> None:
+    """Process everything available now, then stop; progress is kept in ``checkpoint``."""
+    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q.awaitTermination()
+    if q.exception():
+        raise RuntimeError(str(q.exception()))
 
 
 def _paths(out_dir: str) -> tuple[str, str]:
     return os.path.join(out_dir, "result"), os.path.join(out_dir, "_checkpoint")
 
 
-def _upsert_stream(agg: DataFrame, out_dir: str, keys: list[str], finish=None) -> None:
-    result, ckpt = _paths(out_dir)
-    table = UpsertTable(result, keys)
+def _run(changes: DataFrame, out_dir: str, store: Callable[[DataFrame], None], mode: str = "update") -> None:
+    """Hand each micro-batch to ``store``, computed once however often it is read there."""
+
+    def on_batch(batch: DataFrame, _: int) -> None:
+        batch = batch.persist()
+        store(batch)
+        batch.unpersist()
+
+    run_to_completion(changes.writeStream.outputMode(mode).foreachBatch(on_batch), _paths(out_dir)[1])
+
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish else batch
-        table.write_batch(rows, batch_id)
+def _keep(changes: DataFrame, out_dir: str, keys: list[str], part: Column) -> None:
+    """Keep the latest row of each key in the result table."""
+    _run(changes, out_dir, lambda batch: partitions.merge(batch.withColumn("part", part), _paths(out_dir)[0], keys))
 
-    run_to_completion(agg.writeStream.outputMode("update").foreachBatch(on_batch), ckpt)
+
+def _result(spark: SparkSession, out_dir: str) -> DataFrame:
+    return partitions.stored(spark, _paths(out_dir)[0]).drop("part")
 
 
 # --- epoch totals -------------------------------------------------------------------
@@ -46,34 +84,27 @@ def _upsert_stream(agg: DataFrame, out_dir: str, keys: list[str], finish=None) -
 def start_epoch_reward_totals(rewards: DataFrame, out_dir: str) -> None:
     """Per epoch: entries, exact amount and distinct real gateways, kept current.
 
-    Distinct gateways are counted from a (time, gateway) table kept in state; after
-    each batch the epochs it touched are recomputed from that table.
+    Distinct gateways are counted from a (time, gateway) table; after each batch the days it
+    touched are computed again from that table.
     """
-    gw = F.when(common.is_real_gateway(), F.col("gateway")).otherwise(F.lit(None))
-    fine = rewards.groupBy("time", gw.alias("gw")).agg(
+    fine = rewards.groupBy("time", F.when(common.is_real_gateway(), F.col("gateway")).alias("gw")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount")
     )
-    fine_tab = UpsertTable(os.path.join(out_dir, "by_gateway"), ["time", "gw"])
-    result, ckpt = _paths(out_dir)
-    epochs = UpsertTable(result, ["time"])
+    by_gateway = os.path.join(out_dir, "by_gateway")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fine_tab.write_batch(batch, batch_id)
-        touched = batch.select("time").distinct()
-        cur = fine_tab.read_where(spark, touched, ["time"])
-        ep = cur.groupBy("time").agg(
-            F.sum("entries").alias("entries"),
-            F.sum("amount").cast(units.EXACT).alias("amount"),
-            F.count("gw").alias("gateways"),
-        )
-        epochs.write_batch(ep.withColumn("hnt", units.scaled("amount")), batch_id)
+    def store(batch: DataFrame) -> None:
+        days = partitions.merge(batch.withColumn("part", common.reward_day()), by_gateway, ["time", "gw"])
+        if days:
+            epochs = partitions.stored(batch.sparkSession, by_gateway, days).groupBy("part", "time").agg(
+                F.sum("entries").alias("entries"), F.sum("amount").cast(units.EXACT).alias("amount"), F.count("gw").alias("gateways")
+            )
+            partitions.replace(epochs, _paths(out_dir)[0], days)
 
-    run_to_completion(fine.writeStream.outputMode("update").foreachBatch(on_batch), ckpt)
+    _run(fine, out_dir, store)
 
 
 def read_epoch_reward_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpsertTable(_paths(out_dir)[0], ["time"]).read(spark).select("time", "entries", "amount", "hnt", "gateways")
+    return _result(spark, out_dir).select("time", "entries", "amount", units.scaled("amount").alias("hnt"), "gateways")
 
 
 # --- per account and day --------------------------------------------------------------
@@ -86,17 +117,11 @@ def start_account_daily_rewards(rewards: DataFrame, out_dir: str) -> None:
         F.sum(units.exact("amount")).alias("amount"),
         F.sum(F.when(sec, units.exact("amount")).otherwise(F.lit(0).cast(units.EXACT))).alias("sec_amount"),
     )
-
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select(
-            "account", "day", "entries", units.scaled("amount").alias("hnt"), units.scaled("sec_amount").alias("securities_hnt")
-        )
-
-    _upsert_stream(agg, out_dir, ["account", "day"], finish)
+    _keep(agg, out_dir, ["account", "day"], F.col("day"))
 
 
 def read_account_daily_rewards(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpsertTable(_paths(out_dir)[0], ["account", "day"]).read(spark)
+    return _result(spark, out_dir).select("account", "day", "entries", units.scaled("amount").alias("hnt"), units.scaled("sec_amount").alias("securities_hnt"))
 
 
 # --- per hex and day -----------------------------------------------------------------
@@ -111,15 +136,11 @@ def start_hex_daily_rewards(rewards: DataFrame, inventory: DataFrame, out_dir: s
     agg = j.groupBy("hex", common.reward_day().alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount")
     )
-
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select("hex", "day", "entries", units.scaled("amount").alias("hnt"))
-
-    _upsert_stream(agg, out_dir, ["hex", "day"], finish)
+    _keep(agg, out_dir, ["hex", "day"], F.col("day"))
 
 
 def read_hex_daily_rewards(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpsertTable(_paths(out_dir)[0], ["hex", "day"]).read(spark)
+    return _result(spark, out_dir).select("hex", "day", "entries", units.scaled("amount").alias("hnt"))
 
 
 # --- per gateway --------------------------------------------------------------------
@@ -133,15 +154,11 @@ def start_gateway_activity(rewards: DataFrame, out_dir: str) -> None:
         F.max("block").alias("last_block"),
         F.max("time").alias("last_time"),
     )
-
-    def finish(b: DataFrame) -> DataFrame:
-        return b.select("gateway", "entries", units.scaled("amount").alias("hnt"), "first_block", "last_block", "last_time")
-
-    _upsert_stream(agg, out_dir, ["gateway"], finish)
+    _keep(agg, out_dir, ["gateway"], partitions.key_part("gateway"))
 
 
 def read_gateway_activity(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpsertTable(_paths(out_dir)[0], ["gateway"]).read(spark)
+    return _result(spark, out_dir).select("gateway", "entries", units.scaled("amount").alias("hnt"), "first_block", "last_block", "last_time")
 
 
 # --- valued rewards -----------------------------------------------------------------
@@ -171,27 +188,14 @@ def read_valued_rewards(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_epoch_stats(rewards: DataFrame, out_dir: str) -> None:
-    """Per UTC day, statistics of epoch totals; days touched by a batch are recomputed."""
-    from ledgerframe.plans.rewards import distribution
-
+    """Totals of reward epochs by UTC day, from which their daily statistics are read."""
     epochs = rewards.groupBy("time").agg(F.sum(units.exact("amount")).alias("amount"))
-    ep_tab = UpsertTable(os.path.join(out_dir, "epochs"), ["time"])
-    result, ckpt = _paths(out_dir)
-    days = UpsertTable(result, ["day"])
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        ep_tab.write_batch(batch.withColumn("day", common.reward_day()), batch_id)
-        touched = batch.select(common.reward_day().alias("day")).distinct()
-        cur = ep_tab.read_where(spark, touched, ["day"]).withColumn("hnt", units.scaled("amount"))
-        stats = cur.groupBy("day").agg(*distribution("hnt", "amount"))
-        days.write_batch(stats.select("day", "epochs", "min", "max", "total", "median", "stddev"), batch_id)
-
-    run_to_completion(epochs.writeStream.outputMode("update").foreachBatch(on_batch), ckpt)
+    _keep(epochs, out_dir, ["time"], common.reward_day())
 
 
 def read_daily_epoch_stats(spark: SparkSession, out_dir: str) -> DataFrame:
-    return UpsertTable(_paths(out_dir)[0], ["day"]).read(spark)
+    epochs = partitions.stored(spark, _paths(out_dir)[0]).withColumn("hnt", units.scaled("amount"))
+    return epochs.groupBy(F.col("part").alias("day")).agg(*distribution("hnt", "amount")).select("day", "epochs", "min", "max", "total", "median", "stddev")
 
 
 # --- daily supply -------------------------------------------------------------------
@@ -203,66 +207,111 @@ def start_daily_supply(accounts: DataFrame, cutoffs: DataFrame, out_dir: str) ->
     ``cutoffs`` is a fixed frame ``date, block`` (the latest block at or before each
     midnight). Snapshots are tagged with the first cutoff at or above their block
     (a stream-static range join) and the peak per (address, cutoff) is kept in
-    state. Each batch works out what the accounts it touched added to supply before it
-    and after it, and shifts the rise stored for each cutoff by the difference.
+    state. What accounts add to supply at each cutoff is stored per group of accounts,
+    and computed again for the groups that a batch touches.
     """
-    from ledgerframe.plans.accounts import supply_rises
-
     cut = cutoffs.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct()
     pos = accounts.where(F.col("balance") > 0).select("address", "block", "balance")
     tagged = rangejoin.first_at_or_above(pos, "block", cut, "cutoff")
     peaks = tagged.groupBy("address", "cutoff").agg(F.max("balance").alias("peak"))
-    peak_tab = UpsertTable(os.path.join(out_dir, "peaks"), ["address", "cutoff"])
-    result, ckpt = _paths(out_dir)
-    rises = UpsertTable(result, ["cutoff"])
+    by_account = os.path.join(out_dir, "peaks")
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        peak_tab.write_batch(batch, batch_id)
-        touched = peak_tab.batch(spark, batch_id)
-        parts = supply_rises(peak_tab.read_where(spark, touched, ["address"]))
-        if peak_tab.exists(spark, before=batch_id):
-            before = supply_rises(peak_tab.read_where(spark, touched, ["address"], before=batch_id))
-            parts = parts.unionByName(before.withColumn("supply", -F.col("supply")))
-            parts = parts.unionByName(rises.read_where(spark, cut, ["cutoff"], before=batch_id))
-        rises.write_batch(parts.groupBy("cutoff").agg(units.exact_sum("supply").alias("supply")), batch_id)
+    def store(batch: DataFrame) -> None:
+        groups = partitions.merge(batch.withColumn("part", partitions.key_part("address")), by_account, ["address", "cutoff"])
+        if groups:
+            rises = supply_rises(partitions.stored(batch.sparkSession, by_account, groups), "part")
+            partitions.replace(rises, _paths(out_dir)[0], groups)
 
-    run_to_completion(peaks.writeStream.outputMode("update").foreachBatch(on_batch), ckpt)
+    _run(peaks, out_dir, store)
 
 
 def read_daily_supply(spark: SparkSession, out_dir: str, cutoffs: DataFrame) -> DataFrame:
     """The current series: every requested date, 0.0 before any snapshot, NULL without a block."""
-    from ledgerframe.plans.accounts import running_totals
-
-    rises = UpsertTable(_paths(out_dir)[0], ["cutoff"]).read(spark, "cutoff bigint, supply decimal(38,0)")
+    rises = spark.createDataFrame([], "cutoff bigint, supply decimal(38,0)")
+    if partitions.exists(spark, _paths(out_dir)[0]):
+        rises = _result(spark, out_dir).groupBy("cutoff").agg(units.exact_sum("supply").alias("supply"))
     supply = running_totals(cutoffs.select(F.col("block").alias("cutoff")).where(F.col("cutoff").isNotNull()).distinct(), rises, ["supply"])
     return cutoffs.join(supply, F.col("block") == F.col("cutoff"), "left").select("date", "block", units.scaled("supply").alias("hnt"))
 
 
-# --- compaction -----------------------------------------------------------------------
+# --- silent gateways ------------------------------------------------------------------
+
+
+def start_silent_gateways(rewards: DataFrame, out_dir: str, missed: int = 48) -> None:
+    """Report gateways that go ``missed`` reward epochs without pay, as soon as the last of them arrives.
+
+    The table of paid epochs is the stream's memory, by UTC day. An epoch that a batch
+    brings, new or late, can only change reports on pay in the ``missed`` epochs up to it, so the
+    days of those are worked out again: a late row withdraws or moves a report there.
+    The times of all epochs, which grow with the chain's age alone, pass through the driver.
+    """
+    paid = rewards.select("time", F.when(common.is_real_gateway(), F.col("gateway")).alias("gateway"))
+    by_day = os.path.join(out_dir, "paid")
+
+    def store(batch: DataFrame) -> None:
+        spark, new = batch.sparkSession, batch.distinct().withColumn("part", common.reward_day())
+        if not partitions.merge(new, by_day, ["time", "gateway"]):
+            return
+        epochs = sorted(r["time"] for r in partitions.stored(spark, by_day).select("time").distinct().collect())
+        days = [dt.date(1970, 1, 1) + dt.timedelta(t // units.DAY_SECONDS) for t in epochs]
+        came = {bisect_left(epochs, r["time"]) for r in new.select("time").distinct().collect()}
+        changed = {days[k] for n in came for k in range(max(0, n - missed), n + 1)}
+        # Pay up to this many epochs after a changed day decides on its reports.
+        until = [days[min(k + missed, len(days) - 1)] for k in range(len(days))]
+        nearby = {d for day, last in zip(days, until, strict=True) if day in changed for d in units.date_range(day, last)}
+
+        later = [epochs[k + missed] if k + missed < len(epochs) else None for k in range(len(epochs))]
+        order = spark.createDataFrame([(t, k, later[k]) for k, t in enumerate(epochs)], "time bigint, place int, reported bigint")
+        following = F.lead("place").over(Window.partitionBy("gateway").orderBy("place"))
+        pay = partitions.stored(spark, by_day, nearby).where("gateway is not null").join(F.broadcast(order), "time").withColumn("following", following)
+        silent = F.col("reported").isNotNull() & (F.col("following").isNull() | (F.col("following") - F.col("place") > missed))
+        reports = pay.where(silent & F.col("part").isin(list(changed))).select("gateway", F.col("time").alias("last_paid"), "reported", "part")
+        partitions.replace(reports, _paths(out_dir)[0], changed)
+
+    _run(paid, out_dir, store, "append")
+
+
+def read_silent_gateways(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _result(spark, out_dir).select("gateway", units.instant_of_seconds("last_paid").alias("last_paid"), units.instant_of_seconds("reported").alias("reported"))
+
 
+# --- folding ----------------------------------------------------------------------------
 
-def compacted_gateway_activity(rewards: DataFrame, out_dir: str) -> DataFrame:
-    """Gateway activity as upserts of one batch per UTC day, folded into one snapshot.
 
-    The batches hold what a stream of daily batches would leave: each gateway paid that
+def folded_gateway_activity(rewards: DataFrame, out_dir: str) -> DataFrame:
+    """Gateway activity as upserts of one batch per UTC day, folded into one row per gateway.
+
+    The upserts hold what a stream of daily batches would leave: each gateway paid that
     day, with its totals so far. Returns the folded table with the day of each row's batch.
     """
-    table = UpsertTable(_paths(out_dir)[0], ["gateway"])
+    upserts, table = os.path.join(out_dir, "upserts"), _paths(out_dir)[0]
     daily = rewards.where(F.col("gateway").isNotNull()).groupBy("gateway", common.reward_day().alias("day")).agg(
         F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount"), F.max("block").alias("last_block")
     )
     so_far = Window.partitionBy("gateway").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    table.write_batches(
-        daily.select(
-            "gateway",
-            F.sum("entries").over(so_far).alias("entries"),
-            units.scaled(F.sum("amount").over(so_far)).alias("hnt"),
-            F.max("last_block").over(so_far).alias("last_block"),
-            F.unix_date("day").alias("batch"),
-        )
+    batches = daily.select(
+        "gateway",
+        F.sum("entries").over(so_far).alias("entries"),
+        units.scaled(F.sum("amount").over(so_far)).alias("hnt"),
+        F.max("last_block").over(so_far).alias("last_block"),
+        F.col("day").alias("part"),
     )
-    spark = rewards.sparkSession
-    table.compact(spark)
-    rows = table.read(spark, "gateway string, entries bigint, hnt double, last_block bigint, batch bigint", with_batch=True)
-    return rows.select("gateway", F.date_from_unix_date(F.col("batch").cast("int")).alias("batch"), "entries", "hnt", "last_block")
+    partitions.merge(batches, upserts, ["gateway", "part"])
+    if not partitions.exists(rewards.sparkSession, upserts):
+        return batches.select("gateway", F.col("part").alias("batch"), "entries", "hnt", "last_block")
+    fold_upserts(rewards.sparkSession, upserts, table, ["gateway"])
+    return partitions.stored(rewards.sparkSession, table).select("gateway", "batch", "entries", "hnt", "last_block")
+
+
+def fold_upserts(spark: SparkSession, upserts: str, table: str, keys: list[str]) -> None:
+    """Put the latest row of each key among ``upserts``, partitioned by batch, into ``table``.
+
+    Rows that the table has from a later batch stay. The upserts are left as they are:
+    once this is done they hold nothing that the table lacks, and folding again changes nothing.
+    """
+    rows = partitions.stored(spark, upserts).withColumnRenamed("part", "batch")
+    if partitions.exists(spark, table):
+        rows = rows.unionByName(partitions.stored(spark, table).drop("part"))
+    others = [c for c in rows.columns if c not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), "batch").alias("row")).select(*keys, "row.*")
+    partitions.merge(latest.withColumn("part", partitions.key_part(*keys)), table, keys)

@@ -11,9 +11,9 @@ from ledgerframe import jobs
 from ledgerframe.plans import accounts, rewards
 from ledgerframe.sources.ledger import Ledger
 from ledgerframe.streaming import jobs as sj
+from ledgerframe.sources import partitions
 from ledgerframe.sources.schemas import TABLES
-from ledgerframe.streaming import store
-from ledgerframe.streaming.store import UpsertTable, table_stream
+from ledgerframe.streaming.jobs import table_stream
 from ledgerframe.functions import units
 from tests.compare import assert_same_rows, spark_rows
 
@@ -178,27 +178,71 @@ def test_missing_table_fails(spark, tmp_path):
         table_stream(spark, str(tmp_path), "rewards")
 
 
-def test_compaction_changes_nothing_and_later_batches_win(spark, tmp_path):
-    table = UpsertTable(str(tmp_path / "t"), ["k"])
+def test_folding_keeps_the_latest_row_of_each_key(spark, tmp_path):
+    upserts, table = str(tmp_path / "upserts"), str(tmp_path / "table")
+
+    def put(batch, values):
+        partitions.replace(spark.createDataFrame([(*v, batch) for v in values], "k string, v int, part int"), upserts, [batch])
 
     def rows():
-        return sorted(tuple(r) for r in table.read(spark, with_batch=True).select("k", "v", "batch").collect())
-
-    for batch, values in enumerate([[("a", 1), ("b", 1)], [("b", 2)], [("", 3)]]):
-        table.write_batch(spark.createDataFrame(values, "k string, v int"), batch)
-    assert rows() == [("", 3, 2), ("a", 1, 0), ("b", 2, 1)]
-    table.compact(spark, before=2)
-    assert table.folders(spark) == (1, [2], [0, 1])
-    table.compact(spark)
-    table.compact(spark)
-    assert table.folders(spark) == (2, [], [0, 1, 2])
-    # A compaction that stopped half way has no success mark and isn't read.
-    os.makedirs(tmp_path / "t" / "_snapshots" / "upto=9")
-    table.write_batch(spark.createDataFrame([("a", 5)], "k string, v int"), 3)
-    assert table.read(spark).where("k = 'a'").first()["v"] == 5 and table.read(spark).count() == 3
-
-
-def test_stream_result_is_the_same_however_often_it_is_folded(spark, odd, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
-    out = _run_in_two_halves(lambda inbox, o: sj.start_gateway_activity(_parts(spark, inbox, "rewards"), o), odd, "rewards", parts=6)
-    assert_same_rows(spark_rows(sj.read_gateway_activity(spark, out))[1], spark_rows(jobs.stream_gateway_activity(spark, odd))[1])
+        return sorted((r["k"] or "", r["v"], r["batch"]) for r in partitions.stored(spark, table).collect())
+
+    put(0, [("a", 1), ("b", 1), (None, 1)])
+    put(1, [("b", 2)])
+    sj.fold_upserts(spark, upserts, table, ["k"])
+    assert rows() == [("", 1, 0), ("a", 1, 0), ("b", 2, 1)]
+    put(2, [(None, 3), ("c", 3)])
+    for _ in range(2):
+        sj.fold_upserts(spark, upserts, table, ["k"])
+        assert rows() == [("", 3, 2), ("a", 1, 0), ("b", 2, 1), ("c", 3, 2)]
+
+
+def test_replaced_partitions_may_end_up_empty(spark, tmp_path):
+    table = str(tmp_path / "t")
+    rows = spark.createDataFrame([(k, k % 3) for k in range(9)], "k long, part int")
+    partitions.replace(rows, table, [0, 1, 2])
+    before = {p: p.stat().st_mtime_ns for p in (tmp_path / "t" / "part=2").iterdir()}
+    partitions.replace(rows.where("k = 0"), table, [0, 1])
+    assert sorted(r["k"] for r in partitions.stored(spark, table).collect()) == [0, 2, 5, 8]
+    assert before == {p: p.stat().st_mtime_ns for p in (tmp_path / "t" / "part=2").iterdir()}
+
+
+def plain_silences(rewards, missed):
+    epochs = sorted(rewards["time"].unique())
+    place = {t: k for k, t in enumerate(epochs)}
+    out = []
+    for gateway, own in rewards[rewards["gateway"].notna() & (rewards["gateway"] != SEC)].groupby("gateway")["time"]:
+        paid = sorted({place[t] for t in own})
+        for k, after in zip(paid, [*paid[1:], len(epochs) + missed], strict=True):
+            if after - k > missed and k + missed < len(epochs):
+                out.append((gateway, int(epochs[k]) * 10**6, int(epochs[k + missed]) * 10**6))
+    return out
+
+
+def test_silent_gateways_stream(spark, odd, rewards_pd):
+    out = _run_in_two_halves(lambda inbox, o: sj.start_silent_gateways(_parts(spark, inbox, "rewards"), o), odd, "rewards")
+    assert_same_rows(spark_rows(sj.read_silent_gateways(spark, out))[1], plain_silences(rewards_pd, 48))
+
+
+def test_silence_is_reported_at_once_and_withdrawn_by_late_pay(spark, tmp_path):
+    """Invented epochs every half hour: one gateway falls silent, and some of its pay arrives late."""
+    out, inbox = str(tmp_path / "out"), tmp_path / "in" / "rewards.parquet"
+    inbox.mkdir(parents=True)
+    seen = []
+
+    def arrive(*rows):
+        seen.extend(rows)
+        part = pd.DataFrame([(t // 60, t, "tx", "a", g, 1) for g, t in rows], columns=["block", "time", "transaction_hash", "account", "gateway", "amount"])
+        part["gateway"] = part["gateway"].astype("string")
+        part.to_parquet(inbox / f"part-{len(seen)}.parquet", index=False)
+        sj.start_silent_gateways(_parts(spark, str(tmp_path / "in"), "rewards"), out, missed=60)
+        found = spark_rows(sj.read_silent_gateways(spark, out))[1]
+        assert_same_rows(found, plain_silences(pd.DataFrame(seen, columns=["gateway", "time"]), 60))
+        return sorted((g, last // 1_800_000_000, at // 1_800_000_000) for g, last, at in found)
+
+    half_hours = [1800 * k for k in range(400)]
+    assert arrive(*[("x", t) for t in half_hours[:60]], ("y", 0)) == []
+    assert arrive(("x", half_hours[60])) == [("y", 0, 60)]
+    assert arrive(*[(None, t) for t in half_hours[61:200]]) == [("x", 60, 120), ("y", 0, 60)]
+    assert arrive(("y", half_hours[50]), ("x", half_hours[115])) == [("x", 60 + 55, 175), ("y", 50, 110)]
+    assert arrive(("y", half_hours[300])) == [("x", 115, 175), ("y", 50, 110)]
