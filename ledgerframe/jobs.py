@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +47,16 @@ def _daily(spark: SparkSession, name: str, out: str | None, start, end, build, c
 
 def _daily_rewards(spark: SparkSession, name: str, out: str | None, led: Ledger, report) -> DataFrame:
     """The same for a report on the rewards of each UTC day, over all days there are."""
-    day = common.reward_day()
-    first, last = led.rewards.agg(F.min(day), F.max(day)).first()
+    first, last = led.rewards.agg(F.min("time"), F.max("time")).first()
     if first is None:
         return report(led)
-    return _daily(spark, name, out, first, last, lambda a, b: report(replace(led, rewards=led.rewards.where(day.between(a, b)))), "day")
+
+    def build(start: date, end: date) -> DataFrame:
+        # As literals, the bounds reach the scan.
+        bounds = units.day_number(start) * units.DAY_SECONDS, (units.day_number(end) + 1) * units.DAY_SECONDS - 1
+        return report(replace(led, rewards=led.rewards.where(F.col("time").between(*bounds))))
+
+    return _daily(spark, name, out, *(date(1970, 1, 1) + timedelta(t // units.DAY_SECONDS) for t in (first, last)), build, "day")
 
 
 def block_span_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,6 +30,8 @@ class _Stats:
     last: int | None
     count: int
     open_count: int
+    closed_low: bool
+    closed_high: bool
     width: int
 
 
@@ -40,13 +42,15 @@ def _range_stats(ranges: DataFrame, lo: str, hi: str) -> _Stats:
         F.max(F.coalesce(hi_c, lo_c)).alias("last"),
         F.count(F.lit(1)).alias("n"),
         F.count_if(lo_c.isNull() | hi_c.isNull()).alias("n_open"),
+        (F.count_if(lo_c.isNull()) == 0).alias("closed_low"),
+        (F.count_if(hi_c.isNull()) == 0).alias("closed_high"),
         F.avg(F.when(lo_c.isNotNull() & hi_c.isNotNull() & (hi_c >= lo_c), hi_c - lo_c + 1)).alias("mean_len"),
     ).first()
     n, n_open = int(row["n"] or 0), int(row["n_open"] or 0)
     if row["first"] is None:
-        return _Stats(None, None, n, n_open, 1)
+        return _Stats(None, None, n, n_open, True, True, 1)
     width = int(row["mean_len"] or 1)
-    return _Stats(int(row["first"]), int(row["last"]), n, n_open, max(1, width))
+    return _Stats(int(row["first"]), int(row["last"]), n, n_open, row["closed_low"], row["closed_high"], max(1, width))
 
 
 def range_join(
@@ -71,6 +75,9 @@ def range_join(
         if how == "inner":
             return left.join(ranges, F.lit(False), "inner")
         return left.join(ranges.limit(0), F.lit(False), "left")
+    if how == "inner":
+        # As literals, the outermost bounds reach the scan of the left table.
+        left = left.where((F.col(key) >= stats.first) if stats.closed_low else F.lit(True)).where((F.col(key) <= stats.last) if stats.closed_high else F.lit(True))
     w = width or stats.width
     first_b, last_b = stats.first // w, stats.last // w
 

@@ -13,6 +13,7 @@ import pytest
 from ledgerframe import jobs
 from ledgerframe.functions.h3 import cell_centres
 from ledgerframe.plans import gateways
+from ledgerframe.sources import partitions
 from tests.compare import assert_same_rows, spark_rows
 
 SEC = "1Wh4bh"
@@ -120,7 +121,7 @@ def test_active_gateways_of_any_range(spark, sf001, tmp_path):
     found = jobs.active_in_any_range(spark, sf001, out).collect()
     rows = real(table(sf001, "rewards"))
     day = pd.to_datetime(rows["time"] // DAY, unit="D").dt.date
-    assert len(found) == 2 * (found[-1]["last_day"] - min(r["last_day"] for r in found) + dt.timedelta(1)).days or len({r["last_day"] for r in found}) * 2 == len(found)
+    assert len(found) == 2 * (max(day) - min(day) + dt.timedelta(1)).days
     for r in found:
         exact = rows["gateway"][(day >= r["first_day"]) & (day <= r["last_day"])].nunique()
         assert abs(r["gateways"] - exact) <= 0.03 * exact
@@ -128,7 +129,7 @@ def test_active_gateways_of_any_range(spark, sf001, tmp_path):
     files = {p: p.stat().st_mtime_ns for p in (tmp_path / "sketches").rglob("*.parquet")}
     jobs.active_in_any_range(spark, sf001, out)
     assert files == {p: p.stat().st_mtime_ns for p in (tmp_path / "sketches").rglob("*.parquet")}
-    whole = gateways.active_in_ranges(spark.read.parquet(out), [(dt.date(2023, 1, 1), dt.date(2025, 1, 1)), (dt.date(2020, 1, 1), dt.date(2020, 1, 2))])
+    whole = gateways.active_in_ranges(partitions.stored(spark, out), [(dt.date(2023, 1, 1), dt.date(2025, 1, 1)), (dt.date(2020, 1, 1), dt.date(2020, 1, 2))])
     assert [r["gateways"] for r in whole.orderBy("first_day").collect()] == [0, pytest.approx(rows["gateway"].nunique(), rel=0.03)]
 
 

@@ -8,11 +8,12 @@ import dataclasses
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerframe.plans import accounts, blocks, hexes, hotspots, network, quality, rewards
 from ledgerframe.sources.ledger import Ledger
 from ledgerframe.sources.writers import write_missing_dates
-from ledgerframe.streaming.jobs import compacted_gateway_activity
+from ledgerframe.streaming.jobs import folded_gateway_activity
 
 U = 100_000_000
 UTC = dt.timezone.utc
@@ -196,7 +197,7 @@ def test_rewards_go_to_the_cell_held_then(ledger):
 
 
 def test_compacted_activity(ledger, tmp_path):
-    rows = sorted(tuple(r) for r in compacted_gateway_activity(ledger.rewards, str(tmp_path)).collect())
+    rows = sorted(tuple(r) for r in folded_gateway_activity(ledger.rewards, str(tmp_path)).collect())
     first, second = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
     assert rows == [("1Wh4bh", first, 1, 4.0, 2), ("g1", first, 2, 3.0, 2), ("g2", second, 2, 2.23456789, 5)]
 
@@ -246,3 +247,24 @@ def test_daily_reports_compute_only_missing_dates(ledger, tmp_path):
     assert bring(1, 5) == [(1, 5.0), (2, 9.0), (3, 13.0), (4, 13.0), (5, 13.0)]
     assert bring(1, 5) == [(1, 5.0), (2, 9.0), (3, 13.0), (4, 13.0), (5, 13.0)]
     assert asked == [(2, 2), (4, 4), (1, 1), (3, 3), (5, 5)]
+
+
+def test_a_complete_daily_report_keeps_its_columns(ledger, tmp_path):
+    def stored():
+        return write_missing_dates(ledger.spark, str(tmp_path / "supply"), dt.date(2024, 1, 1), dt.date(2024, 1, 3), lambda a, b: accounts.supply_daily_series(ledger, a, b))
+
+    assert stored().columns == stored().columns == ["date", "block", "hnt"]
+
+
+def test_several_tasks_write_a_large_date(spark, tmp_path):
+    def build(first, last):
+        return spark.range(200_000).select(F.lit(first).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        rows = write_missing_dates(spark, str(tmp_path / "t"), dt.date(2024, 1, 1), dt.date(2024, 1, 1), build, "day")
+    finally:
+        spark.conf.set(size, before)
+    assert len(list((tmp_path / "t" / "part=2024-01-01").glob("*.parquet"))) > 2 and rows.count() == 200_000

@@ -96,18 +96,6 @@ def test_json_document_nulls_non_finite():
     assert doc == {"a": None, "b": None, "c": {"d": None, "e": 1.5}}
 
 
-def test_missing_partitions_written_once(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="lf-parts-"), "t")
-    df = spark.createDataFrame([(dt.date(2024, 1, d), d) for d in (1, 2, 3) for _ in range(3)], "date date, v int")
-    first = writers.write_missing_partitions(df.where("v < 3"), path, "date")
-    assert first == ["2024-01-01", "2024-01-02"]
-    again = writers.write_missing_partitions(df, path, "date")
-    assert again == ["2024-01-03"]
-    assert writers.write_missing_partitions(df, path, "date") == []
-    back = spark.read.parquet(path)
-    assert back.count() == 9
-
-
 def test_csv_keeps_white_space(spark, tmp_path):
     rows = spark.createDataFrame([(1, " pad "), (2, "\tx"), (3, ""), (4, None)], "k int, t string")
     path = writers.write_csv(rows, str(tmp_path / "t.csv"), ["k"])
