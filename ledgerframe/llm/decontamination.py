@@ -65,6 +65,11 @@ def item_hits(text: str, automaton: ahocorasick.Automaton, items: dict[int, tupl
             start = end + 1 - length - offset
             if key in found or clear.get(key) == start:
                 continue
+            if not edits:
+                # The only piece is the item itself.
+                if not (text[start - 1 : start].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    found[key] = 0, end + 1
+                continue
             clear[key] = start
             low = max(0, start - edits)
             distance, stop = closest(item, text[low : start + len(item) + edits])
@@ -73,14 +78,14 @@ def item_hits(text: str, automaton: ahocorasick.Automaton, items: dict[int, tupl
     return found
 
 
-def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text", error_rate: float = 0.05, shortest: int = 20) -> DataFrame:
+def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text", error_rate: float = 0.05) -> DataFrame:
     """Rows (id, item, edits, stop): benchmark items that documents hold.
 
     An item counts as held if some passage differs from it by at most ``error_rate`` of
     its characters (inserted, deleted or changed), case and white space aside. ``edits``
     are those of the first passage found, ``stop`` is where it ends in the plain text.
-    Items below ``shortest`` characters are phrases rather than tests and match nothing,
-    like NULL and empty ones; so do NULL and empty documents. A repeated row gives its
+    Items too short for an edit must occur as they are, as whole words. NULL and empty items
+    match nothing; so do NULL and empty documents. A repeated row gives its
     result again; items with the same text are reported each; other columns are ignored.
     Items are searched for in blocks, all documents for each.
     """
@@ -91,7 +96,7 @@ def contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", t
     for block in range(blocks):
         rows = asked.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
         wanted = [(r["item"], plain(r["text"])) for r in rows]
-        own = spark.sparkContext.broadcast([(i, t, int(len(t) * error_rate)) for i, t in wanted if len(t) >= shortest])
+        own = spark.sparkContext.broadcast([(i, t, int(len(t) * error_rate)) for i, t in wanted if t])
 
         def run(batches: Iterator[pa.RecordBatch], own=own) -> Iterator[pa.RecordBatch]:
             places: dict[str, list[tuple[int, int, int]]] = {}

@@ -108,24 +108,23 @@ def mix(
     or NULL have no copies. Columns of ``docs`` with the names of the new ones are
     replaced. Draws follow from the ids and the seed, so a rerun agrees.
     """
-    new = ("source_size", "target", "copies")
-    docs = docs.drop(*[c for c in docs.columns if c.lower() in new])
-    size, source = F.coalesce(F.col(size_column), F.lit(0)), F.col(source_column).cast("string")
-    totals = docs.groupBy(source.alias("source")).agg(F.sum(size).alias("size")).collect()
+    # The documents' own columns travel packed, whatever their names.
+    kept = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("source_size", "target", "copies")]).alias("doc")
+    source, size = F.col(source_column).cast("string").alias("source"), F.coalesce(F.col(size_column), F.lit(0)).alias("size")
+    rows = docs.select(kept, source, size, F.xxhash64(F.lit(seed), id_column).alias("spot"))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("size")).collect()
     totals.sort(key=lambda r: (r["source"] is None, (r["source"] or "").encode()))
     sizes = [r["size"] for r in totals]
     shares = targets(sizes, [weights[k % len(weights)] for k in range(len(sizes))], most)
-    table = docs.sparkSession.createDataFrame([(r["source"], n, t) for r, n, t in zip(totals, sizes, shares, strict=True)], "_source string, source_size long, target double")
-    rate = F.when(size > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    rated = docs.join(table, source.eqNullSafe(F.col("_source"))).drop("_source").withColumns({"_rate": rate, "_row": F.monotonically_increasing_id()})
+    table = docs.sparkSession.createDataFrame([(r["source"], n, t) for r, n, t in zip(totals, sizes, shares, strict=True)], "of string, source_size long, target double")
+    rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rated = rows.join(table, F.col("source").eqNullSafe(F.col("of"))).drop("of").withColumns({"rate": rate, "row": F.monotonically_increasing_id()})
     rated = materialise(rated, "rated")
 
-    chance = F.col("_rate") - F.floor("_rate")
-    state = rated.select(source.alias("source"), size.cast("double").alias("size"), F.xxhash64(F.lit(seed), id_column).alias("spot"), F.col("_row").alias("row"), chance.alias("chance"))
+    state = rated.select("source", F.col("size").cast("double").alias("size"), "spot", "row", (F.col("rate") - F.floor("rate")).alias("chance"))
     settled, extra = _settled(state.where("chance > 0"), seed), F.lit(0)
     if settled is not None:
         # One document of a source may be left in between; it goes where the target is nearer.
-        last = F.col("chance") >= 0.5
-        rated = rated.join(settled.select(F.col("row").alias("_row"), last.cast("int").alias("_extra")), "_row", "left")
-        extra = F.coalesce("_extra", F.lit(0))
-    return rated.withColumn("copies", (F.floor("_rate") + extra).cast("long")).drop("_rate", "_row", "_extra")
+        rated = rated.join(settled.select("row", (F.col("chance") >= 0.5).cast("int").alias("extra")), "row", "left")
+        extra = F.coalesce("extra", F.lit(0))
+    return rated.select("doc.*", "source_size", "target", (F.floor("rate") + extra).cast("long").alias("copies"))

@@ -64,7 +64,8 @@ def shuffle_to_shards(df: DataFrame, shards: int, seed: int = 7, rows_per_run: i
     """
     kept = [c for c in df.columns if c.lower() not in ("shard", "slot")]
     row = F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row")
-    drawn = df.select(row, F.spark_partition_id().alias("part"), F.rand(seed).alias("draw"), F.rand(seed + 1).alias("order"))
+    # Each partition's numbers start from the seed plus its own number: seeds must lie further apart than that.
+    drawn = df.select(row, F.spark_partition_id().alias("part"), F.rand(seed).alias("draw"), F.rand(seed + (1 << 40)).alias("order"))
     placed = drawn.sortWithinPartitions("draw").withColumn("place", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1))
     placed = materialise(placed.drop("draw"), "permuted")
 

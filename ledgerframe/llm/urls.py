@@ -104,10 +104,43 @@ def match_rules(pages: DataFrame, rules: DataFrame, url_column: str = "url", oth
             found = [keys[h].partition("\n") for h in hits]
             yield pa.RecordBatch.from_arrays([*at, pa.array([f[0] for f in found], pa.string()), pa.array([f[2] for f in found], pa.string())], ["host", "path", "rule_host", "rule_path"])
 
-    pages = pages.drop(*[c for c in pages.columns if c.lower() in ("host", "path", "rule", "verdict")])
-    split = pages.withColumns({"host": host(url_column), "path": path(url_column)})
+    # The pages' own columns travel packed, whatever their names.
+    kept = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    split = pages.select(F.struct(*kept).alias("page"), host(url_column).alias("host"), path(url_column).alias("path"))
     places = split.select("host", "path").where("host != ''").distinct()
     possible = places.mapInArrow(run, "host string, path string, rule_host string, rule_path string")
     best = possible.join(listed, ["rule_host", "rule_path"]).groupBy("host", "path").agg(F.max_by(F.struct("rule", "verdict"), F.struct(F.length("rule"), F.length("rule_host"))).alias("best"))
-    out = split.join(best, ["host", "path"], "left")
-    return out.select(*[F.col(f"`{c}`") for c in split.columns], F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+    return split.join(best, ["host", "path"], "left").select("page.*", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
+
+
+def canonical(url: str) -> Column:
+    """One form for the ways to write an address: no scheme, user or fragment, the host in lower case
+    and without ``www.``, a final dot or a default port, and at least ``/`` for a path.
+
+    NULL where there is no host.
+    """
+    name = F.regexp_replace(F.regexp_replace(host(url), r"^.*@", ""), r"\.?(:(80|443)?)?$", "")
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*(\?[^#]*)", 1)
+    rest = F.when(path(url) == "", "/").otherwise(path(url))
+    return F.when(name != "", F.concat(F.regexp_replace(name, r"^www\.", ""), rest, query))
+
+
+def match_urls(pages: DataFrame, urls: DataFrame, url_column: str = "url") -> DataFrame:
+    """``pages`` with a column ``listed``: whether a table of URLs holds the page's, however either is written.
+
+    ``urls`` has a column url; repeated, NULL and malformed entries change nothing. Every page row is
+    kept, and a column of the name ``listed`` replaced. Only what passes the filter is shuffled and joined.
+    """
+    names = urls.select(canonical("url").alias("name")).where("name is not null").distinct()
+    bloom = pages.sparkSession.sparkContext.broadcast(build_filter(names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.array([xxhash.xxh64_intdigest(name) for name in batch.column(0).to_pylist()], np.uint64)
+            yield batch.filter(pa.array(bloom.value.might_hold(keys))) if len(keys) else batch
+
+    kept = F.struct(*[F.col(f"`{c}`") for c in pages.columns if c.lower() != "listed"]).alias("page")
+    named = pages.select(kept, canonical(url_column).alias("name"))
+    possible = named.select("name").where("name is not null").mapInArrow(run, "name string").distinct()
+    found = possible.join(names, "name").withColumn("listed", F.lit(True))
+    return named.join(found, "name", "left").select("page.*", F.coalesce("listed", F.lit(False)).alias("listed"))

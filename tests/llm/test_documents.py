@@ -144,6 +144,16 @@ def test_shards_are_equal_and_whole(spark):
     assert sharding.shuffle_to_shards(docs, 7, rows_per_run=2).select("shard", "slot").distinct().count() == len(texts())
 
 
+def test_rows_of_neighbouring_partitions_are_shuffled_apart(spark):
+    rows = spark.range(0, 8000, 1, 4).withColumnRenamed("id", "key")
+    place = {r["key"]: (r["shard"], r["slot"]) for r in sharding.shuffle_to_shards(rows, 8).collect()}
+    for ahead in (2000, 4000):
+        pairs = [(place[k], place[k + ahead]) for k in range(8000 - ahead)]
+        for a in (0, 1):
+            for b in (0, 1):
+                assert abs(np.corrcoef([p[a] for p, _ in pairs], [q[b] for _, q in pairs])[0, 1]) < 0.07
+
+
 def test_communication_matrix_follows_the_uniform_shuffle():
     counts = Counter(int(sharding.communication_matrix([3, 2], 2, seed)[0, 0]) for seed in range(4000))
     # Shard 0 takes 3 of 5 rows: C(3, k) C(2, 3 - k) / C(5, 3) of them from the first partition.
@@ -168,6 +178,14 @@ def test_mix_meets_targets(spark):
     assert again == {(r["doc_id"], r["copies"]) for r in found}
 
 
+def test_mix_leaves_other_columns_alone(spark):
+    names = ["row", "_row", "rate", "_rate", "extra", "of", "doc", "chance", "spot"]
+    docs = spark.createDataFrame([(k, 5, f"s{k % 2}", *names) for k in range(20)], ["doc_id", "size", "source", *names])
+    found = mixing.mix(docs)
+    assert found.columns == [*docs.columns, "source_size", "target", "copies"]
+    assert {tuple(r[n] for n in names) for r in found.collect()} == {tuple(names)}
+
+
 def test_targets_reshare_what_small_sources_cannot_take():
     assert mixing.targets([100, 100, 1], [1, 1, 1], 3) == pytest.approx([99, 99, 3])
     assert mixing.targets([0, 0], [1, 2], 3) == [0, 0]
@@ -182,18 +200,42 @@ def test_settling_keeps_words_and_chances():
 
 
 def test_benchmark_items_are_found_through_edits(spark):
-    # Made-up test items: exact, with two changed characters, altered too much, absent, too short.
+    # Made-up test items: exact, with two changed characters, altered too much, absent, part of a word.
     item = prose(500, 40)
     edited = item[:50] + "#" + item[51:120] + item[121:]
     broken = "".join("#" if k % 8 == 0 else c for k, c in enumerate(item))
     rows = [(1, f"before {item.upper()} after", "s"), (2, f"x\n{edited}  y", "s"), (3, broken, "s"), (4, item.replace(" ", "\n "), "s")]
-    items = spark.createDataFrame([(7, item), (8, prose(501, 40)), (9, "lo"), (10, None), (11, ""), (12, item)], "item_id long, text string")
+    items = spark.createDataFrame([(7, item), (8, prose(501, 40)), (9, "l"), (10, None), (11, ""), (12, item)], "item_id long, text string")
     docs = documents(spark, rows + texts())
     held = {(r["id"], r["item"], r["edits"]) for r in decontamination.contaminated(docs, items).collect()}
     assert held == {(d, i, e) for i in (7, 12) for d, e in ((1, 0), (2, 2), (4, 0))}
     assert Counter(r["doc_id"] for r in decontamination.drop_contaminated(docs, items).collect()) == Counter(r[0] for r in rows + texts() if r[0] not in (1, 2, 4)), "all rows of other ids stay"
 
 
+def test_items_are_found_as_by_plain_search(spark):
+    # Made-up texts and items, short ones among them.
+    import random
+
+    pick = random.Random(9)
+    docs = [(k, " ".join(pick.choice(["is", "forty", "two", "(forty", "two)", "a", "twofold", "ka", "Is"]) for _ in range(pick.randint(0, 60))), "s") for k in range(60)]
+    texts_of = [" ".join((t or "").lower().split()) for _, t, _ in docs]
+    items = ["is forty two", "two", "a a", "Forty  two", "old", "two)", *(t[5:5 + pick.randint(40, 70)] for t in texts_of if len(t) > 80)]
+    want = set()
+    for i, item in enumerate(" ".join(x.lower().split()) for x in items):
+        for (key, _, _), text in zip(docs, texts_of, strict=True):
+            edits = len(item) // 20
+            if edits:
+                hit = decontamination.closest(item, text)[0] <= edits
+            else:
+                places = [k for k in range(len(text)) if text.startswith(item, k)]
+                hit = any(not (text[:k][-1:].isalnum() or text[k + len(item) :][:1].isalnum()) for k in places)
+            if hit:
+                want.add((key, i))
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r["id"], r["item"]) for r in decontamination.contaminated(documents(spark, docs), table).collect()}
+    assert found == want and {i for _, i in want} >= {0, 1, 2, 3, 5}
+
+
 def test_edit_distance_matches_the_full_table():
     import random
 

@@ -26,6 +26,29 @@ def test_top_products_match_full_scores(spark):
     assert topk.top_products(table.where("vec_id in (1, 2, 400)"), "id = 1").count() == 1
 
 
+def test_large_products_are_exact(spark):
+    rng = np.random.default_rng(6)
+    vectors = {k: [int(x) for x in rng.integers(10**6, 10**7, 9)] for k in range(60)}
+    table = spark.createDataFrame([(k, [float(x) for x in v]) for k, v in vectors.items()], "vec_id long, embedding array<double>")
+    for r in topk.top_products(table, "id % 10 = 0", scale=16).collect():
+        product = sum(256 * a * b for a, b in zip(vectors[r["query_id"]], vectors[r["vec_id"]], strict=True))
+        better = sum(sum(256 * a * b for a, b in zip(vectors[r["query_id"]], v, strict=True)) > product for k, v in vectors.items() if k != r["query_id"])
+        assert (r["score"], r["rank"]) == (product, better + 1)
+
+
+def test_short_vectors_are_not_scored():
+    rng = np.random.default_rng(7)
+    vectors = rng.integers(-99, 99, (8192, 16)) * np.where(np.arange(8192) < 512, 100, 1)[:, None]
+    first = topk.Search(np.arange(20), vectors[:20], np.eye(16), 5)
+    first.offer(np.arange(8192), vectors)
+    again = topk.Search(np.arange(20), vectors[:20], np.eye(16), 5, first.scores[:, -1])
+    again.offer(np.arange(8192), vectors)
+    assert (first.scores == again.scores).all() and first.scored == again.scored == 20 * 512
+    short = topk.Search(np.arange(20), vectors[:20], np.eye(16), 5, first.scores[:, -1])
+    short.offer(np.arange(512, 8192), vectors[512:])
+    assert short.scored == 0
+
+
 def test_longest_rule_wins(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x", "block"), ("b.a.com", "/x", "allow"), ("a.com", None, "allow"), (None, "/", "block"), ("", "/", "block")], "host string, path string, verdict string")
     want = {
@@ -39,13 +62,26 @@ def test_longest_rule_wins(spark):
         "": ("", "", None, "none"),
         None: ("", "", None, "none"),
     }
-    pages = spark.createDataFrame([(u, "old", 1) for u in want] + [(None, "old", 2)], "url string, rule string, page long")
+    pages = spark.createDataFrame([(u, "old", 1) for u in want] + [(None, "old", 2)], "url string, rule string, best long")
     found = urls.match_rules(pages, rules, otherwise="none").collect()
     assert len(found) == 10
     assert {r["url"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == want
     assert urls.match_rules(pages, rules.limit(0)).where("verdict = 'allow' and rule is null").count() == 10
 
 
+def test_listed_urls_are_found_however_they_are_written(spark):
+    listed = spark.createDataFrame([("https://Example.com",), ("http://a.org/x?q=1#top",), ("http://a.org/x?q=1",), (None,), ("no url",)], "url string")
+    want = {
+        "http://www.example.com:80/": True, "https://user@EXAMPLE.com./#t": True, "http://example.com/x": False, "http://a.org/x": False,
+        "https://a.org:443/x?q=1": True, "http://a.org/X?q=1": False, "http://a.org:8080/x?q=1": False, "": False, "example.com": False, None: False,
+    }
+    pages = spark.createDataFrame([(u, k, "mine") for k, u in enumerate(want)] * 2, "url string, best int, name string")
+    found = urls.match_urls(pages, listed)
+    assert found.columns == ["url", "best", "name", "listed"] and found.count() == 20
+    assert {r["url"]: r["listed"] for r in found.collect()} == want
+    assert urls.match_urls(pages, listed.limit(0)).where("listed").count() == 0
+
+
 def test_filter_never_misses_a_key():
     keys = np.random.default_rng(6).integers(0, 1 << 63, 20_000, dtype=np.uint64)
     bloom = urls.BlockedBloom(300)
