@@ -32,8 +32,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them: repeated, once, or not at all."""
-    mixed = mixing.mix(docs.withColumn("_size", mixing.word_count("text")), size_column="_size")
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count("text").alias("size"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
+    return mixing.mix(packed).select("doc", copies).select("doc.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
