@@ -6,25 +6,25 @@ bits 52-55 resolution, bits 45-51 base cell (0-121), then fifteen 3-bit digits,
 digit 1 in bits 42-44. Digits up to the resolution are 0-6, the rest are 7, and
 below the 12 pentagon base cells the first non-zero digit may not be 1.
 
-Parsing, validity, resolution and parents are integer expressions that run inside
-Spark's generated code. Cell centres need spherical geometry: they are computed by
-a vectorised NumPy kernel that follows the published H3 algorithm (digits to
-face-centred IJK coordinates, overage onto neighbouring faces, inverse gnomonic
-projection). ``with_centroids`` decodes only the *distinct* cells of a frame and
-joins the result back, so each cell is decoded once however many rows name it.
+All of it is column expressions. A centre is found by walking the digits over the face of
+the icosahedron that the base cell lies on, crossing to the next face where the walk leaves
+it, and projecting the place onto the globe. ``with_centroids`` does so for the *distinct*
+cells of a frame and joins the result back, so each cell is decoded once however many rows
+name it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# --- Spark-side index arithmetic -------------------------------------------------
+# --- Index arithmetic ------------------------------------------------------------
 
 PENTAGON_BASE_CELLS = [4, 14, 24, 38, 49, 58, 63, 72, 83, 97, 107, 117]
 
@@ -102,7 +102,7 @@ def to_hex(idx: Column) -> Column:
     return F.lower(F.hex(idx))
 
 
-# --- Cell centres: a NumPy kernel over arrays of indexes -------------------------
+# --- Cell centres ----------------------------------------------------------------
 
 # Centres of the 20 icosahedron faces as (latitude, longitude) in radians.
 FACE_CENTER_GEO = np.array(
@@ -215,222 +215,123 @@ FACE_NEIGHBORS = {
     19: ((15, (2, 0, 2), 1), (18, (2, 2, 0), 5), (14, (0, 2, 2), 3)),
 }
 
+#: Length of a resolution-0 step on the plane that touches the globe at a face's centre.
 RES0_U_GNOMONIC = 0.38196601125010500003
+#: Turn of the grids of odd resolutions.
 AP7_ROT_RADS = 0.333473172251832115336090755351601070065900389
-SQRT7 = math.sqrt(7.0)
-SQRT3_2 = math.sqrt(3.0) / 2.0
-EPSILON = 1e-16
-
-# IJK unit vector of each digit: center, k, j, jk, i, ik, ij.
-_UNIT = np.array([[0, 0, 0], [0, 0, 1], [0, 1, 0], [0, 1, 1], [1, 0, 0], [1, 0, 1], [1, 1, 0]], dtype=np.int64)
-# Digit rotated 60 degrees clockwise.
-_ROT_CW = np.array([0, 3, 6, 2, 5, 1, 4, 7], dtype=np.int64)
-_IS_PENT = np.zeros(122, dtype=bool)
-_IS_PENT[PENTAGON_BASE_CELLS] = True
-
-
-def _normalize(ijk: np.ndarray) -> np.ndarray:
-    ijk = ijk.copy()
-    for a in range(3):
-        neg = ijk[:, a] < 0
-        if neg.any():
-            d = ijk[neg, a].copy()
-            for b in range(3):
-                if b != a:
-                    ijk[neg, b] -= d
-            ijk[neg, a] = 0
-    m = ijk.min(axis=1)
-    return ijk - m[:, None]
-
-
-def _apply(ijk: np.ndarray, vi, vj, vk) -> np.ndarray:
-    out = ijk[:, 0:1] * np.array(vi) + ijk[:, 1:2] * np.array(vj) + ijk[:, 2:3] * np.array(vk)
-    return _normalize(out)
-
-
-def _down_ap7(ijk):  # aperture 7, counter-clockwise (Class III)
-    return _apply(ijk, (3, 0, 1), (1, 3, 0), (0, 1, 3))
-
-
-def _down_ap7r(ijk):  # aperture 7, clockwise (Class II)
-    return _apply(ijk, (3, 1, 0), (0, 3, 1), (1, 0, 3))
-
-
-def _rot60ccw(ijk):
-    return _apply(ijk, (1, 1, 0), (0, 1, 1), (1, 0, 1))
-
-
-def _rot60cw(ijk):
-    return _apply(ijk, (1, 0, 1), (1, 1, 0), (0, 1, 1))
-
-
-def _round_half_away(x: np.ndarray) -> np.ndarray:
-    return np.where(x >= 0, np.floor(x + 0.5), -np.floor(-x + 0.5)).astype(np.int64)
-
-
-def _up_ap7r_exact(ijk):
-    i = ijk[:, 0] - ijk[:, 2]
-    j = ijk[:, 1] - ijk[:, 2]
-    ni = _round_half_away((2 * i + j) / 7.0)
-    nj = _round_half_away((3 * j - i) / 7.0)
-    return _normalize(np.stack([ni, nj, np.zeros_like(ni)], axis=1))
-
-
-def _adjust_overage(face, ijk, res_cii, pent_leading4):
-    """One step of moving Class II coordinates that lie past a face edge onto the neighbour."""
-    max_dim = 2 * 7 ** (res_cii // 2)
-    unit = 7 ** (res_cii // 2)
-    over = ijk.sum(axis=1) > max_dim
-    if not over.any():
-        return face, ijk, over
-    home, face = face, face.copy()
-    ijk = ijk.copy()
-    k_pos, j_pos = ijk[:, 2] > 0, ijk[:, 1] > 0
-    quad = np.where(k_pos, np.where(j_pos, 2, 1), 0)  # 0 ij, 1 ki, 2 jk
-    # Pentagons with a leading 4 digit skip the missing k-axes subsequence.
-    fix = over & (quad == 1) & pent_leading4
-    if fix.any():
-        origin = np.array([max_dim, 0, 0])
-        ijk[fix] = _rot60cw(ijk[fix] - origin) + origin
-    for f in np.unique(home[over]):
-        for q in range(3):
-            sel = over & (home == f) & (quad == q)
-            if not sel.any():
-                continue
-            nf, tr, rot = FACE_NEIGHBORS[int(f)][q]
-            c = ijk[sel]
-            for _ in range(rot):
-                c = _rot60ccw(c)
-            c = _normalize(c + np.array(tr) * unit)
-            ijk[sel] = c
-            face[sel] = nf
-    return face, ijk, over
-
-
-def _to_geo(face, ijk, res):
-    i = (ijk[:, 0] - ijk[:, 2]).astype(float)
-    j = (ijk[:, 1] - ijk[:, 2]).astype(float)
-    x = i - 0.5 * j
-    y = j * SQRT3_2
-    r = np.hypot(x, y)
-    theta = np.arctan2(y, x)
-    r = r / SQRT7**res
-    r = np.arctan(r * RES0_U_GNOMONIC)
-    if res % 2 == 1:
-        theta = np.mod(theta + AP7_ROT_RADS, 2 * np.pi)
-    az = np.mod(FACE_AXIS_AZ_I[face] - theta, 2 * np.pi)
-    lat0, lng0 = FACE_CENTER_GEO[face, 0], FACE_CENTER_GEO[face, 1]
-    sinlat = np.clip(np.sin(lat0) * np.cos(r) + np.cos(lat0) * np.sin(r) * np.cos(az), -1.0, 1.0)
-    lat = np.arcsin(sinlat)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        sinlon = np.clip(np.sin(az) * np.sin(r) / np.cos(lat), -1.0, 1.0)
-        coslon = np.clip((np.cos(r) - np.sin(lat0) * np.sin(lat)) / np.cos(lat0) / np.cos(lat), -1.0, 1.0)
-    lng = lng0 + np.arctan2(sinlon, coslon)
-    north = az < EPSILON
-    south = np.abs(az - np.pi) < EPSILON
-    lat = np.where(north, lat0 + r, np.where(south, lat0 - r, lat))
-    lng = np.where(north | south, lng0, lng)
-    at_center = r < EPSILON
-    lat = np.where(at_center, lat0, lat)
-    lng = np.where(at_center, lng0, lng)
-    pole = np.abs(np.abs(lat) - np.pi / 2) < EPSILON
-    lng = np.where(pole, 0.0, lng)
-    lng = np.mod(lng + np.pi, 2 * np.pi) - np.pi
-    return lat, lng
-
-
-def _digits(idx: np.ndarray, res: int) -> np.ndarray:
-    return np.stack([(idx >> ((15 - r) * 3)) & 7 for r in range(1, res + 1)], axis=1) if res else np.zeros((len(idx), 0), np.int64)
-
-
-def _centres_at_res(idx: np.ndarray, res: int):
-    bc = (idx >> 45) & 0x7F
-    digits = _digits(idx, res)
-    pent = _IS_PENT[bc]
-    if res:
-        first = np.zeros(len(idx), dtype=np.int64)
-        for r in range(res - 1, -1, -1):
-            first = np.where(digits[:, r] != 0, digits[:, r], first)
-        rot = pent & (first == 5)
-        if rot.any():
-            digits[rot] = _ROT_CW[digits[rot]]
-            first = np.where(rot, _ROT_CW[first], first)
-        leading4 = pent & (first == 4)
-    else:
-        leading4 = np.zeros(len(idx), dtype=bool)
-    home = BASE_CELL_HOME[bc]
-    face = home[:, 0].copy()
-    ijk = home[:, 1:].copy()
-    possible = pent | ~((res == 0) | (ijk.sum(axis=1) == 0))
-    for r in range(1, res + 1):
-        ijk = _down_ap7(ijk) if r % 2 == 1 else _down_ap7r(ijk)
-        ijk = _normalize(ijk + _UNIT[digits[:, r - 1]])
-    if res and possible.any():
-        sel = possible
-        f, c = face[sel], ijk[sel]
-        orig = c.copy()
-        res_cii = res
-        if res % 2 == 1:
-            c = _down_ap7r(c)
-            res_cii = res + 1
-        f2, c2, moved = _adjust_overage(f, c, res_cii, leading4[sel])
-        p = pent[sel]
-        again = moved & p
-        while again.any():
-            f3, c3, m3 = _adjust_overage(f2[again], c2[again], res_cii, np.zeros(again.sum(), dtype=bool))
-            f2[again], c2[again] = f3, c3
-            idx_again = np.flatnonzero(again)
-            again = np.zeros_like(again)
-            again[idx_again[m3]] = True
-        if res % 2 == 1:
-            c2 = np.where(moved[:, None], _up_ap7r_exact(c2), orig)
-        else:
-            c2 = np.where(moved[:, None], c2, orig)
-        face[sel] = np.where(moved, f2, f)
-        ijk[sel] = c2
-    return _to_geo(face, ijk, res)
-
-
-def is_valid_array(idx: np.ndarray) -> np.ndarray:
-    """NumPy twin of ``is_valid_cell`` for int64 arrays (negative means invalid)."""
-    idx = idx.astype(np.int64)
-    ok = idx >= 0
-    ok &= ((idx >> 59) & 0xF) == 1
-    ok &= ((idx >> 56) & 0x7) == 0
-    bc = (idx >> 45) & 0x7F
-    ok &= bc < 122
-    res = (idx >> 52) & 0xF
-    first = np.zeros(len(idx), dtype=np.int64)
-    for r in range(15, 0, -1):
-        d = (idx >> ((15 - r) * 3)) & 7
-        inside = r <= res
-        ok &= np.where(inside, d < 7, d == 7)
-        first = np.where(inside & (d != 0), d, first)
-    ok &= ~(_IS_PENT[np.clip(bc, 0, 121)] & (first == 1))
-    return ok
+
+# Places on a face are (a, b): steps along the i and j axes, where a step along k undoes one along each.
+#: The step of each digit: centre, k, j, jk, i, ik, ij; 7 is none.
+_STEP_A, _STEP_B = (0, -1, 0, -1, 1, 0, 1, 0), (0, -1, 1, 0, 0, -1, 1, 0)
+#: Each digit turned by 60 degrees clockwise.
+_TURNED = (0, 3, 6, 2, 5, 1, 4, 7)
+_HOME = [[row[0], row[1] - row[3], row[2] - row[3]] for row in BASE_CELL_HOME.tolist()]
+
+
+def _edges() -> list[list[int]]:
+    """For each face and edge (ij, ki, jk): the face beyond, the turn onto it as a matrix, and the shift."""
+    out = []
+    for edges in FACE_NEIGHBORS.values():
+        for face, (i, j, k), turns in edges:
+            (p, q), (r, s) = (1, 0), (0, 1)
+            for _ in range(turns):
+                p, q, r, s = p - r, q - s, p, q
+            out.append([face, p, q, r, s, i - k, j - k])
+    return out
+
+
+def _frames() -> list[list[float]]:
+    """For each face: the direction of its centre, and those of a step east and north of the i axis."""
+    out = []
+    for (lat, lng), turn in zip(FACE_CENTER_GEO, FACE_AXIS_AZ_I, strict=True):
+        centre = np.array([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
+        north = np.array([-np.sin(lat) * np.cos(lng), -np.sin(lat) * np.sin(lng), np.cos(lat)])
+        east = np.array([-np.sin(lng), np.cos(lng), 0.0])
+        out.append([float(x) for x in (*centre, *(np.cos(turn) * north + np.sin(turn) * east), *(np.sin(turn) * north - np.cos(turn) * east))])
+    return out
+
+
+@lru_cache
+def _sql(values: tuple) -> str:
+    return f"array({', '.join(f'{v!r}D' if isinstance(v, float) else str(v) for v in values)})"
 
 
-def cell_centres(idx: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Latitude and longitude in degrees of each valid index's centre; NaN where invalid."""
-    idx = np.asarray(idx, dtype=np.int64)
-    lat = np.full(len(idx), np.nan)
-    lng = np.full(len(idx), np.nan)
-    valid = is_valid_array(idx)
-    res = (idx >> 52) & 0xF
-    for r in np.unique(res[valid]):
-        sel = valid & (res == r)
-        la, ln = _centres_at_res(idx[sel], int(r))
-        lat[sel], lng[sel] = np.degrees(la), np.degrees(ln)
-    return lat, lng
+def _listed(table: list[list], column: int, row: Column) -> Column:
+    return F.expr(_sql(tuple(r[column] for r in table)))[row]
 
 
-_CENTRE_SCHEMA = T.StructType([T.StructField("lat", T.DoubleType()), T.StructField("lng", T.DoubleType())])
+def _place(a: Column, b: Column, **more: Column) -> Column:
+    return F.struct(a.cast("long").alias("a"), b.cast("long").alias("b"), *[c.alias(name) for name, c in more.items()])
 
 
-@F.pandas_udf(_CENTRE_SCHEMA)
-def _centre_udf(idx: pd.Series) -> pd.DataFrame:
-    lat, lng = cell_centres(idx.to_numpy())
-    return pd.DataFrame({"lat": lat, "lng": lng}).replace({np.nan: None})
+def _finer(at: Column, odd: Column) -> Column:
+    """The same place on the grid of the next resolution, which is odd or not."""
+    a, b = at["a"], at["b"]
+    return _place(F.when(odd, 2 * a + b).otherwise(3 * a - b), F.when(odd, 3 * b - a).otherwise(a + 2 * b), lead=at["lead"])
+
+
+def _walked(idx: Column) -> Column:
+    """Where the digits of an index lead from its base cell, on the base cell's face."""
+    home, res = base_cell(idx), resolution(idx)
+
+    def step(at: Column, r: Column) -> Column:
+        digit = F.call_function("shiftright", idx, (15 - r) * 3).bitwiseAND(F.lit(7)).cast("int")
+        digit = F.when(at["lead"] == 5, F.expr(_sql(_TURNED))[digit]).otherwise(digit)
+        finer = _finer(at, r % 2 == 1)
+        return _place(finer["a"] + F.expr(_sql(_STEP_A))[digit], finer["b"] + F.expr(_sql(_STEP_B))[digit], lead=at["lead"])
+
+    levels = F.when(res > 0, F.sequence(F.lit(1), res)).otherwise(F.array().cast("array<int>"))
+    # The first digit matters below pentagons only, which lack a sector.
+    lead = F.when(home.isin(PENTAGON_BASE_CELLS), _first_nonzero_digit(idx)).otherwise(F.lit(0)).cast("int")
+    return F.aggregate(levels, _place(_listed(_HOME, 1, home), _listed(_HOME, 2, home), lead=lead), step)
+
+
+def _on_its_face(idx: Column, at: Column) -> Column:
+    """Carry a place that lies beyond its face's edge over to the next face; on even grids.
+
+    Cells around a pentagon may have to cross several edges.
+    """
+    res, home = resolution(idx), base_cell(idx)
+    unit = F.pow(F.lit(7.0), F.floor((res + 1) / 2)).cast("long")
+    pentagon, edges = home.isin(PENTAGON_BASE_CELLS), _edges()
+
+    def cross(at: Column, turn: Column) -> Column:
+        a, b = at["a"], at["b"]
+        low = F.least(a, b, F.lit(0).cast("long"))
+        beyond = (res > 0) & (a + b - 3 * low > 2 * unit) & ((turn == 1) | (pentagon & at["moved"]))
+        edge = F.when(low == 0, 0).when(b > low, 2).otherwise(1)
+        # Below a pentagon, digits that lead off with a 4 skip the sector that it lacks.
+        skips = (turn == 1) & (edge == 1) & (at["lead"] == 4)
+        a, b = F.when(skips, b + 2 * unit).otherwise(a), F.when(skips, b - a + 2 * unit).otherwise(b)
+        p, q, r, s, i, j = (_listed(edges, k, at["face"] * 3 + edge) for k in range(1, 7))
+        over = _place(p * a + q * b + i * unit, r * a + s * b + j * unit, lead=at["lead"], face=_listed(edges, 0, at["face"] * 3 + edge), moved=F.lit(True))
+        return F.when(beyond, over).otherwise(_place(at["a"], at["b"], lead=at["lead"], face=at["face"], moved=F.lit(False)))
+
+    return F.aggregate(F.lit([1, 2, 3, 4, 5]), _place(at["a"], at["b"], lead=at["lead"], face=_listed(_HOME, 0, home), moved=F.lit(False)), cross)
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is worked out once, however often it is used there."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _centre(idx: Column, at: Column) -> Column:
+    """Latitude and longitude, in degrees, of a place on its face's even grid."""
+    scale = RES0_U_GNOMONIC / F.pow(F.lit(7.0), F.floor((resolution(idx) + 1) / 2))
+    east, north = (at["a"] - at["b"] / 2) * scale, at["b"] * (math.sqrt(3) / 2) * scale
+    frames = _frames()
+    axes = [(_listed(frames, k, at["face"]) + east * _listed(frames, k + 3, at["face"]) + north * _listed(frames, k + 6, at["face"])).alias(name) for k, name in enumerate("xyz")]
+    return _let(F.struct(*axes), lambda p: F.struct(F.degrees(F.atan2(p["z"], F.hypot(p["x"], p["y"]))).alias("lat"), F.degrees(F.atan2(p["y"], p["x"])).alias("lng")))
+
+
+def centre(idx: Column) -> Column:
+    """The centre of a cell as a struct of ``lat`` and ``lng``, in degrees; NULL if the index isn't valid."""
+
+    def even(at: Column) -> Column:
+        return F.when(resolution(idx) % 2 == 1, _finer(at, F.lit(False))).otherwise(at)
+
+    found = _let(_walked(idx), lambda at: _let(even(at), lambda at: _let(_on_its_face(idx, at), lambda at: _centre(idx, at))))
+    return F.when(is_valid_cell(idx), found)
 
 
 def centroid_table(cells: DataFrame, col: str = "cell") -> DataFrame:
@@ -438,18 +339,13 @@ def centroid_table(cells: DataFrame, col: str = "cell") -> DataFrame:
 
     Only distinct texts are decoded; invalid text gives ``valid = false`` and NULLs.
     """
+
+    def decoded(idx: Column) -> Column:
+        valid = is_valid_cell(idx)
+        return F.struct(valid.alias("valid"), F.when(valid, resolution(idx)).alias("resolution"), centre(idx).alias("centre"))
+
     d = cells.select(F.col(col).alias("cell")).where(F.col("cell").isNotNull()).distinct()
-    d = d.withColumn("_idx", parse_index(F.col("cell")))
-    d = d.withColumn("valid", is_valid_cell(F.col("_idx")))
-    # With NULLs among them, pandas would turn the indexes into floats and lose their last digits.
-    d = d.withColumn("_c", _centre_udf(F.coalesce(F.col("_idx"), F.lit(-1))))
-    return d.select(
-        "cell",
-        "valid",
-        F.when(F.col("valid"), resolution(F.col("_idx"))).alias("resolution"),
-        F.col("_c.lat").alias("lat"),
-        F.col("_c.lng").alias("lng"),
-    )
+    return d.withColumn("_c", _let(parse_index(F.col("cell")), decoded)).select("cell", "_c.valid", "_c.resolution", "_c.centre.lat", "_c.centre.lng")
 
 
 def with_centroids(df: DataFrame, col: str) -> DataFrame:

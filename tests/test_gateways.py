@@ -11,9 +11,9 @@ import pandas as pd
 import pytest
 
 from ledgerframe import jobs
-from ledgerframe.functions.h3 import cell_centres
 from ledgerframe.plans import gateways
 from ledgerframe.sources import partitions
+from tests.cells import centres, xyz
 from tests.compare import assert_same_rows, spark_rows
 
 SEC = "1Wh4bh"
@@ -28,6 +28,13 @@ def real(rewards):
     return rewards[rewards["gateway"].notna() & (rewards["gateway"] != SEC)]
 
 
+def valid_cells(spark, texts):
+    """The number and centre of each text that is a valid cell, in either case."""
+    numbers = {t: int(t, 16) for t in set(texts) if t and len(t) <= 16 and all(c in "0123456789abcdefABCDEF" for c in t)}
+    places = xyz(*centres(spark, list(numbers.values())))
+    return {t: (n, place) for (t, n), place in zip(numbers.items(), places, strict=True) if not np.isnan(place).any()}
+
+
 def rewards_frame(spark, rows):
     """Rewards (account, gateway, time, amount) under the table's own columns."""
     return spark.createDataFrame([(t // 60, t, "tx", a, g, n) for a, g, t, n in rows], "block long, time long, transaction_hash string, account string, gateway string, amount long")
@@ -40,22 +47,18 @@ def test_moves_and_earnings_around_them(spark, request, folder_fixture):
     stamps = dict(zip(*table(folder, "blocks")[["height", "timestamp"]].to_numpy().T, strict=True))
     owners = dict(zip(*table(folder, "gateway_inventory")[["address", "owner"]].to_numpy().T, strict=True))
     paid = {g: (x["time"].to_numpy(), x["amount"].to_numpy()) for g, x in real(table(folder, "rewards")).groupby("gateway")}
+    valid = valid_cells(spark, places["location"])
     want = defaultdict(lambda: [set(), 0, 0.0, 0, 0])
     for gateway, rows in places.groupby("address", sort=False):
-        cells = []
-        for block, text in zip(rows["block"], rows["location"], strict=True):
-            if text and all(c in "0123456789abcdefABCDEF" for c in text) and len(text) <= 16 and not math.isnan(cell_centres(np.array([int(text, 16)]))[0][0]):
-                cells.append((block, int(text, 16)))
-        for (_, old), (block, new) in zip(cells, cells[1:], strict=False):
+        cells = [(block, *valid[text]) for block, text in zip(rows["block"], rows["location"], strict=True) if text in valid]
+        for (_, old, start), (block, new, end) in zip(cells, cells[1:], strict=False):
             if old == new or block not in stamps:
                 continue
             at = pd.Timestamp(stamps[block]).timestamp()
-            lat, lng = np.radians(cell_centres(np.array([old, new])))
-            points = np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)])
             row = want[owners.get(gateway), dt.datetime.fromtimestamp(at, dt.timezone.utc).date().replace(day=1)]
             row[0].add(gateway)
             row[1] += 1
-            row[2] += 6371.0088 * 2 * math.asin(min(1, np.linalg.norm(points[:, 0] - points[:, 1]) / 2))
+            row[2] += 6371.0088 * 2 * math.asin(min(1, np.linalg.norm(start - end) / 2))
             time, amount = paid.get(gateway, (np.zeros(0), np.zeros(0)))
             row[3] += int(amount[(time >= at - 7 * DAY) & (time < at)].sum())
             row[4] += int(amount[(time >= at) & (time < at + 7 * DAY)].sum())
@@ -138,9 +141,11 @@ def test_heavy_regions_take_their_rewards_out_of_larger_ones(spark, request, fol
     folder = request.getfixturevalue(folder_fixture)
     totals = real(table(folder, "rewards")).groupby("gateway")["amount"].sum()
     rest = defaultdict(int)
-    for gateway, text in table(folder, "gateway_inventory")[["address", "location_hex"]].to_numpy():
-        if text and all(c in "0123456789abcdefABCDEF" for c in text) and not math.isnan(cell_centres(np.array([int(text, 16)]))[0][0]):
-            rest[int(text, 16)] += int(totals.get(gateway, 0))
+    inventory = table(folder, "gateway_inventory")
+    valid = valid_cells(spark, inventory["location_hex"])
+    for gateway, text in inventory[["address", "location_hex"]].to_numpy():
+        if text in valid:
+            rest[valid[text][0]] += int(totals.get(gateway, 0))
     total, want = sum(rest.values()), []
     for res in range(8, -1, -1):
         after = defaultdict(int)

@@ -6,42 +6,23 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import h3
 from ledgerframe.plans import hotspots
+from tests.cells import centres, make, xyz
 
 
-def make(bc, res, digits=()):
-    v = (1 << 59) | (res << 52) | (bc << 45)
-    for r in range(1, 16):
-        v |= (digits[r - 1] if r <= res else 7) << ((15 - r) * 3)
-    return v
-
-
-def xyz(lat, lng):
-    la, ln = np.radians(lat), np.radians(lng)
-    return np.stack([np.cos(la) * np.cos(ln), np.cos(la) * np.sin(ln), np.sin(la)], -1)
-
-
-def test_published_reference_cells():
-    lat, lng = h3.cell_centres(np.array([int("8928308280fffff", 16), int("85283473fffffff", 16)]))
+def test_published_reference_cells(spark):
+    lat, lng = centres(spark, [int("8928308280fffff", 16), int("85283473fffffff", 16)])
     assert lat[0] == pytest.approx(37.77670234943567, abs=1e-9) and lng[0] == pytest.approx(-122.41845932318311, abs=1e-9)
     assert lat[1] == pytest.approx(37.34579337536848, abs=1e-9) and lng[1] == pytest.approx(-121.97637597255124, abs=1e-9)
 
 
-def test_a_cell_has_the_same_centre_in_any_company():
-    rng = np.random.default_rng(8)
-    cells = np.array([make(int(b), 7, rng.integers(2, 7, 15)) for b in rng.integers(0, 122, 1500)])
-    together = np.stack(h3.cell_centres(cells), 1)
-    alone = np.array([np.stack(h3.cell_centres(cells[k : k + 1]), 1)[0] for k in range(len(cells))])
-    assert np.abs(together - alone).max() < 1e-9
-
-
 def test_centres_stay_exact_beside_unreadable_cells(spark):
     cells = spark.createDataFrame([("8928308280fffff",), ("unknown",), ("",), (None,)], "cell string").coalesce(1)
     found = {r["cell"]: r["lat"] for r in h3.centroid_table(cells).coalesce(1).collect()}
     assert found == {"8928308280fffff": pytest.approx(37.77670234943567, abs=1e-9), "unknown": None, "": None}
 
 
-def test_base_cells_tile_the_sphere_in_latitude_order():
-    lat, lng = h3.cell_centres(np.array([make(b, 0) for b in range(122)]))
+def test_base_cells_tile_the_sphere_in_latitude_order(spark):
+    lat, lng = centres(spark, [make(b, 0) for b in range(122)])
     assert np.all(np.diff(lat) <= 1e-9)
     p = xyz(lat, lng)
     d = np.degrees(np.arccos(np.clip(p @ p.T, -1, 1)))
@@ -51,29 +32,26 @@ def test_base_cells_tile_the_sphere_in_latitude_order():
         assert np.sum(d[pent] < 17.0) == 5
 
 
-def test_children_surround_parent_across_faces():
+def test_children_surround_parent_across_faces(spark):
     rng = np.random.default_rng(3)
-    for _ in range(2000):
-        bc, res = int(rng.integers(0, 122)), int(rng.integers(0, 9))
+    families = []
+    for _ in range(4000):
+        bc, res = int(rng.integers(0, 122)), int(rng.integers(0, 14))
         digits = rng.integers(0, 7, size=15)
         if bc in h3.PENTAGON_BASE_CELLS and res:
             digits[:res] = np.where(digits[:res] == 1, 2, digits[:res])
-        kids = []
-        for d in range(7):
-            dd = digits.copy()
-            dd[res] = d
-            kids.append(make(bc, res + 1, dd))
-        kids = np.array(kids)
-        kids = kids[h3.is_valid_array(kids)]
-        lat, lng = h3.cell_centres(np.concatenate([[make(bc, res, digits)], kids]))
-        p = xyz(lat, lng)
-        assert np.linalg.norm(p[1] - p[0]) < 1e-12
-        ring = np.linalg.norm(p[2:] - p[0], axis=1)
-        assert ring.max() / ring.min() < 1.3
-
-
-def test_fixture_cells_share_centres():
-    a = h3.cell_centres(np.array([int("8828308281fffff", 16), int("8c28308280001ff", 16)]))
+        families.append([make(bc, res, digits), *(make(bc, res + 1, [*digits[:res], d]) for d in range(7))])
+    places = xyz(*centres(spark, np.ravel(families))).reshape(len(families), 8, 3)
+    for (parent, centre, *ring), family in zip(places, families, strict=True):
+        assert np.linalg.norm(centre - parent) < 1e-12
+        away = np.linalg.norm(np.array(ring) - parent, axis=1)
+        # Below a pentagon one child is missing.
+        assert np.isnan(away).sum() == (np.nanmax(away) > 0 and any(np.isnan(away)))
+        assert np.nanmax(away) / np.nanmin(away) < 1.3, f"{family[0]:x}"
+
+
+def test_fixture_cells_share_centres(spark):
+    a = centres(spark, [int("8828308281fffff", 16), int("8c28308280001ff", 16)])
     assert a[0][0] == pytest.approx(a[0][1], abs=1e-9) and a[1][0] == pytest.approx(a[1][1], abs=1e-9)
 
 
@@ -104,8 +82,6 @@ def test_validity(spark, text, valid):
     df = spark.createDataFrame([(text,)], "s string")
     got = df.select(h3.is_valid_cell(h3.parse_index(F.col("s"))).alias("v")).first()["v"]
     assert got is valid
-    if text.strip() == text and text and all(c in "0123456789abcdefABCDEF" for c in text) and len(text) <= 16:
-        assert bool(h3.is_valid_array(np.array([int(text, 16) if int(text, 16) < 2**63 else -1]))[0]) is valid
 
 
 def test_parent_text(spark):
@@ -115,7 +91,7 @@ def test_parent_text(spark):
     idx = h3.parse_index(F.col("s"))
     row = df.select(*[h3.to_hex(h3.parent(idx, F.lit(r))).alias(str(r)) for r in want]).first()
     assert {r: row[str(r)] for r in want} == want
-    lat, lng = h3.cell_centres(np.array([v, int(want[8], 16)]))
+    lat, lng = centres(spark, [v, int(want[8], 16)])
     assert abs(lat[0] - lat[1]) < 0.01 and abs(lng[0] - lng[1]) < 0.01
 
 
@@ -125,7 +101,7 @@ def test_crowding_counts_gateways_across_seams_of_the_map(spark):
     texts = [f"{c:x}" for c in made[:398]] + [f"{made[0]:X}", f"{made[1]:x}"]
     rows = [(f"g{k}", t) for k, t in enumerate(texts)] + [("lost", None), ("wrong", "unknown"), ("bad", "8c28308280001f7")]
     inventory = spark.createDataFrame(rows, "address string, location string")
-    points = xyz(*h3.cell_centres(np.array([int(t, 16) for t in texts])))
+    points = xyz(*centres(spark, [int(t, 16) for t in texts]))
     metres = 2 * hotspots.EARTH_RADIUS * np.arcsin(np.minimum(1, np.linalg.norm(points[:, None] - points[None], axis=2) / 2))
     np.fill_diagonal(metres, np.inf)
     for radius in (0.0, 700_000.0, 3e7):
