@@ -1,10 +1,10 @@
 """A maximum-entropy language model over hashed features, and the scores it gives texts.
 
-The next word's class is predicted from the words before it, with a softmax over the
-sum of feature weights: the previous word, the two before it on their own (skips), and the
-last two together (a trigram). Within its class a word has its smoothed share. Words are
-known by a 64-bit hash, and stand in features by a hash of their ending; classes gather
-endings that keep similar company. The end of a text is a token with its own class.
+The next word is predicted from the words before it in three steps: its class, its group of words within
+the class, and the word in its group. The first two are softmaxes over the sum of feature weights: the
+previous word, the two before it on their own (skips), and the last two together (a trigram), each
+hashed whole. In its group, of a few words, a word has its smoothed share. Classes gather word endings
+that keep similar company. The end of a text is a token with its own class.
 """
 
 from __future__ import annotations
@@ -22,13 +22,16 @@ from ledgerframe.llm.storage import block_count, combined, materialise
 
 SLOTS = 2048
 END, END_NAME = SLOTS, np.uint64(0x5EED0FE17D0FE17D)
-PAIRS = 4096
-FEATURES = 3 * (SLOTS + 1) + PAIRS
 #: Word companions are counted under this many hashed neighbours.
 COMPANY = 128
-CLASSES = 16
+CLASSES, GROUPS = 16, 32
+#: Rows of weights, for as many different words; more words share them.
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 16
 BATCH = 1 << 14
+RATE = 0.1
 BLOCK_BYTES = 8 << 20
+#: A word's code: its ending's slot, and as many bits of its hash.
+NAME_BITS = 20
 
 
 @dataclass
@@ -39,6 +42,10 @@ class Tokens:
     slot: np.ndarray
     row: np.ndarray
 
+    @property
+    def code(self) -> np.ndarray:
+        return (self.slot << NAME_BITS | (self.name & np.uint64((1 << NAME_BITS) - 1)).astype(np.int64)).astype(np.uint32)
+
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     data, rows = tx.lower(data), len(offsets) - 1
@@ -51,18 +58,33 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> Tokens:
     return Tokens(name, slot, of)
 
 
-def features(slot: np.ndarray) -> np.ndarray:
-    """The four features of each token, from the tokens before it in its text."""
-    ended = np.flatnonzero(slot == END)
-    since = np.arange(len(slot)) - np.r_[0, ended + 1][np.searchsorted(ended, np.arange(len(slot)))]
-    one, two, three = (np.where(since >= k, np.r_[np.full(k, END), slot[: max(0, len(slot) - k)]][: len(slot)], END) for k in (1, 2, 3))
-    pair = (one * 40503 + two * 2654435 >> 3) % PAIRS
-    return np.stack([one, SLOTS + 1 + two, 2 * (SLOTS + 1) + three, 3 * (SLOTS + 1) + pair])
+def slot_of(code: np.ndarray) -> np.ndarray:
+    return (code >> np.uint32(NAME_BITS)).astype(np.int64)
+
+
+def group_of(code: np.ndarray) -> np.ndarray:
+    return (code % np.uint32(GROUPS)).astype(np.int64)
+
+
+def contexts(code: np.ndarray) -> np.ndarray:
+    """The four features of each token, hashed to 64 bits, from the tokens before it in its text."""
+    last = np.uint64(END << NAME_BITS)
+    ended = np.flatnonzero(slot_of(code) == END)
+    since = np.arange(len(code)) - np.r_[0, ended + 1][np.searchsorted(ended, np.arange(len(code)))]
+    wide = np.r_[np.full(3, last), code.astype(np.uint64)]
+    one, two, three = (np.where(since >= k, wide[3 - k : len(wide) - k], last) for k in (1, 2, 3))
+    return np.stack([(x << np.uint64(3)) + np.uint64(k) for k, x in enumerate((one, two, three, one * np.uint64(0x9E3779B97F4A7C15) ^ two << np.uint64(20)))]) * np.uint64(0xD6E8FEB86659FD93 | 1)
 
 
-def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
-    """Chances of each class (columns) for tokens with these features."""
-    scores = weights[found[0]]
+def rows_of(found: np.ndarray, rows: int, own: np.ndarray | int = 0) -> np.ndarray:
+    """The row of weights for each feature, which in the second step depends on the word's class."""
+    mixed = (found ^ found >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(own, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return (mixed >> np.uint64(40)) % np.uint64(rows)
+
+
+def chances(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
+    """Chances of each outcome (columns) for tokens with these rows of weights."""
+    scores = weights[found[0]] + bias
     for f in found[1:]:
         scores += weights[f]
     scores -= scores.max(1, keepdims=True)
@@ -71,15 +93,17 @@ def class_chances(weights: np.ndarray, found: np.ndarray) -> np.ndarray:
     return scores
 
 
-def learn(weights: np.ndarray, past: np.ndarray, found: np.ndarray, label: np.ndarray, rate: float = 0.3) -> None:
+def learn(weights: np.ndarray, past: np.ndarray, bias: np.ndarray, found: np.ndarray, label: np.ndarray, rate: float) -> None:
     """One gradient step on a batch, in place; ``past`` sums the squares of former slopes."""
-    wrong = class_chances(weights, found)
+    if not len(label):
+        return
+    wrong = chances(weights, bias, found)
     wrong[np.arange(len(label)), label] -= 1
     for f in found:
-        order = np.argsort(f.astype(np.int16), kind="stable")
+        order = np.argsort(f.astype(np.uint16), kind="stable")
         own = f[order]
         first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-        slope = np.add.reduceat(wrong[order], first, axis=0) / len(label)
+        slope = np.add.reduceat(wrong[order], first, axis=0)
         at = own[first]
         past[at] += slope**2
         weights[at] -= rate * slope / np.sqrt(past[at])
@@ -103,22 +127,45 @@ def group_endings(company: np.ndarray, classes: int, rounds: int = 25) -> np.nda
 
 @dataclass
 class Model:
-    """Weights, the class of each slot, and per class the words and tokens learned from."""
+    """The class of each slot; per class and group the tokens and words learned from; and the
+    weights of both steps."""
 
-    weights: np.ndarray
     classes: np.ndarray
-    class_tokens: np.ndarray
-    class_words: np.ndarray
-
-    def score(self, slot: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """log10 chance of each token; all unknown words of a class are one word."""
-        found, own = features(slot), self.classes[slot]
-        chance = np.concatenate([class_chances(self.weights, found[:, at : at + BATCH])[np.arange(len(own[at : at + BATCH])), own[at : at + BATCH]] for at in range(0, len(own), BATCH)])
-        return np.log10(np.maximum(chance, 1e-30)) + np.log10((count + 0.5) / (self.class_tokens[own] + 0.5 * (self.class_words[own] + 1)))
+    tokens: np.ndarray
+    words: np.ndarray
+    weights: tuple[np.ndarray, np.ndarray]
+
+    def __post_init__(self) -> None:
+        self.mass = self.tokens + 0.5 * (self.words + 1)
+        # The end of a text is one token, whatever its hash.
+        self.mass[CLASSES] = self.mass[CLASSES].sum() - 0.5 * (GROUPS - 1)
+        # Without any context, outcomes are as likely as they are common.
+        self.bias = [np.log(x).astype(np.float32) for x in (np.r_[self.mass[:CLASSES].sum(1), self.mass[CLASSES, 0]], self.mass)]
+
+    def steps(self, code: np.ndarray, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each step: its bias, its rows of weights, the tokens that take it, and their outcomes.
+
+        The end of a text is alone in its class and takes only the first.
+        """
+        own, rows = self.classes[slot_of(code)], len(self.weights[0])
+        yield self.bias[0], rows_of(found, rows), np.arange(len(code)), own
+        inner = np.flatnonzero(own < CLASSES)
+        own = own[inner]
+        yield self.bias[1][own], rows_of(found[:, inner], rows, own + 1), inner, group_of(code[inner])
+
+    def score(self, code: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """log10 chance of each token; all unknown words of a group are one word."""
+        own = self.classes[slot_of(code)]
+        out, found = np.log10((count + 0.5) / self.mass[own, group_of(code)]), contexts(code)
+        for at in range(0, len(code), BATCH):
+            for weights, (bias, rows, tokens, label) in zip(self.weights, self.steps(code[at : at + BATCH], found[:, at : at + BATCH]), strict=True):
+                chance = chances(weights, bias, rows)[np.arange(len(label)), label]
+                out[at + tokens] += np.log10(np.maximum(chance, 1e-30))
+        return out
 
 
 def _read(texts: DataFrame) -> DataFrame:
-    """Word counts (name, slot, n) of the texts a task reads, and their slots in order (run)."""
+    """Word counts (name, slot, n) of the texts a task reads, and their codes in order (run)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["name", "slot", "n", "run"]
@@ -131,7 +178,7 @@ def _read(texts: DataFrame) -> DataFrame:
                 first = np.flatnonzero(np.r_[True, name[1:] != name[:-1]])
                 seen.append((name[first], found.slot[order][first], np.diff(np.r_[first, len(name)])))
                 none = pa.nulls(1, pa.int64())
-                yield pa.RecordBatch.from_arrays([none, none, none, pa.array([found.slot.astype(np.uint16).tobytes()], pa.binary())], names)
+                yield pa.RecordBatch.from_arrays([none, none, none, pa.array([found.code.tobytes()], pa.binary())], names)
             if seen:
                 name, slot, n = map(np.concatenate, zip(*seen, strict=True))
                 order = np.argsort(name)
@@ -142,10 +189,10 @@ def _read(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, "name long, slot long, n long, run binary")
 
 
-def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _codes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in batches:
         for run in batch.column(0):
-            yield np.frombuffer(run.as_py(), np.uint16).astype(np.int64)
+            yield np.frombuffer(run.as_py(), np.uint32)
 
 
 def fit(texts: DataFrame, rounds: int = 2) -> tuple[Model, DataFrame]:
@@ -161,7 +208,7 @@ def fit(texts: DataFrame, rounds: int = 2) -> tuple[Model, DataFrame]:
 
     def company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((SLOTS + 1) * 2 * COMPANY, np.int64)
-        for slot in _slots(batches):
+        for slot in map(slot_of, _codes(batches)):
             for side, (own, other) in enumerate(((slot[1:], slot[:-1]), (slot[:-1], slot[1:]))):
                 total += np.bincount(own * 2 * COMPANY + side * COMPANY + other % COMPANY, minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
@@ -171,28 +218,36 @@ def fit(texts: DataFrame, rounds: int = 2) -> tuple[Model, DataFrame]:
     if len(near) and near[:SLOTS].any():
         classes[:SLOTS] = group_endings(near[:SLOTS].astype(float), CLASSES)
 
-    weights = np.zeros((FEATURES, CLASSES + 1), np.float32)
+    # One word's group follows from its hash, as in its code.
+    group = F.col("name").bitwiseAND(F.lit(GROUPS - 1)).cast("int")
+    counted = words.groupBy("slot", group.alias("group")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    cell = classes[counted["slot"].to_numpy(np.int64)] * GROUPS + counted["group"].to_numpy(np.int64)
+    sizes = [np.bincount(cell, counted[c].to_numpy(float), (CLASSES + 1) * GROUPS).reshape(-1, GROUPS) for c in ("n", "words")]
+    rows = int(min(MOST_ROWS, max(LEAST_ROWS, 1 << int(counted["words"].sum()).bit_length())))
+    model = Model(classes, *sizes, (np.zeros((rows, CLASSES + 1), np.float32), np.zeros((rows, GROUPS), np.float32)))
+
     for turn in range(rounds):
-        common = texts.sparkSession.sparkContext.broadcast(weights)
+        common = texts.sparkSession.sparkContext.broadcast(model)
 
         def steps(batches: Iterator[pa.RecordBatch], common=common) -> Iterator[pa.RecordBatch]:
-            own, past, seen = common.value.copy(), np.full(weights.shape, 1e-8, np.float32), 0
-            for slot in _slots(batches):
-                found, label = features(slot), classes[slot]
-                for at in range(0, len(slot), BATCH):
-                    learn(own, past, found[:, at : at + BATCH], label[at : at + BATCH])
-                seen += len(slot)
-            yield pa.RecordBatch.from_arrays([pa.array([np.r_[own.ravel().astype(float) * seen, seen].tobytes()], pa.binary())], ["part"])
+            own, seen = common.value, 0
+            weights = [w.copy() for w in own.weights]
+            past = [np.ones_like(w) for w in weights]
+            for code in _codes(batches):
+                found = contexts(code)
+                for at in range(0, len(code), BATCH):
+                    for k, (bias, rows, _, label) in enumerate(own.steps(code[at : at + BATCH], found[:, at : at + BATCH])):
+                        learn(weights[k], past[k], bias, rows, label, RATE)
+                seen += len(code)
+            share = np.float32(seen / BATCH)
+            yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([*(w.ravel() * share for w in weights), [share]]).astype(np.float32).tobytes()], pa.binary())], ["part"])
 
         mine = runs.where(F.pmod(F.crc32("run"), F.lit(rounds)) == turn)
-        total = combined(mine.mapInArrow(steps, "part binary"), np.dtype(float))
+        total = combined(mine.mapInArrow(steps, "part binary"), np.dtype(np.float32), tasks=4)
         if len(total) and total[-1]:
-            weights = (total[:-1] / total[-1]).astype(np.float32).reshape(weights.shape)
-
-    by_slot = words.groupBy("slot").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
-    own = classes[by_slot["slot"].to_numpy(np.int64)]
-    sizes = [np.bincount(own, by_slot[c].to_numpy(float), CLASSES + 1) for c in ("n", "words")]
-    return Model(weights, classes, *sizes), words.select("name", "n")
+            flat = np.split(total[:-1] / total[-1], [model.weights[0].size])
+            model = Model(classes, *sizes, tuple(x.reshape(w.shape) for x, w in zip(flat, model.weights, strict=True)))
+    return model, words.select("name", "n")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -232,7 +287,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             at = np.searchsorted(name[:-1], found.name)
             count = np.where(name[at] == found.name, n[at], 0)
             base = np.log10((count + 0.5) / (train + 0.5 * (distinct + 1)))
-            each = (np.ones(len(count)), count > 0, base, whole.value.score(found.slot, count))
+            each = (np.ones(len(count)), count > 0, base, whole.value.score(found.code, count))
             out.append(np.stack([np.bincount(found.row, x, last - first) for x in each]))
         total = np.concatenate(out, axis=1) if out else np.zeros((4, 0))
         sizes = [pa.array(x.astype(np.int64)) for x in (total[0], total[1], np.full(total.shape[1], train))]

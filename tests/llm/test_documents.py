@@ -124,14 +124,28 @@ def test_language_scores_beat_word_counts_on_held_out_texts(spark):
     assert score > base
 
 
-def test_class_chances_and_shares_sum_to_one():
-    model = language.Model(np.random.default_rng(2).normal(size=(language.FEATURES, language.CLASSES + 1)).astype(np.float32), np.r_[np.arange(language.SLOTS) % language.CLASSES, language.CLASSES], np.full(language.CLASSES + 1, 30.0), np.full(language.CLASSES + 1, 2.0))
-    # After any two words: the two known words of each class, of 15 tokens each, and its unknown one.
-    last = [*range(language.CLASSES), language.END]
-    each = [10 ** model.score(np.array([5, 9, s]), np.array([15, 15, n]))[2] for s in last for n in (15, 15, 0)]
+def test_chances_of_all_next_words_sum_to_one():
+    rng = np.random.default_rng(2)
+    tokens, words = np.full((language.CLASSES + 1, language.GROUPS), 30.0), np.full((language.CLASSES + 1, language.GROUPS), 2.0)
+    tokens[language.CLASSES], words[language.CLASSES] = [20, *[0] * (language.GROUPS - 1)], [1, *[0] * (language.GROUPS - 1)]
+    weights = tuple(rng.normal(size=(4096, n)).astype(np.float32) for n in (language.CLASSES + 1, language.GROUPS))
+    model = language.Model(np.r_[np.arange(language.SLOTS) % language.CLASSES, language.CLASSES], tokens, words, weights)
+    # After any two words: the two known words of each group, of 15 tokens each, and its unknown one.
+    codes = [(slot << language.NAME_BITS | group, n) for slot in range(language.CLASSES) for group in range(language.GROUPS) for n in (15, 15, 0)]
+    codes += [(language.END << language.NAME_BITS, n) for n in (20, 0)]
+    texts_of = np.array([[5 << language.NAME_BITS | 77, 9 << language.NAME_BITS | 3, code] for code, _ in codes], np.uint32)
+    each = [10 ** model.score(text, np.array([15, 15, n]))[2] for text, (_, n) in zip(texts_of, codes, strict=True)]
     assert sum(each) == pytest.approx(1, abs=1e-4)
 
 
+def test_context_ranks_words_of_one_class(spark):
+    # Made-up texts: two equally common words with the same ending, each after a word of its own.
+    rows = [(5 * k, " ".join(pair for n in range(40) for pair in (("ka vonter", "lo miter")[(n + k) % 2], prose(50 * k + n, 2))), "s") for k in range(60)]
+    rows += [(5 * k + 1, text, "s") for k, text in enumerate(["ka vonter", "ka miter", "lo vonter", "lo miter"], 100)]
+    found = [r["score"] for r in language.score_texts(documents(spark, rows), F.col("doc_id") % 5 == 1).where("held_out").orderBy("id").collect()]
+    assert found[0] > found[1] and found[2] < found[3]
+
+
 def test_shards_are_equal_and_whole(spark):
     docs = documents(spark)
     found = sharding.shuffle_to_shards(docs, 7).collect()
