@@ -136,9 +136,20 @@ def _lists(row: np.ndarray, values: np.ndarray, rows: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(row, np.arange(rows + 1)), pa.int32()), pa.array(values))
 
 
-def _flat(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of every list entry."""
-    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False)), column.flatten().to_numpy(zero_copy_only=False)
+def _values(column: pa.ListArray) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False)
+
+
+def _rows(column: pa.ListArray) -> np.ndarray:
+    """The row of every list entry."""
+    return np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
+
+
+def _cut(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time: each may hold thousands of links."""
+    for batch in batches:
+        for first in range(0, len(batch), rows):
+            yield batch.slice(first, rows)
 
 
 def aligned_tokens(docs: DataFrame, folder: str | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -180,13 +191,13 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None, id_column: str =
 
     def even_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(pair_same), np.int64)
-        for batch in batches:
-            total += np.bincount(_flat(batch.column(0))[1], minlength=len(total))
+        for batch in _cut(batches):
+            total += np.bincount(_values(batch.column(0)), minlength=len(total))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
 
     def odd_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            link, n = np.unique(_flat(batch.column(0))[1], return_counts=True)
+            link, n = np.unique(_values(batch.column(0)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(link), pa.array(n)], ["link", "n"])
 
     pair_same = pair.same
@@ -202,9 +213,9 @@ def aligned_tokens(docs: DataFrame, folder: str | None = None, id_column: str =
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         even, even_best, link, n, odd_best = counts.value
-        for batch in batches:
-            row, own = _flat(batch.column(5))
-            other_row, other = _flat(batch.column(6))
+        for batch in _cut(batches):
+            row, own = _rows(batch.column(5)), _values(batch.column(5))
+            other_row, other = _rows(batch.column(6)), _values(batch.column(6))
             at, rows = np.searchsorted(link, other), len(batch)
             total, tops = np.zeros(rows, np.int64), np.bincount(row[even_best[own]], minlength=rows) + np.bincount(other_row[odd_best[at]], minlength=rows)
             np.add.at(total, row, even[own])

@@ -2,9 +2,10 @@
 
 The next word is predicted from the words before it in three steps: its class, its group of words within
 the class, and the word in its group. The first two are softmaxes over the sum of feature weights: the
-previous word, the two before it on their own (skips), and the last two together (a trigram), each
-hashed whole. In its group, of a few words, a word has its smoothed share. Classes gather word endings
-that keep similar company. The end of a text is a token with its own class.
+previous word, the two before it on their own (skips), and the last two together (a trigram). For the
+class, which gathers word endings that keep similar company, words are known by their endings; for the
+group each is hashed whole. In its group a word has its smoothed share. The end of a text is a
+token with its own class.
 """
 
 from __future__ import annotations
@@ -24,11 +25,15 @@ SLOTS = 2048
 END, END_NAME = SLOTS, np.uint64(0x5EED0FE17D0FE17D)
 #: Word companions are counted under this many hashed neighbours.
 COMPANY = 128
-CLASSES, GROUPS = 16, 32
-#: Rows of weights, for as many different words; more words share them.
-LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 16
+CLASSES, GROUPS = 16, 16
+#: Features of the first step: three endings, and hashed pairs of them.
+PAIRS = 4096
+ENDINGS = 3 * (SLOTS + 1) + PAIRS
+#: Rows of weights of the second step, for as many different words; more words share them.
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 15
+#: Per step, how far slopes move the weights, and what they are measured against at first.
+RATES, CALM = (0.3, 0.1), (1e-8, 1.0)
 BATCH = 1 << 14
-RATE = 0.1
 BLOCK_BYTES = 8 << 20
 #: A word's code: its ending's slot, and as many bits of its hash.
 NAME_BITS = 20
@@ -66,20 +71,28 @@ def group_of(code: np.ndarray) -> np.ndarray:
     return (code % np.uint32(GROUPS)).astype(np.int64)
 
 
-def contexts(code: np.ndarray) -> np.ndarray:
-    """The four features of each token, hashed to 64 bits, from the tokens before it in its text."""
-    last = np.uint64(END << NAME_BITS)
+def before(code: np.ndarray) -> np.ndarray:
+    """The codes one, two and three tokens back in each token's text, or that of a text's end."""
+    last = np.uint32(END << NAME_BITS)
     ended = np.flatnonzero(slot_of(code) == END)
     since = np.arange(len(code)) - np.r_[0, ended + 1][np.searchsorted(ended, np.arange(len(code)))]
-    wide = np.r_[np.full(3, last), code.astype(np.uint64)]
-    one, two, three = (np.where(since >= k, wide[3 - k : len(wide) - k], last) for k in (1, 2, 3))
-    return np.stack([(x << np.uint64(3)) + np.uint64(k) for k, x in enumerate((one, two, three, one * np.uint64(0x9E3779B97F4A7C15) ^ two << np.uint64(20)))]) * np.uint64(0xD6E8FEB86659FD93 | 1)
+    wide = np.r_[np.full(3, last), code]
+    return np.stack([np.where(since >= k, wide[3 - k : len(wide) - k], last) for k in (1, 2, 3)])
 
 
-def rows_of(found: np.ndarray, rows: int, own: np.ndarray | int = 0) -> np.ndarray:
-    """The row of weights for each feature, which in the second step depends on the word's class."""
-    mixed = (found ^ found >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(own, np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return (mixed >> np.uint64(40)) % np.uint64(rows)
+def endings_before(back: np.ndarray) -> np.ndarray:
+    """The rows of weights of the first step's four features."""
+    one, two, three = slot_of(back)
+    pair = (one * 40503 + two * 2654435 >> 3) % PAIRS
+    return np.stack([one, SLOTS + 1 + two, 2 * (SLOTS + 1) + three, 3 * (SLOTS + 1) + pair])
+
+
+def words_before(back: np.ndarray, own: np.ndarray, rows: int) -> np.ndarray:
+    """The rows of weights of the second step's four features, which depend on the word's class."""
+    one, two, three = back.astype(np.uint64)
+    found = np.stack([one, two + np.uint64(1 << 33), three + np.uint64(1 << 34), one * np.uint64(0x9E3779B97F4A7C15) ^ two << np.uint64(20)])
+    found = (found + own.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)) * np.uint64(0xD6E8FEB86659FD93)
+    return ((found ^ found >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)).astype(np.int64) % rows
 
 
 def chances(weights: np.ndarray, bias: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -142,23 +155,23 @@ class Model:
         # Without any context, outcomes are as likely as they are common.
         self.bias = [np.log(x).astype(np.float32) for x in (np.r_[self.mass[:CLASSES].sum(1), self.mass[CLASSES, 0]], self.mass)]
 
-    def steps(self, code: np.ndarray, found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    def steps(self, code: np.ndarray, back: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """For each step: its bias, its rows of weights, the tokens that take it, and their outcomes.
 
         The end of a text is alone in its class and takes only the first.
         """
-        own, rows = self.classes[slot_of(code)], len(self.weights[0])
-        yield self.bias[0], rows_of(found, rows), np.arange(len(code)), own
+        own = self.classes[slot_of(code)]
+        yield self.bias[0], endings_before(back), np.arange(len(code)), own
         inner = np.flatnonzero(own < CLASSES)
         own = own[inner]
-        yield self.bias[1][own], rows_of(found[:, inner], rows, own + 1), inner, group_of(code[inner])
+        yield self.bias[1][own], words_before(back[:, inner], own, len(self.weights[1])), inner, group_of(code[inner])
 
     def score(self, code: np.ndarray, count: np.ndarray) -> np.ndarray:
         """log10 chance of each token; all unknown words of a group are one word."""
         own = self.classes[slot_of(code)]
-        out, found = np.log10((count + 0.5) / self.mass[own, group_of(code)]), contexts(code)
+        out, back = np.log10((count + 0.5) / self.mass[own, group_of(code)]), before(code)
         for at in range(0, len(code), BATCH):
-            for weights, (bias, rows, tokens, label) in zip(self.weights, self.steps(code[at : at + BATCH], found[:, at : at + BATCH]), strict=True):
+            for weights, (bias, rows, tokens, label) in zip(self.weights, self.steps(code[at : at + BATCH], back[:, at : at + BATCH]), strict=True):
                 chance = chances(weights, bias, rows)[np.arange(len(label)), label]
                 out[at + tokens] += np.log10(np.maximum(chance, 1e-30))
         return out
@@ -224,7 +237,7 @@ def fit(texts: DataFrame, rounds: int = 2) -> tuple[Model, DataFrame]:
     cell = classes[counted["slot"].to_numpy(np.int64)] * GROUPS + counted["group"].to_numpy(np.int64)
     sizes = [np.bincount(cell, counted[c].to_numpy(float), (CLASSES + 1) * GROUPS).reshape(-1, GROUPS) for c in ("n", "words")]
     rows = int(min(MOST_ROWS, max(LEAST_ROWS, 1 << int(counted["words"].sum()).bit_length())))
-    model = Model(classes, *sizes, (np.zeros((rows, CLASSES + 1), np.float32), np.zeros((rows, GROUPS), np.float32)))
+    model = Model(classes, *sizes, (np.zeros((ENDINGS, CLASSES + 1), np.float32), np.zeros((rows, GROUPS), np.float32)))
 
     for turn in range(rounds):
         common = texts.sparkSession.sparkContext.broadcast(model)
@@ -232,12 +245,12 @@ def fit(texts: DataFrame, rounds: int = 2) -> tuple[Model, DataFrame]:
         def steps(batches: Iterator[pa.RecordBatch], common=common) -> Iterator[pa.RecordBatch]:
             own, seen = common.value, 0
             weights = [w.copy() for w in own.weights]
-            past = [np.ones_like(w) for w in weights]
+            past = [np.full_like(w, calm) for w, calm in zip(weights, CALM, strict=True)]
             for code in _codes(batches):
-                found = contexts(code)
+                back = before(code)
                 for at in range(0, len(code), BATCH):
-                    for k, (bias, rows, _, label) in enumerate(own.steps(code[at : at + BATCH], found[:, at : at + BATCH])):
-                        learn(weights[k], past[k], bias, rows, label, RATE)
+                    for k, (bias, rows, _, label) in enumerate(own.steps(code[at : at + BATCH], back[:, at : at + BATCH])):
+                        learn(weights[k], past[k], bias, rows, label, RATES[k])
                 seen += len(code)
             share = np.float32(seen / BATCH)
             yield pa.RecordBatch.from_arrays([pa.array([np.concatenate([*(w.ravel() * share for w in weights), [share]]).astype(np.float32).tobytes()], pa.binary())], ["part"])

@@ -128,7 +128,7 @@ def test_chances_of_all_next_words_sum_to_one():
     rng = np.random.default_rng(2)
     tokens, words = np.full((language.CLASSES + 1, language.GROUPS), 30.0), np.full((language.CLASSES + 1, language.GROUPS), 2.0)
     tokens[language.CLASSES], words[language.CLASSES] = [20, *[0] * (language.GROUPS - 1)], [1, *[0] * (language.GROUPS - 1)]
-    weights = tuple(rng.normal(size=(4096, n)).astype(np.float32) for n in (language.CLASSES + 1, language.GROUPS))
+    weights = tuple(rng.normal(size=shape).astype(np.float32) for shape in ((language.ENDINGS, language.CLASSES + 1), (4096, language.GROUPS)))
     model = language.Model(np.r_[np.arange(language.SLOTS) % language.CLASSES, language.CLASSES], tokens, words, weights)
     # After any two words: the two known words of each group, of 15 tokens each, and its unknown one.
     codes = [(slot << language.NAME_BITS | group, n) for slot in range(language.CLASSES) for group in range(language.GROUPS) for n in (15, 15, 0)]
