@@ -42,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not conf:
         conf = spark.sparkContext.getCheckpointDir()
     if not conf:
-        if not spark.sparkContext.master.startswith("local["):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         conf = tempfile.mkdtemp(prefix="ledgerframe-ckpt-")
         spark.sparkContext.setCheckpointDir(conf)
