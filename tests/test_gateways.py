@@ -5,6 +5,7 @@ import math
 import os
 import random
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -119,6 +120,16 @@ def test_gateways_that_run_as_one_are_paired(spark):
     assert_same_rows(spark_rows(gateways.paid_together(rewards_frame(spark, rows)))[1], want)
 
 
+def test_only_sets_that_nearly_reach_the_overlap_are_compared_in_full(spark):
+    """Invented sets: most pairs share about half of their epochs by chance, one pair nearly all."""
+    draws = np.random.default_rng(5).random((120, 2048)) < 0.67
+    draws[1] = draws[0] ^ (np.random.default_rng(6).random(2048) < 0.05)
+    rows = [(k, int(d.sum()), np.packbits(d, bitorder="little").view(np.int64).tolist()) for k, d in enumerate(draws)]
+    profiles = gateways._profiles(spark.createDataFrame(rows, "head long, n long, epochs array<long>"))
+    near = {(r["head_a"], r["head_b"]) for r in gateways._near(profiles, Fraction(4, 5)).collect()}
+    assert (0, 1) in near and len(near) < 70
+
+
 def test_active_gateways_of_any_range(spark, sf001, tmp_path):
     out = str(tmp_path / "sketches")
     found = jobs.active_in_any_range(spark, sf001, out).collect()
