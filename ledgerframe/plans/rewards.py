@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from ledgerframe.functions import units
 from ledgerframe.operators import rangejoin
+from ledgerframe.operators.epochs import numbered_epochs
 from ledgerframe.plans import common
 from ledgerframe.sources.ledger import Ledger
 
@@ -378,15 +379,17 @@ def price_gaps(ledger: Ledger, threshold: int = 120) -> DataFrame:
 def gateway_outages(ledger: Ledger, threshold: int = 48) -> DataFrame:
     """Per gateway, every run of more than ``threshold`` reward epochs without pay after one with
     pay; ``resumed`` is NULL while a run lasts to the end of the table."""
-    # One row per epoch: a table that grows with time, not with the network.
-    epochs = ledger.rewards.select("time").distinct().withColumn("epoch", F.row_number().over(Window.orderBy("time")).cast("bigint"))
-    paid = ledger.rewards.where(common.is_real_gateway()).select("gateway", "time").distinct().join(epochs, "time")
-    after = Window.partitionBy("gateway").orderBy("epoch")
-    runs = paid.crossJoin(F.broadcast(epochs.agg(F.max("epoch").alias("last")))).select(
+    epochs = numbered_epochs(ledger.rewards)
+    paid = ledger.rewards.where(common.is_real_gateway()).select("gateway", "time").join(F.broadcast(epochs), "time")
+    # Within a stretch of so many epochs no run is too long: its first and last pay are enough.
+    ends = [f(c).alias(f"{name}_{c}") for name, f in (("first", F.min), ("last", F.max)) for c in ("epoch", "time")]
+    stretches = paid.groupBy("gateway", F.floor(F.col("epoch") / (threshold + 1)).alias("stretch")).agg(*ends)
+    after = Window.partitionBy("gateway").orderBy("stretch")
+    runs = stretches.crossJoin(F.broadcast(epochs.agg(F.max("epoch").alias("end")))).select(
         "gateway",
-        F.col("time").alias("paid"),
-        F.lead("time").over(after).alias("next"),
-        (F.coalesce(F.lead("epoch").over(after), F.col("last") + 1) - F.col("epoch") - 1).alias("missed"),
+        F.col("last_time").alias("paid"),
+        F.lead("first_time").over(after).alias("next"),
+        (F.coalesce(F.lead("first_epoch").over(after), F.col("end") + 1) - F.col("last_epoch") - 1).alias("missed"),
     )
     return runs.where(F.col("missed") > threshold).select(
         "gateway", units.instant_of_seconds("paid").alias("last_paid"), units.instant_of_seconds("next").alias("resumed"), "missed"
