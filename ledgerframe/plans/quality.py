@@ -150,18 +150,26 @@ REPEAT_KEYS = {
 }
 
 
+def _fingerprint(columns: list[str], name: str) -> list[Column]:
+    """Two independent 64-bit hashes of some columns. A hash passes over NULLs, so their places are hashed too."""
+    values = [*columns, *[F.col(c).isNull() for c in columns]]
+    return [F.xxhash64(*values).alias(f"{name}_1"), F.xxhash64(F.lit(name), *values).alias(f"{name}_2")]
+
+
 def repeated_rows_report(ledger: Ledger) -> DataFrame:
     """Per table: rows, distinct rows, exact repeats and key values with clashing rows.
 
     One aggregation per table groups identical rows (NULL equal to NULL, as in
-    ``GROUP BY``); a second counts distinct rows per key.
+    ``GROUP BY``); a second counts distinct rows per key. Rows and keys stand for
+    themselves as 128 bits of hash, which are much shorter than the text in them.
     """
     parts = []
     for table, keys in REPEAT_KEYS.items():
         df = ledger.table(table)
-        grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        row, key = _fingerprint(df.columns, "_row"), _fingerprint(keys, "_key") if keys else []
+        grouped = df.select(*row, *key).groupBy("_row_1", "_row_2", *(["_key_1", "_key_2"] if keys else [])).agg(F.count(F.lit(1)).alias("_n"))
         if keys:
-            per_key = grouped.groupBy(*keys).agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
+            per_key = grouped.groupBy("_key_1", "_key_2").agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_d"))
         else:
             per_key = grouped.select("_n", F.lit(1).alias("_d"))
         summary = per_key.agg(

@@ -30,3 +30,15 @@ def ledger(spark, sf001):
 
 def test_outages_add_up_pay_before_the_shuffle(ledger):
     assert shuffled(rewards.gateway_outages(ledger))[0] < GATEWAYS * EPOCHS / 5
+
+
+def test_repeated_rows_are_found_by_short_keys(ledger):
+    rows, size = shuffled(quality.repeated_rows_report(ledger))
+    assert size < 64 * rows
+
+
+def test_a_null_counts_by_its_column(spark, ledger):
+    """Two rows that differ only in which column is NULL are no repeats."""
+    frame = spark.createDataFrame([("a", None, "x"), ("a", "x", None), ("b", None, "x"), ("b", None, "x")], "address string, online string, other string")
+    found = quality.repeated_rows_report(replace(ledger, gateway_status=frame)).where("table_name = 'gateway_status'").first()
+    assert tuple(found)[1:] == (4, 3, 1, 1)
