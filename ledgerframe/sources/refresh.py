@@ -46,7 +46,8 @@ def refresh_table(store: str, table: str, export: DataFrame, first: int) -> tupl
         kept, replaced = old.agg(F.count_if(height < first), F.count_if(height >= first)).first()
         touched |= set(partitions.parts_of(old.where(height >= first)))
         rows = rows.unionByName(old.where((height < first) & F.col("part").isin(list(touched))))
-    partitions.replace(rows, path, touched)
+    # Exports follow the chain, so a task's rows belong to few partitions.
+    partitions.replace(rows, path, touched, gathered=True)
     total = stored_table(spark, store, table).count()
     return table, kept, replaced, total - kept, total
 

@@ -42,3 +42,20 @@ def test_a_null_counts_by_its_column(spark, ledger):
     frame = spark.createDataFrame([("a", None, "x"), ("a", "x", None), ("b", None, "x"), ("b", None, "x")], "address string, online string, other string")
     found = quality.repeated_rows_report(replace(ledger, gateway_status=frame)).where("table_name = 'gateway_status'").first()
     assert tuple(found)[1:] == (4, 3, 1, 1)
+
+
+@pytest.mark.parametrize("way", ["load", "refresh"])
+def test_stored_names_take_up_their_length_once(spark, ledger, tmp_path, way):
+    """More names than a dictionary of usual size holds, each in three epochs."""
+    many = spark.createDataFrame(paid(30_000, 3), TABLES["rewards"]).coalesce(1)
+    if way == "load":
+        quality.ledger_load_validate(replace(ledger, rewards=many), str(tmp_path))
+        path = tmp_path / "typed" / "rewards"
+    else:
+        refresh.refresh_ledger(spark, str(tmp_path), {"rewards": many}, 0)
+        path = tmp_path / "rewards"
+    for file in path.rglob("*.parquet"):
+        groups = ParquetFile(file).metadata
+        if groups.num_rows > 1:
+            column = next(c for c in map(groups.row_group(0).column, range(groups.num_columns)) if c.path_in_schema == "gateway")
+            assert column.total_uncompressed_size < 1.5 * 30_000 * 55
