@@ -1,7 +1,7 @@
 """Incremental versions of the reward and supply reports over streams of ledger rows.
 
-Every job here keeps exact running aggregates in Spark's state store with **no
-watermark**, so a row that arrives long after later rows still counts, and the
+Every job here keeps exact running aggregates, in Spark's state store or in tables beside the
+result, with **no watermark**, so a row that arrives long after later rows still counts, and the
 final result does not depend on arrival order or batch boundaries. After each
 micro-batch the changed rows are put into a plain Parquet table under the job's
 output folder, of which only the days or key ranges that they belong to are written.
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import units
 from ledgerframe.operators import rangejoin
+from ledgerframe.operators.epochs import WORD, paid_words
 from ledgerframe.plans import common
 from ledgerframe.plans.accounts import running_totals, supply_rises
 from ledgerframe.plans.rewards import distribution
@@ -78,29 +79,56 @@ def _result(spark: SparkSession, out_dir: str) -> DataFrame:
     return partitions.stored(spark, _paths(out_dir)[0]).drop("part")
 
 
-# --- epoch totals -------------------------------------------------------------------
+# --- paid epochs --------------------------------------------------------------------
 
 
-def start_epoch_reward_totals(rewards: DataFrame, out_dir: str) -> None:
-    """Per epoch: entries, exact amount and distinct real gateways, kept current.
+def _run_on_pay(rewards: DataFrame, out_dir: str, store: Callable[[SparkSession, int, list[int]], None]) -> None:
+    """Keep what each epoch paid to whom, and call ``store`` with each batch's number and words of epochs.
 
-    Distinct gateways are counted from a (time, gateway) table; after each batch the days it
-    touched are computed again from that table.
+    The table ``epochs`` has the totals of each batch by time, in a partition of its own, and the
+    number that an epoch got when it first arrived. The table ``paid`` has a bit per gateway and epoch
+    (``operators.epochs``), which a batch that runs again sets again.
     """
-    fine = rewards.groupBy("time", F.when(common.is_real_gateway(), F.col("gateway")).alias("gw")).agg(
-        F.count(F.lit(1)).alias("entries"), F.sum(units.exact("amount")).alias("amount")
-    )
-    by_gateway = os.path.join(out_dir, "by_gateway")
+    epochs, paid = os.path.join(out_dir, "epochs"), os.path.join(out_dir, "paid")
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        came = batch.groupBy("time").agg(F.count(F.lit(1)).alias("entries"), units.exact_sum("amount").alias("amount"))
+        known = partitions.stored(spark, epochs).where(F.col("part") != number) if partitions.exists(spark, epochs) else spark.createDataFrame([], "time long, epoch long")
+        known = known.select("time", "epoch").distinct()
+        first = known.agg(F.coalesce(F.max("epoch") + 1, F.lit(0))).first()[0]
+        came = came.join(known, "time", "left")
+        fresh = F.row_number().over(Window.partitionBy(F.col("epoch").isNull()).orderBy("time")) - 1
+        partitions.replace(came.withColumns({"epoch": F.coalesce("epoch", fresh + first), "part": F.lit(number)}), epochs, [number])
+
+        came = partitions.stored(spark, epochs, [number]).select("time", "epoch")
+        touched = sorted(r["word"] for r in came.select(F.floor(F.col("epoch") / WORD).cast("int").alias("word")).distinct().collect())
+        if touched:
+            words = paid_words(batch, came).withColumnRenamed("word", "part")
+            if partitions.exists(spark, paid):
+                words = words.unionByName(partitions.stored(spark, paid, touched)).groupBy("gateway", "part").agg(F.bit_or("bits").alias("bits"))
+            partitions.replace(words, paid, touched)
+            store(spark, number, touched)
+
+    run_to_completion(rewards.select("time", "gateway", "amount").writeStream.foreachBatch(on_batch), _paths(out_dir)[1])
 
-    def store(batch: DataFrame) -> None:
-        days = partitions.merge(batch.withColumn("part", common.reward_day()), by_gateway, ["time", "gw"])
-        if days:
-            epochs = partitions.stored(batch.sparkSession, by_gateway, days).groupBy("part", "time").agg(
-                F.sum("entries").alias("entries"), F.sum("amount").cast(units.EXACT).alias("amount"), F.count("gw").alias("gateways")
-            )
-            partitions.replace(epochs, _paths(out_dir)[0], days)
-
-    _run(fine, out_dir, store)
+
+# --- epoch totals -------------------------------------------------------------------
+
+
+def start_epoch_reward_totals(rewards: DataFrame, out_dir: str) -> None:
+    """Per epoch: entries, exact amount and distinct real gateways, kept current."""
+
+    def store(spark: SparkSession, _: int, words: list[int]) -> None:
+        epochs = partitions.stored(spark, os.path.join(out_dir, "epochs")).groupBy("time", "epoch").agg(F.sum("entries").alias("entries"), units.exact_sum("amount").alias("amount"))
+        epochs = epochs.withColumn("part", F.floor(F.col("epoch") / WORD).cast("int")).where(F.col("part").isin(words))
+        paid = partitions.stored(spark, os.path.join(out_dir, "paid"), words)
+        counts = paid.groupBy("part").agg(F.array(*[F.count_if(F.getbit("bits", F.lit(k)) == 1) for k in range(WORD)]).alias("counts"))
+        gateways = F.coalesce(F.get("counts", F.pmod("epoch", F.lit(WORD)).cast("int")), F.lit(0))
+        totals = epochs.join(counts, "part", "left").select("part", "time", "entries", "amount", gateways.alias("gateways"))
+        partitions.replace(totals, _paths(out_dir)[0], words)
+
+    _run_on_pay(rewards, out_dir, store)
 
 
 def read_epoch_reward_totals(spark: SparkSession, out_dir: str) -> DataFrame:

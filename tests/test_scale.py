@@ -44,6 +44,15 @@ def test_a_null_counts_by_its_column(spark, ledger):
     assert tuple(found)[1:] == (4, 3, 1, 1)
 
 
+@pytest.mark.parametrize("start", [sj.start_epoch_reward_totals])
+def test_streams_remember_pay_in_few_rows(spark, tmp_path, start):
+    (tmp_path / "rewards.parquet").mkdir()
+    paid(GATEWAYS, EPOCHS).to_parquet(tmp_path / "rewards.parquet" / "part-0.parquet", index=False)
+    start(sj.table_stream(spark, str(tmp_path), "rewards"), str(tmp_path / "out"))
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
+    assert spark.read.parquet(str(tmp_path / "out" / "paid")).count() < GATEWAYS * EPOCHS / 5
+
+
 @pytest.mark.parametrize("way", ["load", "refresh"])
 def test_stored_names_take_up_their_length_once(spark, ledger, tmp_path, way):
     """More names than a dictionary of usual size holds, each in three epochs."""
