@@ -17,9 +17,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -265,38 +266,46 @@ def read_daily_supply(spark: SparkSession, out_dir: str, cutoffs: DataFrame) ->
 # --- silent gateways ------------------------------------------------------------------
 
 
+def _silences(paid: DataFrame, times: list[int], numbers: list[int], missed: int) -> DataFrame:
+    """``gateway, last_paid, reported`` from words of paid epochs; ``numbers`` are those of the epochs at ``times``."""
+    at, place = np.array(times), np.zeros(max(numbers) + 1, np.int64)
+    place[numbers] = np.arange(len(times))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for words in batch.column(1):
+                word, bits = (words.values.field(k).to_numpy() for k in range(2))
+                places = np.sort(place[np.flatnonzero(np.unpackbits(bits.view(np.uint8), bitorder="little")) % WORD + np.repeat(word.astype(np.int64) * WORD, np.bitwise_count(bits.view(np.uint64)))])
+                following = np.append(places[1:], len(at) + missed)
+                found.append(places[(following - places > missed) & (places + missed < len(at))])
+            rows, ends = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate([np.zeros(0, np.int64), *found])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), pa.array(at[ends]), pa.array(at[np.minimum(ends + missed, len(at) - 1)])], ["gateway", "last_paid", "reported"])
+
+    return paid.groupBy("gateway").agg(F.collect_list(F.struct("part", "bits"))).mapInArrow(run, "gateway string, last_paid long, reported long")
+
+
 def start_silent_gateways(rewards: DataFrame, out_dir: str, missed: int = 48) -> None:
     """Report gateways that go ``missed`` reward epochs without pay, as soon as the last of them arrives.
 
-    The table of paid epochs is the stream's memory, by UTC day. An epoch that a batch
-    brings, new or late, can only change reports on pay in the ``missed`` epochs up to it, so the
-    days of those are worked out again: a late row withdraws or moves a report there.
-    The times of all epochs, which grow with the chain's age alone, pass through the driver.
+    An epoch that a batch brings, new or late, can only change reports on pay in the ``missed``
+    epochs up to it, so the days of those are worked out again: a late row withdraws or moves a
+    report there. The times of all epochs, which grow with the chain's age alone, pass through the driver.
     """
-    paid = rewards.select("time", F.when(common.is_real_gateway(), F.col("gateway")).alias("gateway"))
-    by_day = os.path.join(out_dir, "paid")
 
-    def store(batch: DataFrame) -> None:
-        spark, new = batch.sparkSession, batch.distinct().withColumn("part", common.reward_day())
-        if not partitions.merge(new, by_day, ["time", "gateway"]):
-            return
-        epochs = sorted(r["time"] for r in partitions.stored(spark, by_day).select("time").distinct().collect())
+    def store(spark: SparkSession, number: int, _: list[int]) -> None:
+        known = partitions.stored(spark, os.path.join(out_dir, "epochs")).groupBy("time", "epoch").agg(F.max(F.col("part") == number).alias("came")).orderBy("time").collect()
+        epochs, numbers = [r["time"] for r in known], [r["epoch"] for r in known]
         days = [dt.date(1970, 1, 1) + dt.timedelta(t // units.DAY_SECONDS) for t in epochs]
-        came = {bisect_left(epochs, r["time"]) for r in new.select("time").distinct().collect()}
-        changed = {days[k] for n in came for k in range(max(0, n - missed), n + 1)}
+        changed = {days[k] for n, r in enumerate(known) if r["came"] for k in range(max(0, n - missed), n + 1)}
         # Pay up to this many epochs after a changed day decides on its reports.
         until = [days[min(k + missed, len(days) - 1)] for k in range(len(days))]
         nearby = {d for day, last in zip(days, until, strict=True) if day in changed for d in units.date_range(day, last)}
+        words = {n // WORD for n, day in zip(numbers, days, strict=True) if day in nearby}
+        reports = _silences(partitions.stored(spark, os.path.join(out_dir, "paid"), words), epochs, numbers, missed)
+        partitions.replace(reports.withColumn("part", common.reward_day("last_paid")).where(F.col("part").isin(list(changed))), _paths(out_dir)[0], changed)
 
-        later = [epochs[k + missed] if k + missed < len(epochs) else None for k in range(len(epochs))]
-        order = spark.createDataFrame([(t, k, later[k]) for k, t in enumerate(epochs)], "time bigint, place int, reported bigint")
-        following = F.lead("place").over(Window.partitionBy("gateway").orderBy("place"))
-        pay = partitions.stored(spark, by_day, nearby).where("gateway is not null").join(F.broadcast(order), "time").withColumn("following", following)
-        silent = F.col("reported").isNotNull() & (F.col("following").isNull() | (F.col("following") - F.col("place") > missed))
-        reports = pay.where(silent & F.col("part").isin(list(changed))).select("gateway", F.col("time").alias("last_paid"), "reported", "part")
-        partitions.replace(reports, _paths(out_dir)[0], changed)
-
-    _run(paid, out_dir, store, "append")
+    _run_on_pay(rewards, out_dir, store)
 
 
 def read_silent_gateways(spark: SparkSession, out_dir: str) -> DataFrame:

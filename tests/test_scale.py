@@ -44,7 +44,7 @@ def test_a_null_counts_by_its_column(spark, ledger):
     assert tuple(found)[1:] == (4, 3, 1, 1)
 
 
-@pytest.mark.parametrize("start", [sj.start_epoch_reward_totals])
+@pytest.mark.parametrize("start", [sj.start_epoch_reward_totals, sj.start_silent_gateways])
 def test_streams_remember_pay_in_few_rows(spark, tmp_path, start):
     (tmp_path / "rewards.parquet").mkdir()
     paid(GATEWAYS, EPOCHS).to_parquet(tmp_path / "rewards.parquet" / "part-0.parquet", index=False)
