@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerframe.functions import h3, units
+from ledgerframe.operators import rangejoin
 from ledgerframe.operators.steps import written
 from ledgerframe.plans import common
 from ledgerframe.sources.ledger import Ledger
@@ -179,11 +180,14 @@ def hex_rewards_where_earned(rewards: DataFrame, locations: DataFrame) -> DataFr
     until = F.lead("block").over(Window.partitionBy("address").orderBy("block"))
     held = moves.select(F.col("address").alias("gateway"), F.col("location_hex").alias("hex"), F.col("block").alias("_from"), until.alias("_until"))
     held = held.where(F.col("hex").isNotNull())
-    # Rewards of a gateway in one block share its cell, so they are added up first.
-    paid = rewards.where(F.col("gateway").isNotNull()).groupBy("gateway", "block", common.reward_day().alias("day")).agg(F.count(F.lit(1)).alias("n"), units.exact_sum("amount").alias("amount"))
-    earned = paid.join(held, "gateway").where((F.col("block") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("block") < F.col("_until"))))
+    if locations.count() <= rangejoin.BROADCAST_ROW_LIMIT:
+        held = F.broadcast(held)
+    paid = rewards.select("gateway", "block", "amount", common.reward_day().alias("day")).join(held, "gateway")
+    paid = paid.where((F.col("block") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("block") < F.col("_until"))))
+    # A gateway's rewards of a day are added up where they are read.
+    earned = paid.groupBy("day", "hex", "gateway").agg(F.count(F.lit(1)).alias("n"), units.exact_sum("amount").alias("amount"))
     return earned.groupBy("day", "hex").agg(
-        F.count_distinct("gateway").alias("gateways"), F.sum("n").alias("entries"), units.scaled(F.sum("amount")).alias("hnt")
+        F.count("gateway").alias("gateways"), F.sum("n").alias("entries"), units.scaled(F.sum("amount").cast(units.EXACT)).alias("hnt")
     )
 
 

@@ -44,6 +44,13 @@ def test_a_null_counts_by_its_column(spark, ledger):
     assert tuple(found)[1:] == (4, 3, 1, 1)
 
 
+def test_cell_rewards_add_up_before_the_shuffle(spark, ledger):
+    moves = spark.createDataFrame([tuple({"address": f"{g:05d}-{'gateway' * 6}", "block": 0, "location_hex": f"cell{g % 7}"}.get(c) for c in GATEWAY_LOCATIONS.names) for g in range(GATEWAYS)], GATEWAY_LOCATIONS)
+    report = hexes.hex_rewards_where_earned(ledger.rewards, moves)
+    assert shuffled(report)[0] < GATEWAYS * EPOCHS / 5
+    assert sum(r["entries"] for r in report.collect()) == GATEWAYS * EPOCHS
+
+
 @pytest.mark.parametrize("start", [sj.start_epoch_reward_totals, sj.start_silent_gateways])
 def test_streams_remember_pay_in_few_rows(spark, tmp_path, start):
     (tmp_path / "rewards.parquet").mkdir()
