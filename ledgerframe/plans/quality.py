@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerframe.functions import h3, units
 from ledgerframe.plans.network import SHARE_NAMES, parse_number
-from ledgerframe.sources import schemas
+from ledgerframe.sources import partitions, schemas
 from ledgerframe.sources.ledger import Ledger
 
 
@@ -96,7 +96,7 @@ def ledger_load_validate(ledger: Ledger, out_dir: str | None = None, strict: boo
     counts = rule_counts(ledger)
     if out_dir:
         for name in schemas.TABLES:
-            ledger.table(name).write.mode("overwrite").parquet(os.path.join(out_dir, "typed", name))
+            ledger.table(name).write.options(**partitions.COMPACT).mode("overwrite").parquet(os.path.join(out_dir, "typed", name))
         quarantine(ledger).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     if strict:
         broken = [r for r in counts.collect() if r["rows"]]
