@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -196,7 +197,9 @@ def read_gateway_activity(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_valued_rewards(rewards: DataFrame, prices: DataFrame, out_dir: str) -> None:
     """Append each reward valued at the price in force (a stream-static as-of join).
 
-    The file sink commits each micro-batch once, recorded in the checkpoint.
+    Each micro-batch has a partition of its own, which it writes anew if it runs again. Tasks
+    put equal names next to each other, so that these take up little room here and wherever
+    the rows are written next.
     """
     p = prices.select(F.col("block").alias("price_block"), "price")
     v = rangejoin.asof_backward(rewards, "block", p, "price_block", how="left")
@@ -205,12 +208,21 @@ def start_valued_rewards(rewards: DataFrame, prices: DataFrame, out_dir: str) ->
         "block", "time", "transaction_hash", "account", "gateway", "amount", "price_block",
         usd_price.alias("usd_oracle_price"), (units.scaled("amount") * usd_price).alias("usd_amount"),
     )
-    result, ckpt = _paths(out_dir)
-    run_to_completion(out.writeStream.format("parquet").option("path", result).outputMode("append"), ckpt)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        # One number to sort by: accounts, and within an account its gateways.
+        names = F.shiftleft(F.hash("account").cast("long"), 32) + F.hash("gateway")
+        rows = batch.sortWithinPartitions(names)
+        rows.write.options(**partitions.COMPACT).mode("overwrite").parquet(os.path.join(out_dir, "valued", f"part={number}"))
+
+    run_to_completion(out.writeStream.foreachBatch(on_batch), _paths(out_dir)[1])
 
 
 def read_valued_rewards(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(_paths(out_dir)[0])
+    """The valued rows, with those that earlier versions stored in ``result``."""
+    before, now = _paths(out_dir)[0], os.path.join(out_dir, "valued")
+    tables = [path for path in (before, now) if partitions.exists(spark, path)] or [now]
+    return reduce(DataFrame.unionByName, [spark.read.parquet(path).drop("part") for path in tables])
 
 
 # --- daily epoch statistics -------------------------------------------------------------

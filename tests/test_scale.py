@@ -1,6 +1,7 @@
 """Large reports shuffle and store far less than the rows that they read. All rows here are made up."""
 
 from dataclasses import replace
+from hashlib import sha256
 
 import pandas as pd
 import pytest
@@ -75,3 +76,18 @@ def test_stored_names_take_up_their_length_once(spark, ledger, tmp_path, way):
         if groups.num_rows > 1:
             column = next(c for c in map(groups.row_group(0).column, range(groups.num_columns)) if c.path_in_schema == "gateway")
             assert column.total_uncompressed_size < 1.5 * 30_000 * 55
+
+
+def test_valued_rewards_keep_equal_names_together(spark, ledger, tmp_path):
+    """Names then take up little room even where the rows are written next with usual settings."""
+    many = paid(30_000, 3)
+    many["gateway"] = many["gateway"].map(lambda name: sha256(name.encode()).hexdigest())
+    (tmp_path / "rewards.parquet").mkdir()
+    many.to_parquet(tmp_path / "rewards.parquet" / "part-0.parquet", index=False)
+    sj.start_valued_rewards(sj.table_stream(spark, str(tmp_path), "rewards"), ledger.oracle_prices, str(tmp_path / "out"))
+    sj.read_valued_rewards(spark, str(tmp_path / "out")).coalesce(1).write.parquet(str(tmp_path / "copy"))
+    (file,) = (tmp_path / "copy").glob("*.parquet")
+    groups = ParquetFile(file).metadata
+    column = next(c for c in map(groups.row_group(0).column, range(groups.num_columns)) if c.path_in_schema == "gateway")
+    assert groups.num_rows == len(many)
+    assert column.total_compressed_size < 1.5 * 30_000 * 64

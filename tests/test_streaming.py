@@ -158,6 +158,24 @@ def test_a_repeated_batch_leaves_supply_as_it_was(spark, odd, tmp_path):
     assert (commits / str(last)).exists()
 
 
+def test_valued_rewards_go_on_from_an_earlier_table(spark, odd, tmp_path):
+    """Rows stored in ``result`` by earlier versions stay, and a batch that runs again doubles none."""
+    folder, out = str(tmp_path), tmp_path / "out"
+    for table in set(TABLES) - {"rewards"}:
+        os.symlink(os.path.join(odd, f"{table}.parquet"), tmp_path / f"{table}.parquet")
+    first, second = _split(odd, "rewards", folder, 2, seed=3)
+    _release([first])
+    jobs.stream_valued_rewards(spark, folder, str(out))
+    os.rename(out / "valued" / "part=0", out / "result")
+    _release([second])
+    jobs.stream_valued_rewards(spark, folder, str(out))
+    for name in ("1", ".1.crc"):
+        os.rename(out / "_checkpoint" / "commits" / name, tmp_path / f"moved{name}")
+    got = spark_rows(jobs.stream_valued_rewards(spark, folder, str(out)))[1]
+    assert (out / "_checkpoint" / "commits" / "1").exists()
+    assert_same_rows(got, spark_rows(jobs.stream_valued_rewards(spark, odd))[1])
+
+
 STREAMS = [n for n in dir(jobs) if n.startswith("stream_")]
 
 
